@@ -176,3 +176,11 @@ def slow_requests(spark: SparkSession, data_dir: str, term: str = "", k: int = 1
         "p.access_time", "p.client", "p.endpoint", "p.status", "p.ua_platform",
     )
     return out.orderBy(F.col("delay").desc(), F.col("trace_id").asc()).limit(k)
+
+
+def access_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the access-statistics rollup: per status and minute, counts and size statistics
+    of every accepted access line (the same definition the continuous rollup keeps current)."""
+    from signalfold.streaming.flows import ACCESS_STATISTICS
+
+    return ACCESS_STATISTICS.batch(access_lines(spark, data_dir))

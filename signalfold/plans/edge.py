@@ -214,3 +214,24 @@ def apply_edge_retention(spark: SparkSession, data_dir: str, now=DEFAULT_RETENTI
         "ts", "colo", "country", "http_method", "path_group", "http_status", "latency_ms", "bytes_out", "cf_ray", "ua",
         "full_path",
     )
+
+
+# Line-protocol layout of an edge event: measurement, tag columns, and field columns with their kind.
+EDGE_MEASUREMENT = "worker_events"
+EDGE_TAGS = ["colo", "country", "http_method"]
+EDGE_FIELDS = {
+    "bytes_out": "int", "cf_ray": "string", "full_path": "string", "http_status": "int",
+    "latency_ms": "float", "path_group": "string", "ua": "string",
+}
+
+
+def export_edge_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shaped edge events as line-protocol text (``write_line_protocol`` writes them as text files)."""
+    from signalfold.sources.line_protocol import to_line
+
+    ev = edge_events(spark, data_dir)
+    return ev.select("ts_ns", to_line(EDGE_MEASUREMENT, EDGE_TAGS, EDGE_FIELDS, "ts_ns").alias("line"))
+
+
+def write_line_protocol(lines: DataFrame, path: str) -> None:
+    lines.select("line").write.mode("overwrite").text(path)
