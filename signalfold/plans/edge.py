@@ -235,3 +235,54 @@ def export_edge_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_line_protocol(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
+
+
+# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+SHAPED_EDGE_EVENTS_SQL = """
+SELECT make_timestamp(ts_ns // 1000) AS ts, ts_ns,
+       coalesce(colo, 'DEV') AS colo, coalesce(country, 'XX') AS country, http_method,
+       coalesce(nullif(array_to_string(list_transform(string_split(url_path, '/')[1:9], lambda s:
+           CASE WHEN s = '' THEN s
+                WHEN regexp_full_match(s, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN ':uuid'
+                WHEN regexp_full_match(s, '[0-9]+') THEN ':id'
+                WHEN regexp_full_match(s, '[0-9a-fA-F]{16,}') THEN ':hex'
+                ELSE s END), '/'), ''), '/') AS path_group,
+       CAST(http_status AS BIGINT) AS http_status, latency_ms
+FROM edge_requests
+"""
+
+EDGE_REQUESTS_PER_MINUTE_BY_COLO_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT date_trunc('minute', ts) AS minute, colo, count(*) AS requests FROM ev GROUP BY 1, 2
+"""
+
+EDGE_ERROR_RATE_PER_MINUTE_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT date_trunc('minute', ts) AS minute, count(*) AS total, count(*) FILTER (WHERE http_status >= 400) AS errors,
+       round(100.0 * count(*) FILTER (WHERE http_status >= 400) / count(*), 2) AS error_rate_pct
+FROM ev GROUP BY 1
+"""
+
+COLO_REACH_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT colo, count(*) AS requests, count(DISTINCT country) AS countries_served FROM ev GROUP BY 1
+"""
+
+ROUTE_LATENCY_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL}),
+stats AS (
+  SELECT path_group, count(*) AS requests,
+         round(quantile_cont(latency_ms, 0.5), 1) AS p50_ms,
+         round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms,
+         round(quantile_cont(latency_ms, 0.99), 1) AS p99_ms
+  FROM ev GROUP BY 1)
+SELECT * FROM stats ORDER BY p95_ms DESC, path_group LIMIT 20
+"""
+
+EDGE_OVERVIEW_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT count(*) AS requests, round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms,
+       round(100.0 * count(*) FILTER (WHERE http_status >= 400) / greatest(count(*), 1), 2) AS error_rate,
+       count(DISTINCT colo) AS colos
+FROM ev
+"""

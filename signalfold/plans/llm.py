@@ -183,3 +183,25 @@ def costliest_prompts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         F.col("input_tokens").desc_nulls_last(), F.col("trace_id").asc(), F.col("span_id").asc(),
         F.col("user_message").asc(),
     ).limit(k).select("trace_id", "model", "input_tokens", "output_tokens", "user_message")
+
+
+# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+LLM_MODEL_USAGE_SQL = """
+WITH llm AS (
+  SELECT span_attributes['gen_ai.request.model'] AS model,
+         TRY_CAST(span_attributes['gen_ai.usage.input_tokens'] AS BIGINT) AS input_tokens,
+         TRY_CAST(span_attributes['gen_ai.usage.output_tokens'] AS BIGINT) AS output_tokens
+  FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system'))
+SELECT model, count(*) AS requests, CAST(sum(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(sum(output_tokens) AS BIGINT) AS output_tokens,
+       round(avg(input_tokens), 0) AS avg_input, round(avg(output_tokens), 0) AS avg_output,
+       round(coalesce(sum(output_tokens), 0) / greatest(coalesce(sum(input_tokens), 0), 1), 2) AS output_input_ratio
+FROM llm GROUP BY 1
+"""
+
+LLM_TOKENS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', timestamp) AS minute,
+       CAST(sum(TRY_CAST(span_attributes['gen_ai.usage.input_tokens'] AS BIGINT)) AS BIGINT) AS input_tokens,
+       CAST(sum(TRY_CAST(span_attributes['gen_ai.usage.output_tokens'] AS BIGINT)) AS BIGINT) AS output_tokens
+FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system') GROUP BY 1
+"""

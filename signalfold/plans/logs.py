@@ -71,3 +71,12 @@ def insert_log_attributes(spark: SparkSession, data_dir: str, values: dict[str,
         "timestamp", "trace_id", "span_id", "severity_text", "body",
         insert_attributes("log_attributes", values).alias("log_attributes"),
     )
+
+
+# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+LOG_VOLUME_SQL = """
+SELECT 'logs' AS kind, time_bucket(INTERVAL 30 second, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time_window,
+       count(*) AS count FROM log_records GROUP BY 1, 2
+UNION ALL
+SELECT 'errors', date_trunc('minute', timestamp), count(*) FROM log_records WHERE contains(body, 'ERROR') GROUP BY 1, 2
+"""

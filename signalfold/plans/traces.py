@@ -126,3 +126,19 @@ def find_traces(spark: SparkSession, data_dir: str, service: str = "chat-gateway
     return out.select(
         "trace_rank", "trace_id", "span_id", "parent_span_id", "service_name", "span_name", "timestamp", "duration_nano"
     )
+
+
+# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+TRACE_CATALOG_SQL = "SELECT service_name, span_name, count(*) AS spans FROM trace_spans GROUP BY 1, 2"
+
+SPAN_OVERVIEW_SQL = """
+SELECT count(*) AS spans, count(*) FILTER (WHERE span_status_code = 'Error') AS errors,
+       count(DISTINCT trace_id) AS traces, avg(duration_nano) / 1e6 AS avg_ms
+FROM trace_spans
+"""
+
+TOP_OPERATIONS_SQL = """
+SELECT span_name, service_name, span_kind, count(*) AS count, avg(duration_nano) / 1e6 AS avg_ms,
+       max(duration_nano) / 1e6 AS max_ms
+FROM trace_spans GROUP BY 1, 2, 3 ORDER BY count DESC, span_name, service_name, span_kind LIMIT 30
+"""
