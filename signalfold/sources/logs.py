@@ -51,12 +51,34 @@ def dissect_pattern(pattern: str) -> Dissect:
     return Dissect("".join(out), names)
 
 
-def dissect(line: Column, pattern: str) -> tuple[Column, dict[str, Column]]:
-    """``(matched, {name: field})`` for ``line`` against a dissect pattern."""
+# Joins the captured groups of one match; lines holding it take the slower group-by-group path.
+GROUP_SEPARATOR = "\u001f"
+
+
+def with_groups(df: DataFrame, text: Column, regex: str, count: int, name: str = "_g") -> DataFrame:
+    """Add ``<name>_ok`` (whole-value match) and ``<name>`` (array of the ``count`` groups).
+
+    The value is matched once: ``regexp_replace`` rewrites it into its groups joined by a separator
+    and ``split`` takes them apart. Later projections read the two columns, so no field repeats the
+    match (a field inside a conditional would otherwise evaluate it again).
+    """
+    matched = text.rlike(regex)
+    joined = F.regexp_replace(text, regex, GROUP_SEPARATOR.join(f"${i}" for i in range(1, count + 1)))
+    slow = F.array(*[F.regexp_extract(text, regex, i) for i in range(1, count + 1)])
+    groups = F.when(matched, F.when(text.contains(GROUP_SEPARATOR), slow).otherwise(F.split(joined, GROUP_SEPARATOR, -1)))
+    return df.select("*", matched.alias(f"{name}_ok"), groups.alias(name))
+
+
+def group(i: int, name: str = "_g") -> Column:
+    """Group ``i`` (1-based) added by :func:`with_groups`; null when the value did not match."""
+    return F.get(F.col(name), i - 1)
+
+
+def with_dissect(df: DataFrame, text: Column, pattern: str, name: str = "_g") -> tuple[DataFrame, dict[str, Column]]:
+    """Add the fields of a dissect pattern as one array column; returns the frame and ``{field: column}``."""
     d = dissect_pattern(pattern)
-    matched = line.rlike(d.regex)
-    fields = {n: F.when(matched, F.regexp_extract(line, d.regex, i + 1)) for i, n in enumerate(d.names)}
-    return matched, fields
+    out = with_groups(df, text, d.regex, len(d.names), name)
+    return out, {n: group(i + 1, name) for i, n in enumerate(d.names)}
 
 
 def split_rejects(df: DataFrame, accepted_columns: list[str], reject_columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -107,28 +129,26 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
     """
     keep = keep or []
     line = F.col(line_col)
-    matched = line.rlike(COMBINED_STRICT) & ~line.rlike("[\\r\\n]")
-
-    def g(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(line, COMBINED_STRICT, i))
-
-    access_time = _access_time(g(2))
-    reason = _reason(
-        (line.isNotNull(), "empty line"),
-        (matched, "pattern not matched"),
-        (access_time.isNotNull(), "bad time"),
-    )
-    return lines.select(
+    m = with_groups(lines, line, COMBINED_STRICT, 9)
+    typed = m.select(
         *keep,
         line.alias("raw_line"),
-        truncate_millis(access_time).alias("access_time"),
-        g(1).alias("client"),
-        g(3).alias("method"),
-        g(4).alias("uri"),
-        g(5).alias("protocol"),
-        g(6).try_cast("int").alias("status"),
-        g(7).try_cast("double").alias("size"),
-        g(9).alias("agent"),
+        (F.col("_g_ok") & ~line.rlike("[\\r\\n]")).alias("_ok"),
+        _access_time(group(2)).alias("_time"),
+        *[group(i).alias(n) for i, n in ((1, "client"), (3, "method"), (4, "uri"), (5, "protocol"), (9, "agent"))],
+        group(6).try_cast("int").alias("status"),
+        group(7).try_cast("double").alias("size"),
+    )
+    reason = _reason(
+        (F.col("raw_line").isNotNull(), "empty line"),
+        (F.col("_ok"), "pattern not matched"),
+        (F.col("_time").isNotNull(), "bad time"),
+    )
+    ok = F.col("_ok")
+    return typed.select(
+        *keep, "raw_line",
+        F.when(ok, truncate_millis("_time")).alias("access_time"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("client", "method", "uri", "protocol", "status", "size", "agent")],
         reason.alias(REJECT_COLUMN),
     )
 
@@ -138,7 +158,10 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
 
 COMBINED_LOOSE = '^(\\S+) (\\S+) (\\S+) \\[([^\\]]*)\\] "([^"]*)" (\\S+) (\\S+) "([^"]*)" "([^"]*)"\\z'
 REQUEST_LINE = "^([^ ]+) ([^ ]+) ([^ ]+)\\z"
-ENDPOINT_PATTERN = "(/[a-zA-Z]+)/?(.*)"
+# In the uri: the first "/" followed by ASCII letters is the endpoint, the rest after one optional "/" the trace id.
+ENDPOINT_PATTERN_ANCHORED = "(?s)^(.*?)(/[a-zA-Z]+)/?(.*)\\z"
+# In the agent: the text between the first " (" and the next "; ".
+UA_PLATFORM_PATTERN = "(?s)^.*? \\((.*?); .*\\z"
 PROXY_LOG_COLUMNS = [
     "access_time", "client", "ua_platform", "referer", "method", "endpoint", "trace_id", "protocol", "status",
     "size", "agent",
@@ -148,52 +171,45 @@ PROXY_LOG_COLUMNS = [
 def parse_proxy_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     line = F.col(line_col)
-    matched = line.rlike(COMBINED_LOOSE)
-
-    def g(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(line, COMBINED_LOOSE, i))
-
-    access_time = _access_time(g(4))
-    request = g(5)
-    req_ok = request.rlike(REQUEST_LINE)
-    method = F.when(req_ok, F.regexp_extract(request, REQUEST_LINE, 1))
-    uri = F.when(req_ok, F.regexp_extract(request, REQUEST_LINE, 2))
-    protocol = F.when(req_ok, F.regexp_extract(request, REQUEST_LINE, 3))
-    has_endpoint = uri.rlike(ENDPOINT_PATTERN)
-    endpoint = F.when(has_endpoint, F.regexp_extract(uri, ENDPOINT_PATTERN, 1))
-    trace_id = F.when(has_endpoint, F.regexp_extract(uri, ENDPOINT_PATTERN, 2))
-    agent = g(9)
-    # ua_platform: the agent text between the first " (" and the next "; ".
-    ua_ok = agent.rlike("^.*? \\(.*?; ")
-    ua_platform = F.when(ua_ok, F.regexp_extract(agent, "^.*? \\((.*?); ", 1))
-    status_text = g(6)
-    status = F.when(status_text.rlike("^[0-9]{1,5}\\z"), status_text.try_cast("int"))
-    size_text = g(7)
+    m = with_groups(lines, line, COMBINED_LOOSE, 9)
+    m = with_groups(m, group(5), REQUEST_LINE, 3, "_r")
+    m = with_groups(m, group(2, "_r"), ENDPOINT_PATTERN_ANCHORED, 3, "_u")
+    m = with_groups(m, group(9), UA_PLATFORM_PATTERN, 1, "_p")
+    typed = m.select(
+        *keep,
+        line.alias("raw_line"),
+        F.col("_g_ok").alias("_ok"),
+        _access_time(group(4)).alias("_time"),
+        group(1).alias("client"),
+        group(1, "_p").alias("ua_platform"),
+        F.col("_p_ok").alias("_ua_ok"),
+        group(8).alias("referer"),
+        F.col("_r_ok").alias("_req_ok"),
+        group(1, "_r").alias("method"),
+        group(2, "_u").alias("endpoint"),
+        group(3, "_u").alias("trace_id"),
+        group(3, "_r").alias("protocol"),
+        F.when(group(6).rlike("^[0-9]{1,5}\\z"), group(6).try_cast("int")).alias("status"),
+        group(7).alias("_size_text"),
+        group(9).alias("agent"),
+    )
+    size_text = F.col("_size_text")
     size_ok = (size_text == "-") | size_text.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z")
-    size = F.when(size_text != "-", size_text.try_cast("double"))
     reason = _reason(
-        (line.isNotNull(), "empty line"),
-        (matched, "pattern not matched"),
-        (access_time.isNotNull(), "bad time"),
-        (req_ok, "bad request line"),
-        (ua_ok, "agent without platform"),
-        (status.isNotNull() & (status <= 65535), "status out of range"),
+        (F.col("raw_line").isNotNull(), "empty line"),
+        (F.col("_ok"), "pattern not matched"),
+        (F.col("_time").isNotNull(), "bad time"),
+        (F.col("_req_ok"), "bad request line"),
+        (F.col("_ua_ok"), "agent without platform"),
+        (F.col("status").isNotNull() & (F.col("status") <= 65535), "status out of range"),
         (size_ok, "bad size"),
     )
-    return lines.select(
-        *keep,
-        line.alias("raw_line"),
-        F.date_trunc("second", access_time).alias("access_time"),
-        g(1).alias("client"),
-        ua_platform.alias("ua_platform"),
-        g(8).alias("referer"),
-        method.alias("method"),
-        endpoint.alias("endpoint"),
-        trace_id.alias("trace_id"),
-        protocol.alias("protocol"),
-        status.alias("status"),
-        size.alias("size"),
-        agent.alias("agent"),
+    return typed.select(
+        *keep, "raw_line",
+        F.date_trunc("second", "_time").alias("access_time"),
+        "client", "ua_platform", "referer", "method", "endpoint", "trace_id", "protocol", "status",
+        F.when(size_text != "-", size_text.try_cast("double")).alias("size"),
+        "agent",
         reason.alias(REJECT_COLUMN),
     )
 
@@ -209,31 +225,21 @@ def parse_topic_log(lines: DataFrame, line_col: str = "line", time_col: str = "r
                     keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     line = F.col(line_col)
-    matched, f = dissect(line, TOPIC_LOG_PATTERN)
-    datetime_ = _access_time(f["datetime"])
-    status = _uint32(f["status"])
-    size = _uint32(f["size"])
-    reason = _reason(
-        (line.isNotNull(), "empty line"),
-        (matched, "pattern not matched"),
-        (datetime_.isNotNull(), "bad time"),
-        (status.isNotNull(), "bad status"),
-        (size.isNotNull(), "bad size"),
+    m, f = with_dissect(lines, line, TOPIC_LOG_PATTERN)
+    typed = m.select(
+        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
+        f["ip"].alias("ip"), f["method"].alias("method"), f["protocol"].alias("protocol"), f["path"].alias("path"),
+        f["user_agent"].alias("user_agent"), _uint32(f["status"]).alias("status"), _uint32(f["size"]).alias("size"),
+        _access_time(f["datetime"]).alias("datetime"), truncate_millis(F.col(time_col)).alias("timestamp"),
     )
-    return lines.select(
-        *keep,
-        line.alias("raw_line"),
-        f["ip"].alias("ip"),
-        f["method"].alias("method"),
-        f["protocol"].alias("protocol"),
-        f["path"].alias("path"),
-        f["user_agent"].alias("user_agent"),
-        status.alias("status"),
-        size.alias("size"),
-        datetime_.alias("datetime"),
-        truncate_millis(F.col(time_col)).alias("timestamp"),
-        reason.alias(REJECT_COLUMN),
+    reason = _reason(
+        (F.col("raw_line").isNotNull(), "empty line"),
+        (F.col("_ok"), "pattern not matched"),
+        (F.col("datetime").isNotNull(), "bad time"),
+        (F.col("status").isNotNull(), "bad status"),
+        (F.col("size").isNotNull(), "bad size"),
     )
+    return typed.select(*keep, "raw_line", *TOPIC_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -249,30 +255,22 @@ COMMON_LOG_COLUMNS = [
 def parse_common_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     line = F.col(line_col)
-    matched, f = dissect(line, COMMON_LOG_PATTERN)
-    request_time = _access_time(f["request_time"])
-    status = _int32(f["status_code"])
-    size = _int32(f["response_size"])
-    reason = _reason(
-        (line.isNotNull(), "empty line"),
-        (matched, "pattern not matched"),
-        (request_time.isNotNull(), "bad time"),
-        (status.isNotNull(), "bad status"),
-        (size.isNotNull(), "bad size"),
+    m, f = with_dissect(lines, line, COMMON_LOG_PATTERN)
+    typed = m.select(
+        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
+        f["ip_address"].alias("ip_address"), f["user"].alias("user"),
+        _access_time(f["request_time"]).alias("request_time"), f["http_method"].alias("http_method"),
+        f["request_path"].alias("request_path"), f["http_version"].alias("http_version"),
+        _int32(f["status_code"]).alias("status_code"), _int32(f["response_size"]).alias("response_size"),
     )
-    return lines.select(
-        *keep,
-        line.alias("raw_line"),
-        f["ip_address"].alias("ip_address"),
-        f["user"].alias("user"),
-        request_time.alias("request_time"),
-        f["http_method"].alias("http_method"),
-        f["request_path"].alias("request_path"),
-        f["http_version"].alias("http_version"),
-        status.alias("status_code"),
-        size.alias("response_size"),
-        reason.alias(REJECT_COLUMN),
+    reason = _reason(
+        (F.col("raw_line").isNotNull(), "empty line"),
+        (F.col("_ok"), "pattern not matched"),
+        (F.col("request_time").isNotNull(), "bad time"),
+        (F.col("status_code").isNotNull(), "bad status"),
+        (F.col("response_size").isNotNull(), "bad size"),
     )
+    return typed.select(*keep, "raw_line", *COMMON_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -290,29 +288,22 @@ def bulk_message(documents: DataFrame, doc_col: str, field: str = "message") ->
 def parse_bulk_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     line = F.col(line_col)
-    matched, f = dissect(line, BULK_LOG_PATTERN)
-    ts = _access_time(f["timestamp"])
-    status = _int32(f["status_code"])
-    size = _int32(f["response_size"])
-    reason = _reason(
-        (line.isNotNull(), "empty message"),
-        (matched, "pattern not matched"),
-        (ts.isNotNull(), "bad time"),
-        (status.isNotNull(), "bad status"),
-        (size.isNotNull(), "bad size"),
+    m, f = with_dissect(lines, line, BULK_LOG_PATTERN)
+    typed = m.select(
+        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
+        f["ip_address"].alias("ip_address"), f["http_method"].alias("http_method"),
+        f["request_line"].alias("request_line"), _int32(f["status_code"]).alias("status_code"),
+        _int32(f["response_size"]).alias("response_size"), f["user_agent"].alias("user_agent"),
+        _access_time(f["timestamp"]).alias("timestamp"),
     )
-    return lines.select(
-        *keep,
-        line.alias("raw_line"),
-        f["ip_address"].alias("ip_address"),
-        f["http_method"].alias("http_method"),
-        f["request_line"].alias("request_line"),
-        status.alias("status_code"),
-        size.alias("response_size"),
-        f["user_agent"].alias("user_agent"),
-        ts.alias("timestamp"),
-        reason.alias(REJECT_COLUMN),
+    reason = _reason(
+        (F.col("raw_line").isNotNull(), "empty message"),
+        (F.col("_ok"), "pattern not matched"),
+        (F.col("timestamp").isNotNull(), "bad time"),
+        (F.col("status_code").isNotNull(), "bad status"),
+        (F.col("response_size").isNotNull(), "bad size"),
     )
+    return typed.select(*keep, "raw_line", *BULK_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -347,27 +338,28 @@ def json_double(v: Column) -> tuple[Column, Column]:
 def parse_server_log(lines: DataFrame, message_col: str = "message", keep: list[str] | None = None) -> DataFrame:
     """Application JSON log lines → server_log rows (trace id, payload size, delay, time)."""
     keep = keep or []
-    v = F.try_parse_json(F.col(message_col))
-    is_object = variant_type(v).startswith("OBJECT")
-    trace_id = F.try_variant_get(v, "$.trace_id", "string")
+    parsed = lines.select(*keep, F.col(message_col).alias("raw_line"), F.try_parse_json(F.col(message_col)).alias("_v"))
+    v = F.col("_v")
     payload, payload_ok = json_double(F.try_variant_get(v, "$.payload_size", "variant"))
     delay, delay_ok = json_double(F.try_variant_get(v, "$.delay", "variant"))
     ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts_ok = variant_type(F.try_variant_get(v, "$.timestamp", "variant")) == "STRING"
-    ts = F.when(ts_ok & ts_text.rlike(SERVER_TIME_TEXT), F.to_timestamp(ts_text))
+    ts_is_text = variant_type(F.try_variant_get(v, "$.timestamp", "variant")) == "STRING"
+    typed = parsed.select(
+        *keep, "raw_line",
+        variant_type(v).startswith("OBJECT").alias("_is_object"),
+        F.try_variant_get(v, "$.trace_id", "string").alias("trace_id"),
+        payload.alias("payload_size"), payload_ok.alias("_payload_ok"),
+        delay.alias("delay"), delay_ok.alias("_delay_ok"),
+        F.when(ts_is_text & ts_text.rlike(SERVER_TIME_TEXT), F.to_timestamp(ts_text)).alias("_ts"),
+    )
     reason = _reason(
-        (is_object, "not a JSON object"),
-        (payload_ok, "bad payload_size"),
-        (delay_ok, "bad delay"),
-        (ts.isNotNull(), "missing or bad timestamp"),
+        (F.col("_is_object"), "not a JSON object"),
+        (F.col("_payload_ok"), "bad payload_size"),
+        (F.col("_delay_ok"), "bad delay"),
+        (F.col("_ts").isNotNull(), "missing or bad timestamp"),
     )
-    return lines.select(
-        *keep,
-        F.col(message_col).alias("raw_line"),
-        trace_id.alias("trace_id"),
-        payload.alias("payload_size"),
-        delay.alias("delay"),
-        truncate_millis(ts).alias("timestamp"),
+    return typed.select(
+        *keep, "raw_line", "trace_id", "payload_size", "delay", truncate_millis("_ts").alias("timestamp"),
         reason.alias(REJECT_COLUMN),
     )
 
