@@ -25,6 +25,13 @@ def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     return samples_source.upsert_points(points)
 
 
+def _metric_range(spark: SparkSession, data_dir: str, metrics: list[str]):
+    """Default evaluation range of some metrics: read from the raw points (the keyed table holds the
+    same timestamps), one pruned scan with no shuffle."""
+    points = read_table(spark, data_dir, "metric_points").where(F.col("metric").isin(*metrics))
+    return timeseries.default_range(points)
+
+
 def _metrics(spark: SparkSession, data_dir: str, metrics: list[str]) -> DataFrame:
     points = read_table(spark, data_dir, "metric_points").where(F.col("metric").isin(*metrics))
     return samples_source.upsert_points(points)
@@ -66,27 +73,38 @@ def label_values(spark: SparkSession, data_dir: str, label: str = "instance", me
 
 def instant_values(spark: SparkSession, data_dir: str, metric: str = "nginx_up", start=None, end=None,
                    step_s: float = 60, lookback_s: float = 300) -> DataFrame:
+    if start is None or end is None:
+        lo, hi = _metric_range(spark, data_dir, [metric])
+        start, end = start or lo, end or hi
     return timeseries.instant_values(_metric(spark, data_dir, metric), start, end, step_s, lookback_s)
 
 
 def counter_rate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_requests_total", window_s: float = 120,
                  start=None, end=None, step_s: float = 60) -> DataFrame:
+    if start is None or end is None:
+        lo, hi = _metric_range(spark, data_dir, [metric])
+        start, end = start or lo, end or hi
     return timeseries.counter_rate(_metric(spark, data_dir, metric), window_s, start, end, step_s)
 
 
 def counter_irate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_requests_total", window_s: float = 300,
                   start=None, end=None, step_s: float = 60) -> DataFrame:
+    if start is None or end is None:
+        lo, hi = _metric_range(spark, data_dir, [metric])
+        start, end = start or lo, end or hi
     return timeseries.counter_irate(_metric(spark, data_dir, metric), window_s, start, end, step_s)
 
 
 def sum_rate_by_labels(spark: SparkSession, data_dir: str, metric: str = "gen_ai_client_operation_duration_seconds_count",
                        by=("gen_ai_request_model",), fn: str = "sum", window_s: float = 120) -> DataFrame:
-    rates = timeseries.counter_rate(_metric(spark, data_dir, metric), window_s)
+    start, end = _metric_range(spark, data_dir, [metric])
+    rates = timeseries.counter_rate(_metric(spark, data_dir, metric), window_s, start, end)
     return timeseries.aggregate_by(rates, "rate", list(by), fn)
 
 
 def _bucket_rates(spark: SparkSession, data_dir: str, name: str, window_s: float = 120) -> DataFrame:
-    return timeseries.counter_rate(_metric(spark, data_dir, f"{name}_bucket"), window_s)
+    start, end = _metric_range(spark, data_dir, [f"{name}_bucket"])
+    return timeseries.counter_rate(_metric(spark, data_dir, f"{name}_bucket"), window_s, start, end)
 
 
 def histogram_quantile(spark: SparkSession, data_dir: str, name: str = "gen_ai_client_token_usage",
@@ -155,9 +173,9 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
     """Per instance and step: up, active connections, and instant rates of the three counters."""
     allm = _metrics(spark, data_dir, list(PROXY_METRICS.values()))
     inst = samples_source.label("labels", "instance")
-    allm = allm.where(inst.rlike(f"^(?:{instance})\\z")).cache()
+    allm = allm.where(inst.rlike(f"^(?:{instance})\\z"))
     if start is None or end is None:
-        lo, hi = timeseries.default_range(allm)
+        lo, hi = _metric_range(spark, data_dir, list(PROXY_METRICS.values()))
         start, end = start or lo, end or hi
     parts = []
     for col, metric in PROXY_METRICS.items():
@@ -176,8 +194,8 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
 def client_performance(spark: SparkSession, data_dir: str, step_s: float = 60) -> DataFrame:
     """Per platform and step: mean FPS and memory across series, frame-time p50 and p95."""
     names = ["game_fps", "game_memory", "game_frame_time_bucket"]
-    allm = _metrics(spark, data_dir, names).cache()
-    start, end = timeseries.default_range(allm)
+    allm = _metrics(spark, data_dir, names)
+    start, end = _metric_range(spark, data_dir, names)
     if start is None:
         return spark.createDataFrame(
             [], "platform string, t timestamp, avg_fps double, avg_memory_mb double, frame_p50_ms double, frame_p95_ms double"
