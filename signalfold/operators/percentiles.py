@@ -1,17 +1,19 @@
 """Exact and approximate percentiles per group.
 
 ``exact_percentiles`` computes the continuous percentile (linear interpolation between the two
-nearest ranks at position ``q·(n−1)`` of the sorted values) without collecting a group's values:
+nearest ranks at position ``q·(n−1)`` of the sorted values) without collecting a group's values and
+without giving a large group to one task:
 
-1. ``groupBy(keys, value).count()`` — a combinable aggregate, so repeated values (common for
-   latencies with millisecond precision) shrink before the shuffle;
-2. a running count over the distinct values of each group gives every distinct value the range of
-   0-based ranks ``[lo, hi)`` it occupies;
-3. one more aggregate on the group keys (same partitioning, no extra shuffle) picks the values at
-   ranks ``floor(pos)`` and ``ceil(pos)``.
+1. ``groupBy(keys, value).count()`` — combinable, so repeated values shrink before the shuffle;
+2. the distinct values are range-partitioned on ``(keys, value)``, so a hot group spans many
+   partitions in value order; each (partition, group) chunk gets a running count;
+3. a small table of chunk totals per group (one row per partition the group spans) turns into
+   offsets with a running sum, which lifts the chunk counts to the 0-based ranks ``[lo, hi)`` each
+   distinct value occupies in its whole group;
+4. one aggregate on the group keys picks the values at ranks ``floor(pos)`` and ``ceil(pos)``.
 
-The sort in step 2 spills to disk, so a hot group costs time, not memory. ``approx_percentiles``
-is the cluster-scale form with bounded rank error (Spark's mergeable ``percentile_approx``).
+``approx_percentiles`` is the cheaper cluster-scale form with bounded rank error (Spark's mergeable
+``percentile_approx``).
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalfold.operators.frames import join_null_safe
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -31,17 +35,24 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group of ``keys`` with a column per entry of ``quantiles`` (name → q).
 
-    Null values are skipped; a group with only nulls gets null percentiles. ``count_col`` adds the
-    number of non-null values.
+    Null values are skipped; a group with only nulls has no row. ``count_col`` adds the number of
+    non-null values.
     """
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (
-        counts.withColumn("_hi", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
-        .withColumn("_lo", F.col("_hi") - F.col("_n"))
+    spread = counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spread = spread.withColumn("_local_hi", F.sum("_n").over(local))
+    chunks = spread.groupBy("_part", *keys).agg(F.sum("_n").alias("_chunk"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = chunks.select(
+        "_part", *keys,
+        (F.sum("_chunk").over(before) - F.col("_chunk")).alias("_offset"),
+        F.sum("_chunk").over(Window.partitionBy(*keys)).alias("_total"),
     )
+    ranked = join_null_safe(spread, offsets, ["_part", *keys]).select(
+        *keys, value, "_n", "_total", (F.col("_offset") + F.col("_local_hi")).alias("_hi")
+    ).withColumn("_lo", F.col("_hi") - F.col("_n"))
     aggs = []
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("_total") - 1)

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalfold.operators.frames import join_null_safe
+
 DEFAULT_ALPHA = 0.01
 DEFAULT_MAX_BUCKETS = 128
 MAX_LEVEL = 62
@@ -52,12 +54,7 @@ def bucket_counts(df: DataFrame, keys: Sequence[str], value: str, alpha: float =
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    return join_null_safe(left, right, keys, "left")
 
 
 def collapse(rows: DataFrame, keys: Sequence[str], max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
