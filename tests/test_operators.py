@@ -226,14 +226,19 @@ def test_exact_percentiles_hot_group_spans_partitions(spark):
     rows = [("hot", float(rng.randint(0, 100000))) for _ in range(20000)]
     rows += [(f"k{i}", float(i)) for i in range(50)] + [(None, 7.0), (None, 9.0)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
-    spread = df.groupBy("k", "v").count().repartitionByRange("k", "v")
-    parts = spread.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
-    assert parts > 1
-    got = {r["k"]: r for r in percentiles.exact_percentiles(df, ["k"], "v", {"p50": 0.5, "p99": 0.99}, "n").collect()}
+    # keep the small test input in several range partitions, as a large input would be
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = df.groupBy("k", "v").count().repartitionByRange("k", "v")
+        parts = spread.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
+        assert parts > 1
+        got = {r["k"]: r for r in percentiles.exact_percentiles(df, ["k"], "v", {"p50": 0.5, "p99": 0.99}, "n").collect()}
+        overall = percentiles.exact_percentiles(df, [], "v", {"p95": 0.95}).first()["p95"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     hot = np.array([v for k, v in rows if k == "hot"])
     assert got["hot"]["p50"] == pytest.approx(np.percentile(hot, 50))
     assert got["hot"]["p99"] == pytest.approx(np.percentile(hot, 99))
     assert got["hot"]["n"] == 20000
     assert got[None]["p50"] == pytest.approx(8.0) and got["k3"]["p99"] == 3.0
-    overall = percentiles.exact_percentiles(df, [], "v", {"p95": 0.95}).first()["p95"]
     assert overall == pytest.approx(np.percentile(np.array([v for _, v in rows]), 95))
