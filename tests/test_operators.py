@@ -242,3 +242,26 @@ def test_exact_percentiles_hot_group_spans_partitions(spark):
     assert got["hot"]["n"] == 20000
     assert got[None]["p50"] == pytest.approx(8.0) and got["k3"]["p99"] == 3.0
     assert overall == pytest.approx(np.percentile(np.array([v for _, v in rows]), 95))
+
+
+def test_range_agg_fills(spark):
+    df = samples(spark, [(0, 1), (95, 4), (100, 6)], {"status_code": "200"})
+    base = timeseries.range_agg(df, {"max": F.max, "n": F.count}, 30, 30)
+    assert [(r["max"], r["n"]) for r in base.orderBy("t").collect()] == [(1.0, 1), (6.0, 2)]
+    prev = timeseries.range_agg(df, {"max": F.max}, 30, 30, fill="prev").orderBy("t").collect()
+    assert [r["max"] for r in prev] == [1.0, 1.0, 1.0, 6.0]
+    zero = timeseries.range_agg(df, {"max": F.max}, 30, 30, by=["status_code"], fill=0.0).orderBy("t").collect()
+    assert [r["max"] for r in zero] == [1.0, 0.0, 0.0, 6.0] and zero[0]["group_labels"] == {"status_code": "200"}
+    wide = timeseries.range_agg(df, {"n": F.count}, 60, 30).orderBy("t").collect()
+    assert [r["n"] for r in wide] == [1, 1, 2, 2]
+
+
+def test_fps_samples(spark):
+    from signalfold.sources.game import fps_samples
+
+    frames = [("s", T0 + timedelta(seconds=1), 0.016, 1000.0), ("s", T0 + timedelta(seconds=2), 0.018, 1024.04),
+              ("s", T0 + timedelta(seconds=12), 0.0, 900.0), ("t", T0 + timedelta(seconds=3), None, 5.0)]
+    df = spark.createDataFrame(frames, "session_id string, ts timestamp, frame_seconds double, mem_mb double")
+    got = {(r["session_id"], r["ts"]): r["reason"] for r in fps_samples(df, 10).collect()}
+    assert got == {("s", T0 + timedelta(seconds=10)): "fps=58.8;mem_mb=1024.0",
+                   ("s", T0 + timedelta(seconds=20)): "fps=0.0;mem_mb=900.0"}
