@@ -286,3 +286,35 @@ SELECT count(*) AS requests, round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms
        count(DISTINCT colo) AS colos
 FROM ev
 """
+
+
+EDGE_EVENTS_TABLE = "edge_events"
+EDGE_LIFETIME = "30 days"
+
+
+def stream_edge_events(spark: SparkSession, source: str, root: str, checkpoint: str) -> None:
+    """Shape edge requests as they arrive and append them to ``root/edge_events``.
+
+    Each micro-batch is clustered by location, country and method, then time (rows of one location
+    sit together, so location filters skip row groups); a restart resumes from the checkpoint and a
+    retried batch replaces its own files.
+    """
+    from signalfold.streaming.sinks import batch_writer, run_available, stream_table
+
+    def clustered(batch: DataFrame) -> DataFrame:
+        shaped = edge_source.shape_edge_events(batch)
+        return shaped.repartition(*edge_source.EDGE_CLUSTER_KEYS[:3]).sortWithinPartitions(*edge_source.EDGE_CLUSTER_KEYS)
+
+    run_available(stream_table(spark, source), batch_writer({EDGE_EVENTS_TABLE: clustered}, root), checkpoint)
+
+
+def read_edge_events(spark: SparkSession, root: str) -> DataFrame:
+    from signalfold.streaming.sinks import read_batches
+
+    schema = edge_source.shape_edge_events(spark.createDataFrame([], read_edge_request_schema())).schema
+    return read_batches(spark, root, EDGE_EVENTS_TABLE, schema)
+
+
+def read_edge_request_schema() -> str:
+    return ("ray_id string, ts_ns bigint, colo string, country string, http_method string, url_path string, "
+            "url_query string, http_status int, latency_ms double, content_length string, user_agent string")

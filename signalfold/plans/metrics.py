@@ -14,9 +14,21 @@ from signalfold.sources import samples as samples_source
 from signalfold.sources.tables import read_table
 
 
-def upsert_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed samples table: one value per series and timestamp, the latest write winning."""
-    return samples_source.upsert_points(read_table(spark, data_dir, "metric_points"))
+def upsert_metric_points(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The keyed samples table: one value per series and timestamp, the latest write winning.
+
+    With ``table`` the samples are merged into that day-partitioned table (only touched days are
+    rewritten, a rerun changes nothing) and the stored table is returned.
+    """
+    points = read_table(spark, data_dir, "metric_points")
+    if table is None:
+        return samples_source.upsert_points(points)
+    from signalfold.session import run_folder
+    from signalfold.sources.io import upsert_days
+
+    upsert_days(spark, samples_source.keyed_rows(points), table, samples_source.latest_write, "ts",
+                run_folder(spark, "samples_staging"))
+    return spark.read.parquet(table).select(*samples_source.SAMPLE_COLUMNS)
 
 
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:

@@ -93,3 +93,56 @@ def evolve_schema(*dfs: DataFrame) -> DataFrame:
 def merge_sources(*dfs: DataFrame) -> DataFrame:
     """Several inputs into one sink (same columns)."""
     return reduce(DataFrame.unionByName, dfs)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:  # a table that was never written has no folder yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
+def upsert_days(spark: SparkSession, rows: DataFrame, path: str, merge, ts: str, staging: str) -> None:
+    """Merge ``rows`` into the day-partitioned table at ``path``, rewriting only the days they touch.
+
+    ``rows`` have the table's columns (without ``day``). ``merge`` turns stored plus new rows into one
+    row per key (for example :func:`signalfold.sources.samples.latest_write`); it must be idempotent,
+    so a rerun with the same input leaves the table unchanged. The merged days are first written to ``staging`` (a
+    folder of this run) and copied from there with dynamic partition overwrite, so the table is never
+    read and overwritten by the same job. Days not touched keep their files.
+    """
+    new = rows.withColumn("day", F.to_date(F.col(ts)))
+    days = [r["day"] for r in new.select("day").distinct().collect()]  # one row per day: bounded by the time span
+    if not days:
+        return
+    if _exists(spark, path):
+        stored = spark.read.parquet(path).where(F.col("day").isin(*days)).drop("day")
+        merged = merge(stored.unionByName(rows, allowMissingColumns=True))
+    else:
+        merged = merge(rows)
+    merged.withColumn("day", F.to_date(F.col(ts))).write.mode("overwrite").partitionBy("day").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.repartition("day").sortWithinPartitions(ts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def declare_table(spark: SparkSession, name: str, path: str, lifetime: str | None = None,
+                  cluster_by: Sequence[str] = ()) -> None:
+    """Register a day-partitioned Parquet table in the session catalog with its lifetime and
+    clustering keys as table properties (kept by the metastore when one is configured)."""
+    props = {}
+    if lifetime:
+        props["signalfold.lifetime"] = lifetime
+    if cluster_by:
+        props["signalfold.cluster_by"] = ",".join(cluster_by)
+    tbl = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'" + (f" TBLPROPERTIES ({tbl})" if tbl else ""))
+
+
+def table_lifetime(spark: SparkSession, name: str) -> str | None:
+    """The lifetime declared for a catalog table, e.g. ``30 days``."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return props.get("signalfold.lifetime")

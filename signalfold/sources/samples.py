@@ -29,16 +29,25 @@ def label(labels, name: str, missing: str | None = "") -> Column:
     return value if missing is None else F.coalesce(value, F.lit(missing))
 
 
-def upsert_points(points: DataFrame) -> DataFrame:
-    """One row per (series_id, ts): the latest write wins.
+def keyed_rows(points: DataFrame) -> DataFrame:
+    """Raw points in the stored table's shape: series id, metric, labels, time, value, write time."""
+    return points.select(series_id("metric", "labels").alias("series_id"), "metric", "labels", "ts", "value", "received_at")
+
+
+def latest_write(rows: DataFrame) -> DataFrame:
+    """One row per (series_id, ts) of table-shaped rows: the latest write wins, then the largest value.
 
     ``max_by`` is combinable, so repeated writes of a hot series shrink on the map side.
     """
-    keyed = points.select(series_id("metric", "labels").alias("series_id"), "metric", "labels", "ts", "value", "received_at")
-    out = keyed.groupBy("series_id", "ts").agg(
-        F.max_by(F.struct("value", "metric", "labels"), F.struct("received_at", "value")).alias("_w")
+    out = rows.groupBy("series_id", "ts").agg(
+        F.max_by(F.struct("value", "metric", "labels", "received_at"), F.struct("received_at", "value")).alias("_w")
     )
-    return out.select("series_id", "_w.metric", "_w.labels", "ts", "_w.value")
+    return out.select("series_id", "_w.metric", "_w.labels", "ts", "_w.value", "_w.received_at")
+
+
+def upsert_points(points: DataFrame) -> DataFrame:
+    """The keyed samples: one row per (series_id, ts), the latest write winning."""
+    return latest_write(keyed_rows(points)).drop("received_at")
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
