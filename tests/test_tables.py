@@ -56,8 +56,10 @@ def test_keyed_samples_table_matches_query(spark, medium, tmp_path):
     from signalfold.plans import metrics
 
     table = str(tmp_path / "keyed")
-    stored = metrics.upsert_metric_points(spark, medium, table=table)
-    again = metrics.upsert_metric_points(spark, medium, table=table)
-    direct = metrics.upsert_metric_points(spark, medium)
-    rows = lambda df: sorted(tuple(str(v) for v in r) for r in df.select("series_id", "ts", "value").collect())
-    assert rows(stored) == rows(direct) == rows(again)
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.select("series_id", "ts", "value").collect())
+
+    stored = rows(metrics.upsert_metric_points(spark, medium, table=table))
+    again = rows(metrics.upsert_metric_points(spark, medium, table=table))
+    assert stored == again == rows(metrics.upsert_metric_points(spark, medium))
