@@ -32,11 +32,14 @@ def exact_percentiles(
     value: str,
     quantiles: dict[str, float],
     count_col: str | None = None,
+    mean_col: str | None = None,
+    max_col: str | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column per entry of ``quantiles`` (name → q).
 
-    Null values are skipped; a group with only nulls has no row. ``count_col`` adds the number of
-    non-null values.
+    Null values are skipped; a group with only nulls has no row. ``count_col``, ``mean_col`` and
+    ``max_col`` add the number, mean and largest of the non-null values, taken from the same
+    pre-aggregated counts, so a report needs no second pass over the input.
     """
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -53,6 +56,7 @@ def exact_percentiles(
     ranked = join_null_safe(spread, offsets, ["_part", *keys]).select(
         *keys, value, "_n", "_total", (F.col("_offset") + F.col("_local_hi")).alias("_hi")
     ).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    extra = [F.sum(F.col(value) * F.col("_n")).alias("_sum"), F.max(value).alias("_max")]
     aggs = []
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("_total") - 1)
@@ -65,10 +69,14 @@ def exact_percentiles(
             F.max(f"_p_{name}").alias(f"_pos_{name}"),
         ]
     aggs.append(F.max("_total").alias("_count"))
-    out = ranked.groupBy(*keys).agg(*aggs)
+    out = ranked.groupBy(*keys).agg(*aggs, *extra)
     cols = [F.col(k) for k in keys]
     if count_col:
         cols.append(F.col("_count").alias(count_col))
+    if mean_col:
+        cols.append((F.col("_sum") / F.col("_count")).alias(mean_col))
+    if max_col:
+        cols.append(F.col("_max").alias(max_col))
     for name in quantiles:
         v0, v1, pos = F.col(f"_v0_{name}"), F.col(f"_v1_{name}"), F.col(f"_pos_{name}")
         frac = pos - F.floor(pos)

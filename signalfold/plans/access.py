@@ -121,28 +121,44 @@ MERGED_ACCESS_COLUMNS = ["source", "client", "method", "path", "status", "size",
 
 
 def merge_access_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic, common and bulk access logs in one table with shared names and a source tag."""
+    """The topic, common and bulk access logs in one table with shared names and a source tag.
+
+    One scan of the lines: the three presets are matched side by side and each line yields one row
+    per preset that accepts it (the common preset only reads common-format sources).
+    """
+    lines = access_lines(spark, data_dir)
+    line = F.col("line")
+    m, topic, t_checks = logs.topic_fields(lines, line, name="_t")
+    m, common, c_checks = logs.common_fields(m, line, name="_c")
+    m, bulk, b_checks = logs.bulk_fields(m, line, name="_b")
+
+    def accepted(typed, checks):
+        ok = line.isNotNull()
+        for c, _ in checks:
+            ok = ok & F.coalesce(typed[c].isNotNull() if isinstance(c, str) else c, F.lit(False))
+        return ok
+
     null = F.lit(None).cast("string")
-    topic = ingest_topic_log(spark, data_dir).select(
-        F.lit("topic").alias("source"), F.col("ip").alias("client"), "method", "path",
-        F.col("status").cast("long").alias("status"), F.col("size").cast("long").alias("size"),
-        F.col("datetime").alias("time"), "user_agent", null.alias("user"),
-    )
-    common = ingest_common_log(spark, data_dir).select(
-        F.lit("common").alias("source"), F.col("ip_address").alias("client"), F.col("http_method").alias("method"),
-        F.col("request_path").alias("path"), F.col("status_code").cast("long").alias("status"),
-        F.col("response_size").cast("long").alias("size"), F.col("request_time").alias("time"),
-        null.alias("user_agent"), F.col("user"),
-    )
-    request_line = F.col("request_line")
-    path = F.when(request_line.contains(" "), F.regexp_extract(request_line, "^(.*) [^ ]*\\z", 1)).otherwise(request_line)
-    bulk = ingest_bulk_log(spark, data_dir).select(
-        F.lit("bulk").alias("source"), F.col("ip_address").alias("client"), F.col("http_method").alias("method"),
-        path.alias("path"), F.col("status_code").cast("long").alias("status"),
-        F.col("response_size").cast("long").alias("size"), F.col("timestamp").alias("time"),
-        F.col("user_agent"), null.alias("user"),
-    )
-    return topic.unionByName(common).unionByName(bulk)
+    request_line = bulk["request_line"]
+    bulk_path = F.when(request_line.contains(" "), F.regexp_extract(request_line, "^(.*) [^ ]*\\z", 1)).otherwise(request_line)
+    rows = [
+        F.when(accepted(topic, t_checks), F.struct(
+            F.lit("topic").alias("source"), topic["ip"].alias("client"), topic["method"].alias("method"),
+            topic["path"].alias("path"), topic["status"].cast("long").alias("status"), topic["size"].cast("long").alias("size"),
+            topic["datetime"].alias("time"), topic["user_agent"].alias("user_agent"), null.alias("user"))),
+        F.when((F.col("source") == COMMON_SOURCE) & accepted(common, c_checks), F.struct(
+            F.lit("common").alias("source"), common["ip_address"].alias("client"), common["http_method"].alias("method"),
+            common["request_path"].alias("path"), common["status_code"].cast("long").alias("status"),
+            common["response_size"].cast("long").alias("size"), common["request_time"].alias("time"),
+            null.alias("user_agent"), common["user"].alias("user"))),
+        F.when(accepted(bulk, b_checks), F.struct(
+            F.lit("bulk").alias("source"), bulk["ip_address"].alias("client"), bulk["http_method"].alias("method"),
+            bulk_path.alias("path"), bulk["status_code"].cast("long").alias("status"),
+            bulk["response_size"].cast("long").alias("size"), bulk["timestamp"].alias("time"),
+            bulk["user_agent"].alias("user_agent"), null.alias("user"))),
+    ]
+    exploded = m.select(F.explode(F.array(*rows)).alias("r")).where(F.col("r").isNotNull())
+    return exploded.select(*[F.col(f"r.{c}").alias(c) for c in MERGED_ACCESS_COLUMNS])
 
 
 # --- proxy + server details ----------------------------------------------------------------------

@@ -87,10 +87,10 @@ def edge_error_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_latency(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per route group: requests and p50/p95/p99 (1 dp); the ``k`` groups with the largest p95."""
+    # latency_ms is never null, so the count of values is the request count: one pass, no join
     ev = edge_events(spark, data_dir).select("path_group", "latency_ms")
     p = exact_percentiles(ev, ["path_group"], "latency_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, count_col="requests")
-    counts = ev.groupBy("path_group").agg(F.count(F.lit(1)).alias("requests"))
-    out = counts.join(p.drop("requests"), "path_group", "left").select(
+    out = p.select(
         "path_group",
         "requests",
         round_half_away("p50", 1).alias("p50_ms"),
@@ -120,11 +120,8 @@ def route_p95_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ev = edge_events(spark, data_dir).select("path_group", "latency_ms")
-    stats = ev.groupBy("path_group").agg(
-        F.count(F.lit(1)).alias("requests"), F.avg("latency_ms").alias("avg"), F.max("latency_ms").alias("max")
-    )
-    p = exact_percentiles(ev, ["path_group"], "latency_ms", {"p95": 0.95})
-    out = stats.join(p, "path_group", "left").select(
+    out = exact_percentiles(ev, ["path_group"], "latency_ms", {"p95": 0.95}, count_col="requests", mean_col="avg",
+                            max_col="max").select(
         "path_group",
         "requests",
         round_half_away("avg", 1).alias("avg_ms"),

@@ -235,27 +235,33 @@ TOPIC_LOG_PATTERN = '%{ip} - - [%{datetime}] "%{method} %{path} %{protocol}" %{s
 TOPIC_LOG_COLUMNS = ["ip", "method", "protocol", "path", "user_agent", "status", "size", "datetime", "timestamp"]
 
 
+def topic_fields(df: DataFrame, line: Column, time_col: str = "received_at", name: str = "_g") -> tuple[DataFrame, dict, list]:
+    """Dissect the topic-log preset: the frame with the match added, typed fields, and checks."""
+    m, f = with_dissect(df, line, TOPIC_LOG_PATTERN, name)
+    typed = {
+        "ip": f["ip"], "method": f["method"], "protocol": f["protocol"], "path": f["path"], "user_agent": f["user_agent"],
+        "status": _uint32(f["status"]), "size": _uint32(f["size"]), "datetime": _access_time(f["datetime"]),
+        "timestamp": truncate_millis(F.col(time_col)),
+    }
+    checks = [(F.col(f"{name}_ok"), "pattern not matched"), ("datetime", "bad time"), ("status", "bad status"),
+              ("size", "bad size")]
+    return m, typed, checks
+
+
+def _typed_parse(lines: DataFrame, line: Column, keep: list[str], built, columns: list[str], empty_reason: str) -> DataFrame:
+    m, typed, checks = built
+    stage = m.select(*keep, line.alias("raw_line"), *[c.alias(n) for n, c in typed.items()],
+                     *[c.alias(f"_ok{i}") for i, (c, _) in enumerate(checks) if not isinstance(c, str)])
+    conds = [(F.col("raw_line").isNotNull(), empty_reason)]
+    for i, (c, reason) in enumerate(checks):
+        conds.append((F.col(c).isNotNull() if isinstance(c, str) else F.col(f"_ok{i}"), reason))
+    return settle(stage.select(*keep, "raw_line", *columns, _reason(*conds).alias(REJECT_COLUMN)))
+
+
 def parse_topic_log(lines: DataFrame, line_col: str = "line", time_col: str = "received_at",
                     keep: list[str] | None = None) -> DataFrame:
-    keep = keep or []
     line = F.col(line_col)
-    m, f = with_dissect(lines, line, TOPIC_LOG_PATTERN)
-    typed = m.select(
-        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
-        f["ip"].alias("ip"), f["method"].alias("method"), f["protocol"].alias("protocol"), f["path"].alias("path"),
-        f["user_agent"].alias("user_agent"), _uint32(f["status"]).alias("status"), _uint32(f["size"]).alias("size"),
-        _access_time(f["datetime"]).alias("datetime"), truncate_millis(F.col(time_col)).alias("timestamp"),
-    )
-    reason = _reason(
-        (F.col("raw_line").isNotNull(), "empty line"),
-        (F.col("_ok"), "pattern not matched"),
-        (F.col("datetime").isNotNull(), "bad time"),
-        (F.col("status").isNotNull(), "bad status"),
-        (F.col("size").isNotNull(), "bad size"),
-    )
-    return settle(
-        typed.select(*keep, "raw_line", *TOPIC_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
-    )
+    return _typed_parse(lines, line, keep or [], topic_fields(lines, line, time_col), TOPIC_LOG_COLUMNS, "empty line")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -268,27 +274,21 @@ COMMON_LOG_COLUMNS = [
 ]
 
 
+def common_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFrame, dict, list]:
+    m, f = with_dissect(df, line, COMMON_LOG_PATTERN, name)
+    typed = {
+        "ip_address": f["ip_address"], "user": f["user"], "request_time": _access_time(f["request_time"]),
+        "http_method": f["http_method"], "request_path": f["request_path"], "http_version": f["http_version"],
+        "status_code": _int32(f["status_code"]), "response_size": _int32(f["response_size"]),
+    }
+    checks = [(F.col(f"{name}_ok"), "pattern not matched"), ("request_time", "bad time"), ("status_code", "bad status"),
+              ("response_size", "bad size")]
+    return m, typed, checks
+
+
 def parse_common_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    keep = keep or []
     line = F.col(line_col)
-    m, f = with_dissect(lines, line, COMMON_LOG_PATTERN)
-    typed = m.select(
-        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
-        f["ip_address"].alias("ip_address"), f["user"].alias("user"),
-        _access_time(f["request_time"]).alias("request_time"), f["http_method"].alias("http_method"),
-        f["request_path"].alias("request_path"), f["http_version"].alias("http_version"),
-        _int32(f["status_code"]).alias("status_code"), _int32(f["response_size"]).alias("response_size"),
-    )
-    reason = _reason(
-        (F.col("raw_line").isNotNull(), "empty line"),
-        (F.col("_ok"), "pattern not matched"),
-        (F.col("request_time").isNotNull(), "bad time"),
-        (F.col("status_code").isNotNull(), "bad status"),
-        (F.col("response_size").isNotNull(), "bad size"),
-    )
-    return settle(
-        typed.select(*keep, "raw_line", *COMMON_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
-    )
+    return _typed_parse(lines, line, keep or [], common_fields(lines, line), COMMON_LOG_COLUMNS, "empty line")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -303,27 +303,21 @@ def bulk_message(documents: DataFrame, doc_col: str, field: str = "message") ->
     return F.get_json_object(F.col(doc_col), f"$.{field}")
 
 
+def bulk_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFrame, dict, list]:
+    m, f = with_dissect(df, line, BULK_LOG_PATTERN, name)
+    typed = {
+        "ip_address": f["ip_address"], "http_method": f["http_method"], "request_line": f["request_line"],
+        "status_code": _int32(f["status_code"]), "response_size": _int32(f["response_size"]),
+        "user_agent": f["user_agent"], "timestamp": _access_time(f["timestamp"]),
+    }
+    checks = [(F.col(f"{name}_ok"), "pattern not matched"), ("timestamp", "bad time"), ("status_code", "bad status"),
+              ("response_size", "bad size")]
+    return m, typed, checks
+
+
 def parse_bulk_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    keep = keep or []
     line = F.col(line_col)
-    m, f = with_dissect(lines, line, BULK_LOG_PATTERN)
-    typed = m.select(
-        *keep, line.alias("raw_line"), F.col("_g_ok").alias("_ok"),
-        f["ip_address"].alias("ip_address"), f["http_method"].alias("http_method"),
-        f["request_line"].alias("request_line"), _int32(f["status_code"]).alias("status_code"),
-        _int32(f["response_size"]).alias("response_size"), f["user_agent"].alias("user_agent"),
-        _access_time(f["timestamp"]).alias("timestamp"),
-    )
-    reason = _reason(
-        (F.col("raw_line").isNotNull(), "empty message"),
-        (F.col("_ok"), "pattern not matched"),
-        (F.col("timestamp").isNotNull(), "bad time"),
-        (F.col("status_code").isNotNull(), "bad status"),
-        (F.col("response_size").isNotNull(), "bad size"),
-    )
-    return settle(
-        typed.select(*keep, "raw_line", *BULK_LOG_COLUMNS, reason.alias(REJECT_COLUMN))
-    )
+    return _typed_parse(lines, line, keep or [], bulk_fields(lines, line), BULK_LOG_COLUMNS, "empty message")
 
 
 # ---------------------------------------------------------------------------------------------
