@@ -182,31 +182,45 @@ PROXY_METRICS = {
 
 def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start=None, end=None,
                  step_s: float = 60, window_s: float = 300) -> DataFrame:
-    """Per instance and step: up, active connections, and instant rates of the three counters."""
-    allm = _metrics(spark, data_dir, list(PROXY_METRICS.values()))
-    inst = samples_source.label("labels", "instance")
-    allm = allm.where(inst.rlike(f"^(?:{instance})\\z"))
+    """Per instance and step: up, active connections, and instant rates of the three counters.
+
+    All five metrics go through one pass: every sample is copied to the steps whose window holds
+    it, each (series, step) gathers its window's samples once, and both the instant value (newest
+    sample) and the instant rate (last two samples) are read from that one array.
+    """
+    names = list(PROXY_METRICS.values())
     if start is None or end is None:
-        lo, hi = _metric_range(spark, data_dir, list(PROXY_METRICS.values()))
+        lo, hi = _metric_range(spark, data_dir, names)
         start, end = start or lo, end or hi
-    parts = []
-    for col, metric in PROXY_METRICS.items():
-        series = allm.where(F.col("metric") == metric)
-        if col in ("up", "active"):
-            v = timeseries.instant_values(series, start, end, step_s, window_s).withColumnRenamed("value", "v")
-        else:
-            v = timeseries.counter_irate(series, window_s, start, end, step_s).withColumnRenamed("irate", "v")
-        parts.append(
-            v.groupBy(samples_source.label("labels", "instance").alias("instance"), "t").agg(F.max("v").alias(col))
-        )
-    out = reduce(lambda a, b: a.join(b, ["instance", "t"], "full_outer"), parts)
-    return out.select("instance", "t", *PROXY_METRICS.keys())
+    cols = ["instance", "t", *PROXY_METRICS.keys()]
+    if start is None:
+        return spark.createDataFrame([], "instance string, t timestamp, up double, active double, accepted_rate double, "
+                                         "handled_rate double, requests_rate double")
+    allm = _metrics(spark, data_dir, names).where(samples_source.label("labels", "instance").rlike(f"^(?:{instance})\\z"))
+    copies = timeseries.step_copies(allm.select("series_id", "metric", "labels", "ts", "value"), start, end, step_s, window_s)
+    win = copies.groupBy("series_id", "t").agg(
+        F.first("metric").alias("metric"), F.first("labels").alias("labels"),
+        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), F.col("value").alias("v")))).alias("pts"),
+    )
+    pts, n = F.col("pts"), F.size("pts")
+    last = F.get(pts, n - 1)
+    prev = F.get(pts, n - 2)
+    dt = (last["us"] - prev["us"]) / F.lit(1e6)
+    irate = F.when(n >= 2, F.when(last["v"] < prev["v"], last["v"] / dt).otherwise((last["v"] - prev["v"]) / dt))
+    value = F.when(F.col("metric").isin(PROXY_METRICS["up"], PROXY_METRICS["active"]), last["v"]).otherwise(irate)
+    per = win.select(samples_source.label("labels", "instance").alias("instance"), "t", "metric", value.alias("v"))
+    out = per.groupBy("instance", "t").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("v"))).alias(c) for c, m in PROXY_METRICS.items()]
+    )
+    any_value = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in PROXY_METRICS])
+    return out.where(any_value).select(*cols)
 
 
 def client_performance(spark: SparkSession, data_dir: str, step_s: float = 60) -> DataFrame:
     """Per platform and step: mean FPS and memory across series, frame-time p50 and p95."""
     names = ["game_fps", "game_memory", "game_frame_time_bucket"]
-    allm = _metrics(spark, data_dir, names)
+    # the three metrics are used by three passes below; keep their keyed rows instead of re-reading
+    allm = _metrics(spark, data_dir, names).persist()
     start, end = _metric_range(spark, data_dir, names)
     if start is None:
         return spark.createDataFrame(
