@@ -315,3 +315,29 @@ def read_edge_events(spark: SparkSession, root: str) -> DataFrame:
 def read_edge_request_schema() -> str:
     return ("ray_id string, ts_ns bigint, colo string, country string, http_method string, url_path string, "
             "url_query string, http_status int, latency_ms double, content_length string, user_agent string")
+
+EDGE_REQUESTS_PER_MINUTE_BY_COUNTRY_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT date_trunc('minute', ts) AS minute, country, count(*) AS requests FROM ev GROUP BY 1, 2
+"""
+
+ROUTE_P95_PER_MINUTE_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT date_trunc('minute', ts) AS minute, path_group, round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms
+FROM ev GROUP BY 1, 2
+"""
+
+SLOWEST_ROUTES_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL}),
+stats AS (
+  SELECT path_group, count(*) AS requests, round(avg(latency_ms), 1) AS avg_ms,
+         round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms, round(max(latency_ms), 1) AS max_ms
+  FROM ev GROUP BY 1)
+SELECT * FROM stats ORDER BY p95_ms DESC, path_group LIMIT 10
+"""
+
+COUNTRY_TRAFFIC_SQL = f"""
+WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
+SELECT country, count(*) AS requests, round(avg(latency_ms), 1) AS avg_latency_ms
+FROM ev GROUP BY 1 ORDER BY requests DESC, country LIMIT 20
+"""

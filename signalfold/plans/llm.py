@@ -205,3 +205,18 @@ SELECT date_trunc('minute', timestamp) AS minute,
        CAST(sum(TRY_CAST(span_attributes['gen_ai.usage.output_tokens'] AS BIGINT)) AS BIGINT) AS output_tokens
 FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system') GROUP BY 1
 """
+
+RECENT_LLM_SPANS_SQL = """
+SELECT timestamp AS time, trace_id, span_id, span_attributes['gen_ai.request.model'] AS model, span_name,
+       span_status_code AS status, round(duration_nano / 1e6, 0) AS duration_ms,
+       TRY_CAST(span_attributes['gen_ai.usage.input_tokens'] AS BIGINT) AS input_tokens,
+       TRY_CAST(span_attributes['gen_ai.usage.output_tokens'] AS BIGINT) AS output_tokens
+FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system')
+ORDER BY timestamp DESC, span_id LIMIT 50
+"""
+
+LLM_AVG_LATENCY_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', timestamp) AS minute, span_attributes['gen_ai.request.model'] AS model,
+       avg(duration_nano) / 1e6 AS avg_ms
+FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system') GROUP BY 1, 2
+"""

@@ -142,3 +142,15 @@ SELECT span_name, service_name, span_kind, count(*) AS count, avg(duration_nano)
        max(duration_nano) / 1e6 AS max_ms
 FROM trace_spans GROUP BY 1, 2, 3 ORDER BY count DESC, span_name, service_name, span_kind LIMIT 30
 """
+
+SLOWEST_SPANS_SQL = """
+SELECT timestamp, trace_id, span_id, span_name, service_name, span_kind, duration_nano / 1e6 AS duration_ms, span_status_code
+FROM trace_spans ORDER BY duration_nano DESC, trace_id, span_id LIMIT 30
+"""
+
+SPAN_VOLUME_PER_WINDOW_SQL = """
+SELECT 'spans' AS kind, time_bucket(INTERVAL 30 second, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time_window,
+       count(*) AS count FROM trace_spans GROUP BY 1, 2
+UNION ALL
+SELECT 'errors', date_trunc('minute', timestamp), count(*) FROM trace_spans WHERE span_status_code = 'Error' GROUP BY 1, 2
+"""

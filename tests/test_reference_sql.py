@@ -23,6 +23,14 @@ CASES = [
     (llm.llm_model_usage, llm.LLM_MODEL_USAGE_SQL, {"avg_input": 1.0, "avg_output": 1.0, "output_input_ratio": 0.01}),
     (llm.llm_tokens_per_minute, llm.LLM_TOKENS_PER_MINUTE_SQL, {}),
     (logs.log_volume, logs.LOG_VOLUME_SQL, {}),
+    (edge.edge_requests_per_minute_by_country, edge.EDGE_REQUESTS_PER_MINUTE_BY_COUNTRY_SQL, {}),
+    (edge.route_p95_per_minute, edge.ROUTE_P95_PER_MINUTE_SQL, {"p95_ms": 0.1}),
+    (edge.slowest_routes, edge.SLOWEST_ROUTES_SQL, {"avg_ms": 0.1, "p95_ms": 0.1, "max_ms": 0.1}),
+    (edge.country_traffic, edge.COUNTRY_TRAFFIC_SQL, {"avg_latency_ms": 0.1}),
+    (traces.slowest_spans, traces.SLOWEST_SPANS_SQL, {}),
+    (traces.span_volume_per_window, traces.SPAN_VOLUME_PER_WINDOW_SQL, {}),
+    (llm.recent_llm_spans, llm.RECENT_LLM_SPANS_SQL, {"duration_ms": 1.0}),
+    (llm.llm_avg_latency_per_minute, llm.LLM_AVG_LATENCY_PER_MINUTE_SQL, {}),
 ]
 
 
