@@ -234,7 +234,7 @@ def write_line_protocol(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
 
 
-# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+# The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
 SHAPED_EDGE_EVENTS_SQL = """
 SELECT make_timestamp(ts_ns // 1000) AS ts, ts_ns,
        coalesce(colo, 'DEV') AS colo, coalesce(country, 'XX') AS country, http_method,

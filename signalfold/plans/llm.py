@@ -185,7 +185,7 @@ def costliest_prompts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     ).limit(k).select("trace_id", "model", "input_tokens", "output_tokens", "user_message")
 
 
-# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+# The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
 LLM_MODEL_USAGE_SQL = """
 WITH llm AS (
   SELECT span_attributes['gen_ai.request.model'] AS model,

@@ -73,7 +73,7 @@ def insert_log_attributes(spark: SparkSession, data_dir: str, values: dict[str,
     )
 
 
-# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+# The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
 LOG_VOLUME_SQL = """
 SELECT 'logs' AS kind, time_bucket(INTERVAL 30 second, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time_window,
        count(*) AS count FROM log_records GROUP BY 1, 2

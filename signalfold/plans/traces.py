@@ -128,7 +128,7 @@ def find_traces(spark: SparkSession, data_dir: str, service: str = "chat-gateway
     )
 
 
-# Reference SQL (DuckDB) for checking the reports above; tables are registered as views by name.
+# The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
 TRACE_CATALOG_SQL = "SELECT service_name, span_name, count(*) AS spans FROM trace_spans GROUP BY 1, 2"
 
 SPAN_OVERVIEW_SQL = """

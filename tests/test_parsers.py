@@ -21,7 +21,7 @@ def utc_ms(row_ts):
     return int(row_ts.replace(tzinfo=timezone.utc).timestamp() * 1000)
 
 
-def test_access_log_accepts_reference_line(spark):
+def test_access_log_accepts_sample_line(spark):
     row = logs.parse_access_log(lines_df(spark, [LINE])).first()
     assert row["reject_reason"] is None
     assert utc_ms(row["access_time"]) == 1750832615000

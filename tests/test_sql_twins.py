@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL run by DuckDB over the same Parquet files."""
+"""Reports compared with the same reports written as DuckDB SQL, over the same Parquet files."""
 
 import datetime as dt
 import math
@@ -56,7 +56,7 @@ def key(row):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,tolerances", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql, tolerances):
+def test_matches_sql_twin(spark, data_root, scale, query, sql, tolerances):
     folder = os.path.join(data_root, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
