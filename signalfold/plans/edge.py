@@ -341,3 +341,13 @@ WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
 SELECT country, count(*) AS requests, round(avg(latency_ms), 1) AS avg_latency_ms
 FROM ev GROUP BY 1 ORDER BY requests DESC, country LIMIT 20
 """
+
+
+def expire_edge_events(spark: SparkSession, table: str = EDGE_EVENTS_TABLE, now=DEFAULT_RETENTION_NOW) -> list:
+    """Drop edge events older than the table's declared lifetime (30 days) at ``now`` from the stored,
+    day-partitioned catalog table; only expired days and the day holding the cutoff are rewritten."""
+    from signalfold.session import run_folder
+    from signalfold.sources.io import expire_days
+
+    cutoff = edge_source.retention_cutoff(now)
+    return expire_days(spark, table, "ts", cutoff, run_folder(spark, "edge_retention_staging"))

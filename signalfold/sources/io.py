@@ -146,3 +146,34 @@ def table_lifetime(spark: SparkSession, name: str) -> str | None:
     """The lifetime declared for a catalog table, e.g. ``30 days``."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     return props.get("signalfold.lifetime")
+
+
+def expire_days(spark: SparkSession, table: str, ts: str, cutoff, staging: str) -> list:
+    """Enforce a lifetime on a day-partitioned catalog table: rows with ``ts < cutoff`` go.
+
+    Days wholly before the cutoff are overwritten with no rows (Spark drops their files); the day
+    holding the cutoff is rewritten with its surviving rows, staged first in ``staging`` (a folder of
+    this run) because a table cannot be overwritten from itself. Later days are not touched, so a
+    second run with the same cutoff changes nothing. Returns the days that were changed.
+    """
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    stored = spark.table(table)
+    data_cols = [c for c in stored.columns if c != "day"]
+    boundary = cutoff.date()
+    days = sorted(r["day"] for r in stored.select("day").distinct().where(F.col("day") <= F.lit(boundary)).collect())
+    empty = spark.createDataFrame([], stored.select(*data_cols).schema)
+    empty.createOrReplaceTempView("_expired_day_rows")
+    changed = []
+    for day in days:
+        if day < boundary:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day}') SELECT * FROM _expired_day_rows")
+            changed.append(day)
+    if boundary in days:
+        day_rows = stored.where(F.col("day") == F.lit(boundary))
+        if day_rows.where(F.col(ts) < F.lit(cutoff)).limit(1).count() > 0:
+            day_rows.where(F.col(ts) >= F.lit(cutoff)).select(*data_cols).write.mode("overwrite").parquet(staging)
+            spark.read.parquet(staging).createOrReplaceTempView("_kept_day_rows")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{boundary}') SELECT * FROM _kept_day_rows")
+            changed.append(boundary)
+    spark.catalog.refreshTable(table)
+    return changed

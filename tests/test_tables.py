@@ -63,3 +63,24 @@ def test_keyed_samples_table_matches_query(spark, medium, tmp_path):
     stored = rows(metrics.upsert_metric_points(spark, medium, table=table))
     again = rows(metrics.upsert_metric_points(spark, medium, table=table))
     assert stored == again == rows(metrics.upsert_metric_points(spark, medium))
+
+
+def test_expire_days(spark, tmp_path):
+    from datetime import timedelta
+
+    rows = [(datetime(2026, 3, 1, 1), "a"), (datetime(2026, 3, 2, 1), "b"), (datetime(2026, 3, 2, 23), "c"),
+            (datetime(2026, 3, 3, 5), "d")]
+    path = str(tmp_path / "events")
+    io.write_append(spark.createDataFrame(rows, "ts timestamp, v string"), path, "ts")
+    io.declare_table(spark, "expiring_events", path, "30 days")
+    march3_files = sorted(os.listdir(os.path.join(path, "day=2026-03-03")))
+    cutoff = datetime(2026, 3, 2, 12)
+    changed = io.expire_days(spark, "expiring_events", "ts", cutoff, str(tmp_path / "stage1"))
+    assert [str(d) for d in changed] == ["2026-03-01", "2026-03-02"]
+    assert sorted(r["v"] for r in spark.table("expiring_events").collect()) == ["c", "d"]
+    assert not os.path.exists(os.path.join(path, "day=2026-03-01"))
+    assert sorted(os.listdir(os.path.join(path, "day=2026-03-03"))) == march3_files
+    assert io.expire_days(spark, "expiring_events", "ts", cutoff, str(tmp_path / "stage2")) == []
+    later = io.expire_days(spark, "expiring_events", "ts", cutoff + timedelta(days=1), str(tmp_path / "stage3"))
+    assert [str(d) for d in later] == ["2026-03-02", "2026-03-03"]
+    assert [r["v"] for r in spark.table("expiring_events").collect()] == []
