@@ -90,11 +90,14 @@ def approx_percentiles(
     value: str,
     quantiles: dict[str, float],
     accuracy: int = 10000,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Percentiles whose rank error is at most ``1/accuracy`` of the group size.
 
     Each returned value is one of the group's values; the state is a mergeable summary of bounded
-    size, so partial aggregation happens before the shuffle and hot groups stay cheap.
+    size, so partial aggregation happens before the shuffle and hot groups stay cheap. ``count_col``
+    adds the exact number of rows.
     """
-    aggs = [F.percentile_approx(value, float(q), accuracy).alias(name) for name, q in quantiles.items()]
+    aggs = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    aggs += [F.percentile_approx(value, float(q), accuracy).alias(name) for name, q in quantiles.items()]
     return df.groupBy(*keys).agg(*aggs)

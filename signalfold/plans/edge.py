@@ -103,13 +103,8 @@ def route_latency(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def route_latency_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Route latency for every group with approximate percentiles (rank error ≤ 1/accuracy)."""
     ev = edge_events(spark, data_dir).select("path_group", "latency_ms")
-    counts = ev.groupBy("path_group").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("latency_ms", 0.5, accuracy).alias("p50_ms"),
-        F.percentile_approx("latency_ms", 0.95, accuracy).alias("p95_ms"),
-        F.percentile_approx("latency_ms", 0.99, accuracy).alias("p99_ms"),
-    )
-    return counts
+    return approx_percentiles(ev, ["path_group"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},
+                              accuracy, count_col="requests")
 
 
 def route_p95_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
