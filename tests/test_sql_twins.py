@@ -74,3 +74,23 @@ def test_matches_sql_twin(spark, data_root, scale, query, sql, tolerances):
     tol = [tolerances.get(n, 0.0) for n in names]
     for g, e in zip(got, expected):
         assert all(same(a, b, t) for a, b, t in zip(g, e, tol)), (g, e)
+
+
+def test_route_latency_approx_rank_error(spark, data_root):
+    from collections import defaultdict
+
+    folder = os.path.join(data_root, "sf0.01")
+    values = defaultdict(list)
+    for r in edge.shape_edge_events(spark, folder).select("path_group", "latency_ms").collect():
+        values[r["path_group"]].append(r["latency_ms"])
+    rows = edge.route_latency_approx(spark, folder).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        vs = sorted(values[r["path_group"]])
+        n = len(vs)
+        assert r["requests"] == n
+        for name, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
+            v = r[name]
+            assert v in vs
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
