@@ -40,6 +40,23 @@ def ingest_flight_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_source.flight_states(read_table(spark, data_dir, "flight_states"))
 
 
+def store_flight_states(spark: SparkSession, data_dir: str, table: str, load_seq: int | None = None) -> DataFrame:
+    """Upsert the responses into the flight state table at ``table`` keyed by (icao24, ts).
+
+    Rows of a later load (``load_seq``, by default the load time in microseconds) replace earlier
+    rows of the same aircraft and second; only the days that receive rows are rewritten.
+    """
+    import time
+
+    from signalfold.session import run_folder
+    from signalfold.sources.io import upsert_days
+
+    seq = load_seq if load_seq is not None else int(time.time() * 1_000_000)
+    rows = flight_source.state_rows(read_table(spark, data_dir, "flight_states")).withColumn("load_seq", F.lit(seq))
+    upsert_days(spark, rows, table, flight_source.latest_state_rows, "ts", run_folder(spark, "flight_states_staging"))
+    return spark.read.parquet(table).select(*flight_source.FLIGHT_STATE_COLUMNS)
+
+
 def latest_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     states = ingest_flight_states(spark, data_dir)
     values = [c for c in STATE_COLUMNS if c not in ("icao24", "ts")]

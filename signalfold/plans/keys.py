@@ -18,6 +18,17 @@ def key_chords(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_hits(read_table(spark, data_dir, "key_events"))
 
 
+KEY_HITS_LIFETIME = "3 months"
+
+
+def store_key_hits(spark: SparkSession, data_dir: str, path: str, table: str = "key_hits") -> None:
+    """Append the recorded hits to the day-partitioned ``key_hits`` table and declare its lifetime."""
+    from signalfold.sources.io import declare_table, write_append
+
+    write_append(key_chords(spark, data_dir), path, "ts", ["device_id"])
+    declare_table(spark, table, path, KEY_HITS_LIFETIME)
+
+
 def key_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Total hits, the ``k`` most frequent single keys and the ``k`` most frequent combos.
 

@@ -51,3 +51,10 @@ def flight_states(responses: DataFrame) -> DataFrame:
     values = [c for c in FLIGHT_STATE_COLUMNS if c not in ("icao24", "ts")]
     keyed = rows.groupBy("icao24", "ts").agg(F.max_by(F.struct(*values), F.struct("_row", "_pos")).alias("_v"))
     return keyed.select("icao24", "ts", *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_state_rows(rows: DataFrame) -> DataFrame:
+    """Stored flight rows, one per (icao24, ts): the latest load wins, then table and array order."""
+    values = [c for c in FLIGHT_STATE_COLUMNS if c not in ("icao24", "ts")] + ["load_seq", "_row", "_pos"]
+    keyed = rows.groupBy("icao24", "ts").agg(F.max_by(F.struct(*values), F.struct("load_seq", "_row", "_pos")).alias("_v"))
+    return keyed.select("icao24", "ts", *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -71,11 +71,12 @@ def ingest_bulk_documents(lines: DataFrame, line_col: str = "value", field: str
 def write_append(df: DataFrame, path: str, ts: str, tags: Sequence[str] = ()) -> None:
     """Append every row, partitioned by day and clustered by ``tags`` then time inside each day.
 
-    Rows are spread over tasks by (day, tags) so a busy day is written by many tasks.
+    Rows are range-partitioned on (day, tags, time): files hold contiguous tag ranges (so tag filters
+    skip row groups) and a hot tag is split over several tasks by time instead of landing in one.
     """
     out = df.withColumn("day", F.to_date(F.col(ts)))
-    keys = ["day", *tags] if tags else ["day", ts]
-    (out.repartition(*keys).sortWithinPartitions(*tags, ts).write.mode("append").partitionBy("day").parquet(path))
+    (out.repartitionByRange("day", *tags, ts).sortWithinPartitions(*tags, ts)
+     .write.mode("append").partitionBy("day").parquet(path))
 
 
 def upsert_by_key(df: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
@@ -125,7 +126,7 @@ def upsert_days(spark: SparkSession, rows: DataFrame, path: str, merge, ts: str,
         merged = merge(rows)
     merged.withColumn("day", F.to_date(F.col(ts))).write.mode("overwrite").partitionBy("day").parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.repartition("day").sortWithinPartitions(ts).write.mode("overwrite")
+    (staged.repartitionByRange("day", ts).sortWithinPartitions(ts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

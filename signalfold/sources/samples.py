@@ -59,7 +59,7 @@ def write_samples(samples: DataFrame, path: str) -> None:
     """
     (
         samples.withColumn("day", F.to_date("ts"))
-        .repartition("day", "series_id")
+        .repartitionByRange("day", "series_id", "ts")
         .sortWithinPartitions("series_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

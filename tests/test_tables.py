@@ -84,3 +84,27 @@ def test_expire_days(spark, tmp_path):
     later = io.expire_days(spark, "expiring_events", "ts", cutoff + timedelta(days=1), str(tmp_path / "stage3"))
     assert [str(d) for d in later] == ["2026-03-02", "2026-03-03"]
     assert [r["v"] for r in spark.table("expiring_events").collect()] == []
+
+
+def test_stored_game_events_and_flight_states(spark, medium, tmp_path):
+    from signalfold.plans import flights, game, keys
+
+    def rows(df, cols):
+        return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+
+    cols = ["event_type", "platform", "player_id", "session_id", "level_id", "ts", "score"]
+    table = str(tmp_path / "game_events")
+    first = rows(game.store_game_events(spark, medium, table), cols)
+    second = rows(game.store_game_events(spark, medium, table), cols)
+    assert first == second == rows(game.game_events(spark, medium), cols)
+
+    ftable = str(tmp_path / "flight_states")
+    fcols = ["icao24", "ts", "latitude", "velocity"]
+    a = rows(flights.store_flight_states(spark, medium, ftable, load_seq=1), fcols)
+    b = rows(flights.store_flight_states(spark, medium, ftable, load_seq=2), fcols)
+    assert a == b == rows(flights.ingest_flight_states(spark, medium), fcols)
+
+    hits = str(tmp_path / "key_hits")
+    keys.store_key_hits(spark, medium, hits, "key_hits_test")
+    assert io.table_lifetime(spark, "key_hits_test") == "3 months"
+    assert spark.read.parquet(hits).count() == keys.key_chords(spark, medium).count()
