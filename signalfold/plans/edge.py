@@ -295,7 +295,8 @@ def stream_edge_events(spark: SparkSession, source: str, root: str, checkpoint:
 
     def clustered(batch: DataFrame) -> DataFrame:
         shaped = edge_source.shape_edge_events(batch)
-        return shaped.repartition(*edge_source.EDGE_CLUSTER_KEYS[:3]).sortWithinPartitions(*edge_source.EDGE_CLUSTER_KEYS)
+        # range partitions keep locations contiguous and split a busy location over tasks by time
+        return shaped.repartitionByRange(*edge_source.EDGE_CLUSTER_KEYS).sortWithinPartitions(*edge_source.EDGE_CLUSTER_KEYS)
 
     run_available(stream_table(spark, source), batch_writer({EDGE_EVENTS_TABLE: clustered}, root), checkpoint)
 
