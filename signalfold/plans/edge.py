@@ -17,7 +17,7 @@ from signalfold.functions.text import round_half_away
 from signalfold.functions.time import minute
 from signalfold.operators.percentiles import approx_percentiles, exact_percentiles
 from signalfold.sources import edge as edge_source
-from signalfold.sources.tables import read_table
+from signalfold.sources.tables import read_table, within
 
 # Parameters of the per-location stats endpoint: location code pattern, window limits in minutes.
 COLO_PATTERN = re.compile(r"^[A-Z]{3,4}$")
@@ -32,11 +32,7 @@ def edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_range(df: DataFrame, start=None, end=None, col: str = "ts") -> DataFrame:
-    if start is not None:
-        df = df.where(F.col(col) >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col(col) <= F.lit(end))
-    return df
+    return within(df, col, start, end)
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:

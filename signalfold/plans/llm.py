@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalfold.functions.text import contains_word, round_half_away
 from signalfold.functions.time import minute
 from signalfold.sources import spans as spans_source
-from signalfold.sources.tables import read_table
+from signalfold.sources.tables import read_table, within
 
 # Prices in USD per million tokens used by the cost panels.
 INPUT_PRICE = 0.15
@@ -20,11 +20,7 @@ def llm_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _range(df: DataFrame, start=None, end=None, col: str = "timestamp") -> DataFrame:
-    if start is not None:
-        df = df.where(F.col(col) >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col(col) <= F.lit(end))
-    return df
+    return within(df, col, start, end)
 
 
 def llm_totals(spark: SparkSession, data_dir: str, start=None, end=None, input_price: float = INPUT_PRICE,

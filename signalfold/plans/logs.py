@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.functions.time import bucket
-from signalfold.sources.tables import read_table
+from signalfold.sources.tables import read_table, within
 
 # Labels added to every record by the collector unless the record already has the key.
 DEFAULT_LOG_LABELS = {"host.name": "collector-1", "env": "prod"}
@@ -22,11 +22,7 @@ def _search(df: DataFrame, search: str) -> DataFrame:
 
 
 def log_explorer(spark: SparkSession, data_dir: str, search: str = "", start=None, end=None, k: int = 500) -> DataFrame:
-    logs = _search(log_records(spark, data_dir), search)
-    if start is not None:
-        logs = logs.where(F.col("timestamp") >= F.lit(start))
-    if end is not None:
-        logs = logs.where(F.col("timestamp") <= F.lit(end))
+    logs = within(_search(log_records(spark, data_dir), search), "timestamp", start, end)
 
     def a(name: str):
         return F.try_element_at(F.col("log_attributes"), F.lit(name))

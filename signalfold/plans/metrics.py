@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalfold.functions.time import minute
 from signalfold.operators import histogram, timeseries
 from signalfold.sources import samples as samples_source
-from signalfold.sources.tables import read_table
+from signalfold.sources.tables import read_table, within
 
 
 def upsert_metric_points(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -146,21 +146,12 @@ def period_min_max(spark: SparkSession, data_dir: str, period_s: float = 30) ->
 
 
 def reduce_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    df = upsert_metric_points(spark, data_dir)
-    if start is not None:
-        df = df.where(F.col("ts") >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col("ts") <= F.lit(end))
-    return timeseries.reduce_series(df)
+    return timeseries.reduce_series(within(upsert_metric_points(spark, data_dir), "ts", start, end))
 
 
 def top_endpoints_by_count(spark: SparkSession, data_dir: str, metric: str = "http_server_response_count_total",
                            start=None, end=None, k: int = 30) -> DataFrame:
-    df = _metric(spark, data_dir, metric)
-    if start is not None:
-        df = df.where(F.col("ts") >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col("ts") <= F.lit(end))
+    df = within(_metric(spark, data_dir, metric), "ts", start, end)
     keys = [samples_source.label("labels", n, missing=None).alias(n) for n in ("http_target", "http_method", "status_code")]
     agg = df.groupBy(*keys).agg(timeseries.nan_max(F.col("value")).alias("total_count"))
     return agg.orderBy(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalfold.functions.time import bucket
 from signalfold.operators import traces as trace_ops
 from signalfold.sources import spans as spans_source
-from signalfold.sources.tables import read_table
+from signalfold.sources.tables import read_table, within
 
 
 def trace_spans(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
@@ -18,11 +18,7 @@ def trace_spans(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataF
 
 
 def _range(df: DataFrame, start=None, end=None) -> DataFrame:
-    if start is not None:
-        df = df.where(F.col("timestamp") >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col("timestamp") <= F.lit(end))
-    return df
+    return within(df, "timestamp", start, end)
 
 
 def span_overview(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:

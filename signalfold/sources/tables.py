@@ -20,3 +20,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_schema(spark: SparkSession, data_dir: str, name: str):
     return read_table(spark, data_dir, name).schema
+
+
+def within(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= ts <= end`` (either bound optional).
+
+    When the table is partitioned by ``day`` the matching day bounds are added too, so whole day
+    folders outside the range are never listed or read.
+    """
+    from pyspark.sql import functions as F
+
+    day = "day" in df.columns
+    if start is not None:
+        df = df.where(F.col(ts) >= F.lit(start))
+        if day:
+            df = df.where(F.col("day") >= F.to_date(F.lit(start)))
+    if end is not None:
+        df = df.where(F.col(ts) <= F.lit(end))
+        if day:
+            df = df.where(F.col("day") <= F.to_date(F.lit(end)))
+    return df

@@ -108,3 +108,20 @@ def test_stored_game_events_and_flight_states(spark, medium, tmp_path):
     keys.store_key_hits(spark, medium, hits, "key_hits_test")
     assert io.table_lifetime(spark, "key_hits_test") == "3 months"
     assert spark.read.parquet(hits).count() == keys.key_chords(spark, medium).count()
+
+
+def test_time_range_prunes_day_partitions(spark, tmp_path):
+    import contextlib
+    import io as text_io
+
+    from signalfold.sources.tables import within
+
+    rows = [(datetime(2026, 3, d, 12), d) for d in range(1, 6)]
+    path = str(tmp_path / "days")
+    io.write_append(spark.createDataFrame(rows, "ts timestamp, v int"), path, "ts")
+    df = within(spark.read.parquet(path), "ts", datetime(2026, 3, 2), datetime(2026, 3, 3, 23))
+    assert sorted(r["v"] for r in df.collect()) == [2, 3]
+    out = text_io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in out.getvalue()
