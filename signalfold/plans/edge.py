@@ -32,7 +32,19 @@ def edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_range(df: DataFrame, start=None, end=None, col: str = "ts") -> DataFrame:
-    return within(df, col, start, end)
+    """Events in ``[start, end]``; the same bounds on the raw nanosecond column reach the Parquet scan."""
+    df = within(df, col, start, end)
+    if col == "ts":
+        if start is not None:
+            df = df.where(F.col("ts_ns") >= F.lit(_epoch_ns(start) - 999))
+        if end is not None:
+            df = df.where(F.col("ts_ns") <= F.lit(_epoch_ns(end) + 999))
+    return df
+
+
+def _epoch_ns(t: datetime) -> int:
+    t = t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+    return int(round(t.timestamp() * 1_000_000)) * 1000
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
