@@ -76,3 +76,10 @@ SELECT 'logs' AS kind, time_bucket(INTERVAL 30 second, timestamp, TIMESTAMPTZ '1
 UNION ALL
 SELECT 'errors', date_trunc('minute', timestamp), count(*) FROM log_records WHERE contains(body, 'ERROR') GROUP BY 1, 2
 """
+
+LOG_EXPLORER_SQL = """
+SELECT timestamp, body, severity_text AS level, log_attributes['container_name'] AS container_name,
+       log_attributes['container_id'] AS container_id, log_attributes['source'] AS source,
+       log_attributes['fluent.tag'] AS fluent_tag
+FROM log_records ORDER BY timestamp DESC, body, container_id LIMIT 500
+"""

@@ -150,3 +150,12 @@ SELECT 'spans' AS kind, time_bucket(INTERVAL 30 second, timestamp, TIMESTAMPTZ '
 UNION ALL
 SELECT 'errors', date_trunc('minute', timestamp), count(*) FROM trace_spans WHERE span_status_code = 'Error' GROUP BY 1, 2
 """
+
+FIND_TRACES_SQL = """
+WITH ranked AS (
+  SELECT trace_id, CAST(row_number() OVER (ORDER BY max(timestamp) DESC, trace_id) AS INTEGER) AS trace_rank
+  FROM trace_spans WHERE service_name = 'chat-gateway' GROUP BY trace_id
+  ORDER BY max(timestamp) DESC, trace_id LIMIT 20)
+SELECT r.trace_rank, s.trace_id, s.span_id, s.parent_span_id, s.service_name, s.span_name, s.timestamp, s.duration_nano
+FROM trace_spans s JOIN ranked r USING (trace_id)
+"""

@@ -31,6 +31,8 @@ CASES = [
     (traces.span_volume_per_window, traces.SPAN_VOLUME_PER_WINDOW_SQL, {}),
     (llm.recent_llm_spans, llm.RECENT_LLM_SPANS_SQL, {"duration_ms": 1.0}),
     (llm.llm_avg_latency_per_minute, llm.LLM_AVG_LATENCY_PER_MINUTE_SQL, {}),
+    (logs.log_explorer, logs.LOG_EXPLORER_SQL, {}),
+    (traces.find_traces, traces.FIND_TRACES_SQL, {}),
 ]
 
 
