@@ -27,10 +27,12 @@ def from_epoch_ns(ns) -> Column:
 
 
 def from_epoch_seconds(s) -> Column:
+    """Epoch seconds as a timestamp."""
     return F.timestamp_seconds(_col(s).cast("long"))
 
 
 def to_micros(ts) -> Column:
+    """A timestamp as epoch microseconds."""
     return F.unix_micros(_col(ts).cast("timestamp"))
 
 
@@ -43,6 +45,7 @@ def bucket(ts, width_seconds: float, origin_seconds: float = 0.0) -> Column:
 
 
 def minute(ts) -> Column:
+    """Start of the UTC minute holding ``ts``."""
     return bucket(ts, 60)
 
 

@@ -36,6 +36,7 @@ SKETCH_TYPE = "struct<level:int,zeros:bigint,count:bigint,buckets:array<struct<i
 
 
 def gamma(alpha: float) -> float:
+    """Bucket growth factor for relative error ``alpha``."""
     return (1 + alpha) / (1 - alpha)
 
 

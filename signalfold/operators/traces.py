@@ -22,6 +22,7 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
 
 
 def span_tree(spans: DataFrame, checkpoint_each_round: bool = True) -> DataFrame:
+    """Every distinct span placed in its trace tree: depth, root, path of span ids, offset from the root and an orphan flag."""
     nodes = distinct_spans(spans).cache()
     parent = F.col("parent_span_id")
     has_parent_id = parent.isNotNull() & (parent != "")

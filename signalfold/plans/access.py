@@ -25,6 +25,7 @@ def _rejects(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw access-log topic rows."""
     return read_table(spark, data_dir, "access_lines")
 
 
@@ -48,6 +49,7 @@ def accepted_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_by_method_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted access-log requests per UTC minute and HTTP method (redelivered copies count)."""
     acc = accepted_access_log(spark, data_dir)
     return acc.groupBy(minute("access_time").alias("minute"), "method").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -55,6 +57,7 @@ def requests_by_method_per_minute(spark: SparkSession, data_dir: str) -> DataFra
 # --- presets over the raw lines ------------------------------------------------------------------
 
 def proxy_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proxy access lines parsed by the proxy preset, with reject reasons."""
     lines = access_lines(spark, data_dir).where(F.col("source") == PROXY_SOURCE)
     return logs.parse_proxy_log(lines)
 
@@ -65,26 +68,32 @@ def ingest_proxy_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proxy_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proxy access lines the preset rejects, with the raw line and the reason."""
     return _rejects(proxy_log(spark, data_dir), [])
 
 
 def server_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application JSON log lines parsed into server_log rows, with reject reasons."""
     return logs.parse_server_log(read_table(spark, data_dir, "server_logs"), keep=["line_no"])
 
 
 def ingest_server_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted server_log rows: trace id, payload size, delay and time."""
     return _accepted(server_log(spark, data_dir), logs.SERVER_LOG_COLUMNS)
 
 
 def topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All access lines parsed by the topic-log preset, with reject reasons."""
     return logs.parse_topic_log(access_lines(spark, data_dir))
 
 
 def ingest_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted topic_log rows: dissected fields, the line time in UTC and the topic time."""
     return _accepted(topic_log(spark, data_dir), logs.TOPIC_LOG_COLUMNS)
 
 
 def common_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common-format access lines parsed by the common-log preset, with reject reasons."""
     lines = access_lines(spark, data_dir).where(F.col("source") == COMMON_SOURCE)
     return logs.parse_common_log(lines, keep=["received_at"])
 
@@ -101,10 +110,12 @@ def raw_common_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines read as bulk-document messages by the bulk-log preset, with reject reasons."""
     return logs.parse_bulk_log(access_lines(spark, data_dir))
 
 
 def ingest_bulk_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted bulk_log rows: the request line kept whole, typed status and size."""
     return _accepted(bulk_log(spark, data_dir), logs.BULK_LOG_COLUMNS)
 
 

@@ -28,6 +28,7 @@ DEFAULT_RETENTION_NOW = datetime(2026, 4, 5, tzinfo=timezone.utc)
 
 
 def edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw edge requests shaped into edge events."""
     return edge_source.shape_edge_events(read_table(spark, data_dir, "edge_requests"))
 
 
@@ -76,16 +77,19 @@ def edge_overview(spark: SparkSession, data_dir: str, start=None, end=None) -> D
 
 
 def edge_requests_per_minute_by_colo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge requests per UTC minute and location."""
     ev = edge_events(spark, data_dir)
     return ev.groupBy(minute("ts").alias("minute"), "colo").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def edge_requests_per_minute_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge requests per UTC minute and client country."""
     ev = edge_events(spark, data_dir)
     return ev.groupBy(minute("ts").alias("minute"), "country").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def edge_error_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC minute: requests, errors (status >= 400) and error percentage (2 dp)."""
     ev = edge_events(spark, data_dir)
     agg = ev.groupBy(minute("ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("http_status") >= 400).alias("errors")
@@ -116,12 +120,14 @@ def route_latency_approx(spark: SparkSession, data_dir: str, accuracy: int = 100
 
 
 def route_p95_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p95 latency (1 dp) per UTC minute and route group."""
     ev = edge_events(spark, data_dir).select(minute("ts").alias("minute"), "path_group", "latency_ms")
     p = exact_percentiles(ev, ["minute", "path_group"], "latency_ms", {"p95": 0.95})
     return p.select("minute", "path_group", round_half_away("p95", 1).alias("p95_ms"))
 
 
 def slowest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` route groups with the largest p95: requests, mean, p95 and max latency (1 dp)."""
     ev = edge_events(spark, data_dir).select("path_group", "latency_ms")
     out = exact_percentiles(ev, ["path_group"], "latency_ms", {"p95": 0.95}, count_col="requests", mean_col="avg",
                             max_col="max").select(
@@ -135,6 +141,7 @@ def slowest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 def recent_edge_errors(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` newest failed edge requests with location, route and ray id."""
     ev = edge_events(spark, data_dir).where(F.col("http_status") >= 400)
     return ev.orderBy(
         F.col("ts_ns").desc(), F.col("cf_ray").asc(), F.col("full_path").asc(), F.col("colo").asc()
@@ -142,6 +149,7 @@ def recent_edge_errors(spark: SparkSession, data_dir: str, k: int = 50) -> DataF
 
 
 def country_traffic(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` busiest client countries with their mean latency (1 dp)."""
     ev = edge_events(spark, data_dir)
     agg = ev.groupBy("country").agg(
         F.count(F.lit(1)).alias("requests"), round_half_away(F.avg("latency_ms"), 1).alias("avg_latency_ms")
@@ -150,6 +158,7 @@ def country_traffic(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 
 def colo_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: requests and the number of distinct countries served."""
     ev = edge_events(spark, data_dir)
     return ev.groupBy("colo").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("country").alias("countries_served")
@@ -234,6 +243,7 @@ def export_edge_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_line_protocol(lines: DataFrame, path: str) -> None:
+    """Write line-protocol lines as text files."""
     lines.select("line").write.mode("overwrite").text(path)
 
 
@@ -310,6 +320,7 @@ def stream_edge_events(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 def read_edge_events(spark: SparkSession, root: str) -> DataFrame:
+    """The edge event table written by :func:`stream_edge_events`."""
     from signalfold.streaming.sinks import read_batches
 
     schema = edge_source.shape_edge_events(spark.createDataFrame([], read_edge_request_schema())).schema
@@ -317,6 +328,7 @@ def read_edge_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_edge_request_schema() -> str:
+    """Schema of raw edge requests, for reading an empty stream table."""
     return ("ray_id string, ts_ns bigint, colo string, country string, http_method string, url_path string, "
             "url_query string, http_status int, latency_ms double, content_length string, user_agent string")
 

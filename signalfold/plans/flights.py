@@ -37,6 +37,7 @@ def h3_cell_function(resolution: int) -> Callable[[Column, Column], Column] | No
 
 
 def ingest_flight_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight-state responses as typed rows keyed by (icao24, ts)."""
     return flight_source.flight_states(read_table(spark, data_dir, "flight_states"))
 
 
@@ -58,6 +59,7 @@ def store_flight_states(spark: SparkSession, data_dir: str, table: str, load_seq
 
 
 def latest_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest state of every aircraft."""
     states = ingest_flight_states(spark, data_dir)
     values = [c for c in STATE_COLUMNS if c not in ("icao24", "ts")]
     latest = states.groupBy("icao24").agg(F.max_by(F.struct("ts", *values), "ts").alias("_v"))

@@ -32,16 +32,19 @@ def access_statistics_flow(spark: SparkSession, data_dir: str, root: str | None
 
 def token_usage_1m_flow(spark: SparkSession, data_dir: str, root: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
+    """Per model and minute: LLM calls and summed input and output tokens, kept by a stream."""
     return _run(spark, data_dir, "trace_spans", flows.TOKEN_USAGE_1M, root, checkpoint)
 
 
 def model_status_1m_flow(spark: SparkSession, data_dir: str, root: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
+    """Per model, span status and minute: LLM calls, kept by a stream."""
     return _run(spark, data_dir, "trace_spans", flows.MODEL_STATUS_1M, root, checkpoint)
 
 
 def operation_throughput_30s_flow(spark: SparkSession, data_dir: str, root: str | None = None,
                                   checkpoint: str | None = None) -> DataFrame:
+    """Per span name, kind and 30-second window: span count, kept by a stream."""
     return _run(spark, data_dir, "trace_spans", flows.OPERATION_THROUGHPUT_30S, root, checkpoint)
 
 
@@ -58,6 +61,7 @@ def model_latency_sketches(spark: SparkSession, data_dir: str, root: str | None
 
 def model_latency_1m_flow(spark: SparkSession, data_dir: str, root: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
+    """Per model and minute: LLM calls and p50/p95/p99 latency (ms) read from a stored sketch."""
     table = model_latency_sketches(spark, data_dir, root, checkpoint)
     out = flows.with_quantiles(table, ["model"], MODEL_QUANTILES)
     return out.select("model", "time_window", "request_count", *MODEL_QUANTILES)
@@ -65,6 +69,7 @@ def model_latency_1m_flow(spark: SparkSession, data_dir: str, root: str | None =
 
 def http_latency_30s_flow(spark: SparkSession, data_dir: str, root: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
+    """Per server operation and 30-second window: requests and p50/p90/p99 latency (ms) from a sketch."""
     table = _run(spark, data_dir, "trace_spans", flows.HTTP_LATENCY_30S, root, checkpoint)
     out = flows.with_quantiles(table, ["span_name"], HTTP_QUANTILES)
     return out.select("span_name", "time_window", "request_count", *HTTP_QUANTILES)
@@ -72,6 +77,7 @@ def http_latency_30s_flow(spark: SparkSession, data_dir: str, root: str | None =
 
 def scope_latency_30s_flow(spark: SparkSession, data_dir: str, scope: str = flows.DEFAULT_SCOPE,
                            root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Per operation of one instrumentation scope and 30-second window: p50/p90 latency (ms) from a sketch."""
     table = _run(spark, data_dir, "trace_spans", flows.scope_latency_flow(scope), root, checkpoint)
     out = flows.with_quantiles(table, ["span_name"], SCOPE_QUANTILES)
     return out.select("span_name", "time_window", *SCOPE_QUANTILES)

@@ -19,10 +19,12 @@ def import_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_protocol_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that do not parse, with file, line number and reason."""
     return lp.rejects(lp.parse_lines(read_table(spark, data_dir, "lp_lines")))
 
 
 def points_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric and boolean line-protocol fields as metric samples ``<measurement>_<field>``."""
     return lp.points_to_samples(import_line_protocol(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ DEFAULT_DAY = date(2026, 3, 4)
 
 
 def key_chords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded key hits: each non-modifier press with the held modifiers, sorted, joined by ``+``."""
     return key_hits(read_table(spark, data_dir, "key_events"))
 
 

@@ -16,6 +16,7 @@ OUTPUT_PRICE = 0.60
 
 
 def llm_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LLM call spans with model and token counts as columns."""
     return spans_source.llm_spans(read_table(spark, data_dir, "trace_spans"))
 
 
@@ -47,6 +48,7 @@ def llm_totals(spark: SparkSession, data_dir: str, start=None, end=None, input_p
 
 
 def llm_tokens_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input and output tokens per UTC minute across all models."""
     llm = llm_spans(spark, data_dir)
     return llm.groupBy(minute("timestamp").alias("minute")).agg(
         F.sum("input_tokens").alias("input_tokens"), F.sum("output_tokens").alias("output_tokens")
@@ -54,6 +56,7 @@ def llm_tokens_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def llm_model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: requests, token sums and means, and the output-to-input ratio."""
     llm = llm_spans(spark, data_dir)
     agg = llm.groupBy("model").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -67,6 +70,7 @@ def llm_model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def llm_avg_latency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean LLM call latency (ms) per UTC minute and model."""
     llm = llm_spans(spark, data_dir)
     return llm.groupBy(minute("timestamp").alias("minute"), "model").agg(
         (F.avg("duration_nano") / 1e6).alias("avg_ms")
@@ -74,12 +78,14 @@ def llm_avg_latency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finish_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LLM calls per whole finish-reason list, re-serialised as compact JSON."""
     llm = llm_spans(spark, data_dir)
     reason = spans_source.compact_json(spans_source.attr("gen_ai.response.finish_reasons"))
     return llm.groupBy(reason.alias("finish_reason")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def recent_llm_spans(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` newest LLM spans with model, status, rounded duration and tokens."""
     llm = llm_spans(spark, data_dir)
     top = llm.orderBy(F.col("timestamp").desc(), F.col("span_id").asc()).limit(k)
     return top.select(
@@ -155,6 +161,7 @@ def _newest(df: DataFrame, k: int) -> DataFrame:
 
 
 def conversation_messages(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` newest LLM conversation messages with role and decoded content."""
     return _newest(_conversation_rows(spark, data_dir), k)
 
 

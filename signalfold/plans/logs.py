@@ -13,6 +13,7 @@ DEFAULT_LOG_LABELS = {"host.name": "collector-1", "env": "prod"}
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw OpenTelemetry log records."""
     return read_table(spark, data_dir, "log_records")
 
 
@@ -22,6 +23,7 @@ def _search(df: DataFrame, search: str) -> DataFrame:
 
 
 def log_explorer(spark: SparkSession, data_dir: str, search: str = "", start=None, end=None, k: int = 500) -> DataFrame:
+    """The ``k`` newest log records (optionally matching ``search``) with container fields lifted from attributes."""
     logs = within(_search(log_records(spark, data_dir), search), "timestamp", start, end)
 
     def a(name: str):
@@ -61,6 +63,7 @@ def insert_attributes(attributes, values: dict[str, str]):
 
 
 def insert_log_attributes(spark: SparkSession, data_dir: str, values: dict[str, str] | None = None) -> DataFrame:
+    """Log records with constant labels added to their attributes where the key is absent."""
     values = DEFAULT_LOG_LABELS if values is None else values
     logs = log_records(spark, data_dir)
     return logs.select(

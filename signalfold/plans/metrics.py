@@ -65,6 +65,7 @@ DEFAULT_RENAME = ("(.*)", "otel_$1")
 
 
 def relabel_samples(spark: SparkSession, data_dir: str, drop_rules=None, rename=None) -> DataFrame:
+    """Keyed samples without the series a drop rule matches, with metric names rewritten."""
     drop_rules = DEFAULT_DROP_RULES if drop_rules is None else drop_rules
     pattern, replacement = DEFAULT_RENAME if rename is None else rename
     df = upsert_metric_points(spark, data_dir)
@@ -76,6 +77,7 @@ def relabel_samples(spark: SparkSession, data_dir: str, drop_rules=None, rename=
 
 
 def label_values(spark: SparkSession, data_dir: str, label: str = "instance", metric: str = "nginx_up") -> DataFrame:
+    """Distinct values of a label for a metric (or all metric names for ``__name__``)."""
     df = upsert_metric_points(spark, data_dir) if not metric else _metric(spark, data_dir, metric)
     if label == "__name__":
         return df.select(F.col("metric").alias("value")).distinct()
@@ -85,6 +87,7 @@ def label_values(spark: SparkSession, data_dir: str, label: str = "instance", me
 
 def instant_values(spark: SparkSession, data_dir: str, metric: str = "nginx_up", start=None, end=None,
                    step_s: float = 60, lookback_s: float = 300) -> DataFrame:
+    """The newest value of each series of ``metric`` at every step, within the look-back."""
     if start is None or end is None:
         lo, hi = _metric_range(spark, data_dir, [metric])
         start, end = start or lo, end or hi
@@ -93,6 +96,7 @@ def instant_values(spark: SparkSession, data_dir: str, metric: str = "nginx_up",
 
 def counter_rate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_requests_total", window_s: float = 120,
                  start=None, end=None, step_s: float = 60) -> DataFrame:
+    """Per-second growth of each counter series over a sliding window at every step."""
     if start is None or end is None:
         lo, hi = _metric_range(spark, data_dir, [metric])
         start, end = start or lo, end or hi
@@ -101,6 +105,7 @@ def counter_rate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_r
 
 def counter_irate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_requests_total", window_s: float = 300,
                   start=None, end=None, step_s: float = 60) -> DataFrame:
+    """Instant per-second rate of each counter series from its last two samples at every step."""
     if start is None or end is None:
         lo, hi = _metric_range(spark, data_dir, [metric])
         start, end = start or lo, end or hi
@@ -109,6 +114,7 @@ def counter_irate(spark: SparkSession, data_dir: str, metric: str = "nginx_http_
 
 def sum_rate_by_labels(spark: SparkSession, data_dir: str, metric: str = "gen_ai_client_operation_duration_seconds_count",
                        by=("gen_ai_request_model",), fn: str = "sum", window_s: float = 120) -> DataFrame:
+    """Counter rates summed (or averaged) across series by chosen labels at every step."""
     start, end = _metric_range(spark, data_dir, [metric])
     rates = timeseries.counter_rate(_metric(spark, data_dir, metric), window_s, start, end)
     return timeseries.aggregate_by(rates, "rate", list(by), fn)
@@ -121,36 +127,43 @@ def _bucket_rates(spark: SparkSession, data_dir: str, name: str, window_s: float
 
 def histogram_quantile(spark: SparkSession, data_dir: str, name: str = "gen_ai_client_token_usage",
                        q: float = 0.5, group_by=("gen_ai_token_type",), window_s: float = 120) -> DataFrame:
+    """Quantiles from cumulative histogram bucket rates per step and grouping labels."""
     qs = [q] if isinstance(q, (int, float)) else list(q)
     return histogram.histogram_quantile(_bucket_rates(spark, data_dir, name, window_s), qs, list(group_by))
 
 
 def histogram_heatmap(spark: SparkSession, data_dir: str, name: str = "gen_ai_client_operation_duration_seconds",
                       window_s: float = 120) -> DataFrame:
+    """Per-step bucket rates, de-accumulated so each bucket holds its own share."""
     return histogram.histogram_heatmap(_bucket_rates(spark, data_dir, name, window_s))
 
 
 def range_max_fill_prev(spark: SparkSession, data_dir: str, metric: str = "http_server_active_requests",
                         range_s: float = 30, align_s: float = 30) -> DataFrame:
+    """Max of a gauge per aligned slot, carrying the last value into empty slots."""
     return timeseries.range_max_fill_prev(_metric(spark, data_dir, metric), range_s, align_s)
 
 
 def range_spread_fill_null(spark: SparkSession, data_dir: str, metric: str = "http_server_response_count_total",
                            by=("status_code",), range_s: float = 60, align_s: float = 30,
                            per_second: bool = False) -> DataFrame:
+    """Max minus min of a counter per range slot and label group, empty slots null."""
     return timeseries.range_spread_fill_null(_metric(spark, data_dir, metric), list(by), range_s, align_s, per_second)
 
 
 def period_min_max(spark: SparkSession, data_dir: str, period_s: float = 30) -> DataFrame:
+    """Every sample plus per-series ``_min`` / ``_max`` series for each period."""
     return timeseries.period_min_max(upsert_metric_points(spark, data_dir), period_s)
 
 
 def reduce_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Per series: last and first non-null values, mean and sum over a range."""
     return timeseries.reduce_series(within(upsert_metric_points(spark, data_dir), "ts", start, end))
 
 
 def top_endpoints_by_count(spark: SparkSession, data_dir: str, metric: str = "http_server_response_count_total",
                            start=None, end=None, k: int = 30) -> DataFrame:
+    """The ``k`` endpoint, method and status combinations with the highest response counter."""
     df = within(_metric(spark, data_dir, metric), "ts", start, end)
     keys = [samples_source.label("labels", n, missing=None).alias(n) for n in ("http_target", "http_method", "status_code")]
     agg = df.groupBy(*keys).agg(timeseries.nan_max(F.col("value")).alias("total_count"))

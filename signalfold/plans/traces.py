@@ -22,6 +22,7 @@ def _range(df: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def span_overview(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
+    """Spans, error spans, distinct traces and mean duration (ms), optionally for one trace."""
     spans = trace_spans(spark, data_dir, trace_id)
     return spans.agg(
         F.count(F.lit(1)).alias("spans"),
@@ -32,6 +33,7 @@ def span_overview(spark: SparkSession, data_dir: str, trace_id: str = "") -> Dat
 
 
 def span_volume_per_window(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
+    """Spans per 30 seconds and error spans per minute, optionally for one trace."""
     spans = trace_spans(spark, data_dir, trace_id).select("timestamp", "span_status_code")
     # One pass: every span counts in its 30 s window, error spans also in their minute.
     tagged = spans.select(
@@ -47,6 +49,7 @@ def span_volume_per_window(spark: SparkSession, data_dir: str, trace_id: str = "
 
 
 def top_operations(spark: SparkSession, data_dir: str, trace_id: str = "", k: int = 30) -> DataFrame:
+    """The ``k`` most frequent operations by name, service and kind, with mean and max duration."""
     spans = trace_spans(spark, data_dir, trace_id)
     agg = spans.groupBy("span_name", "service_name", "span_kind").agg(
         F.count(F.lit(1)).alias("count"),
@@ -59,6 +62,7 @@ def top_operations(spark: SparkSession, data_dir: str, trace_id: str = "", k: in
 
 
 def slowest_spans(spark: SparkSession, data_dir: str, trace_id: str = "", k: int = 30) -> DataFrame:
+    """The ``k`` slowest spans with trace, name, service, kind, duration and status."""
     spans = trace_spans(spark, data_dir, trace_id)
     top = spans.orderBy(F.col("duration_nano").desc(), F.col("trace_id").asc(), F.col("span_id").asc()).limit(k)
     return top.select(
@@ -92,10 +96,12 @@ def trace_waterfall(spark: SparkSession, data_dir: str, trace_id: str = "", star
 
 
 def span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every span placed in its trace tree (depth, root, path, offset, orphan flag)."""
     return trace_ops.span_tree(read_table(spark, data_dir, "trace_spans"))
 
 
 def trace_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct services and their operations, with span counts, for trace search menus."""
     spans = read_table(spark, data_dir, "trace_spans")
     return spans.groupBy("service_name", "span_name").agg(F.count(F.lit(1)).alias("spans"))
 

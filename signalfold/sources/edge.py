@@ -50,6 +50,7 @@ def shape_edge_events(requests: DataFrame) -> DataFrame:
 
 
 def retention_cutoff(now: datetime, ttl: timedelta = EDGE_TTL) -> datetime:
+    """The oldest time still inside the lifetime at ``now``."""
     if now.tzinfo is None:
         now = now.replace(tzinfo=timezone.utc)
     return now - ttl

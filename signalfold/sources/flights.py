@@ -47,6 +47,7 @@ def state_rows(responses: DataFrame) -> DataFrame:
 
 
 def flight_states(responses: DataFrame) -> DataFrame:
+    """Typed flight states keyed by (icao24, ts); the last row in table and array order wins."""
     rows = state_rows(responses)
     values = [c for c in FLIGHT_STATE_COLUMNS if c not in ("icao24", "ts")]
     keyed = rows.groupBy("icao24", "ts").agg(F.max_by(F.struct(*values), F.struct("_row", "_pos")).alias("_v"))

@@ -181,6 +181,7 @@ PROXY_LOG_COLUMNS = [
 
 
 def parse_proxy_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Proxy access lines → proxy_log rows (agent platform, endpoint, trace id) plus a reject reason."""
     keep = keep or []
     line = F.col(line_col)
     m = with_groups(lines, line, COMBINED_LOOSE, 9)
@@ -260,6 +261,7 @@ def _typed_parse(lines: DataFrame, line: Column, keep: list[str], built, columns
 
 def parse_topic_log(lines: DataFrame, line_col: str = "line", time_col: str = "received_at",
                     keep: list[str] | None = None) -> DataFrame:
+    """Access lines → topic_log rows plus a reject reason."""
     line = F.col(line_col)
     return _typed_parse(lines, line, keep or [], topic_fields(lines, line, time_col), TOPIC_LOG_COLUMNS, "empty line")
 
@@ -275,6 +277,7 @@ COMMON_LOG_COLUMNS = [
 
 
 def common_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFrame, dict, list]:
+    """Dissect the common-log preset: the frame with the match added, typed fields, and checks."""
     m, f = with_dissect(df, line, COMMON_LOG_PATTERN, name)
     typed = {
         "ip_address": f["ip_address"], "user": f["user"], "request_time": _access_time(f["request_time"]),
@@ -287,6 +290,7 @@ def common_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFr
 
 
 def parse_common_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Common-format lines → common_log rows plus a reject reason."""
     line = F.col(line_col)
     return _typed_parse(lines, line, keep or [], common_fields(lines, line), COMMON_LOG_COLUMNS, "empty line")
 
@@ -304,6 +308,7 @@ def bulk_message(documents: DataFrame, doc_col: str, field: str = "message") ->
 
 
 def bulk_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFrame, dict, list]:
+    """Dissect the bulk-log preset: the frame with the match added, typed fields, and checks."""
     m, f = with_dissect(df, line, BULK_LOG_PATTERN, name)
     typed = {
         "ip_address": f["ip_address"], "http_method": f["http_method"], "request_line": f["request_line"],
@@ -316,6 +321,7 @@ def bulk_fields(df: DataFrame, line: Column, name: str = "_g") -> tuple[DataFram
 
 
 def parse_bulk_log(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Bulk-document messages → bulk_log rows plus a reject reason."""
     line = F.col(line_col)
     return _typed_parse(lines, line, keep or [], bulk_fields(lines, line), BULK_LOG_COLUMNS, "empty message")
 
@@ -335,6 +341,7 @@ def variant_type(v: Column) -> Column:
 
 
 def is_json_number(t: Column) -> Column:
+    """True for the VARIANT types of JSON numbers."""
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 

@@ -15,6 +15,7 @@ SAMPLE_COLUMNS = ["series_id", "metric", "labels", "ts", "value"]
 
 
 def series_id(metric, labels) -> Column:
+    """``metric{k="v",…}`` with labels sorted by key: the identity of a series."""
     m = F.col(metric) if isinstance(metric, str) else metric
     lab = F.col(labels) if isinstance(labels, str) else labels
     entries = F.array_sort(F.map_entries(F.coalesce(lab, F.create_map().cast("map<string,string>"))))

@@ -16,10 +16,12 @@ ERROR_STATUSES = ["Error", "STATUS_CODE_ERROR"]
 
 
 def attr(name: str, col: str = "span_attributes") -> Column:
+    """A span attribute value, null when absent."""
     return F.try_element_at(F.col(col), F.lit(name))
 
 
 def is_llm_span() -> Column:
+    """True for spans of LLM calls (their attributes name a ``gen_ai.system``)."""
     return F.map_contains_key(F.col("span_attributes"), F.lit("gen_ai.system"))
 
 
@@ -55,6 +57,7 @@ def message_fields(body) -> tuple[Column, Column]:
 
 
 def has_message_role(body) -> Column:
+    """True when an LLM message body carries ``message.role``."""
     v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
     t = F.schema_of_variant(F.try_variant_get(v, "$.message.role", "variant"))
     return t.isNotNull() & (t != "VOID")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the raw table ``name`` lives inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -19,6 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_schema(spark: SparkSession, data_dir: str, name: str):
+    """The schema of a raw table."""
     return read_table(spark, data_dir, name).schema
 
 

@@ -172,6 +172,7 @@ def _server_prepare(spans: DataFrame) -> DataFrame:
 
 
 def scope_prepare(scope: str):
+    """Rows of one instrumentation scope, for the scope latency flow."""
     def prepare(spans: DataFrame) -> DataFrame:
         return spans.where(F.col("scope_name") == scope).select("span_name", "timestamp", "duration_nano")
 
@@ -186,6 +187,7 @@ DEFAULT_SCOPE = "opentelemetry.instrumentation.django"
 
 
 def scope_latency_flow(scope: str = DEFAULT_SCOPE) -> Flow:
+    """The 30-second latency sketch flow for one instrumentation scope."""
     return Flow("scope_latency_30s", scope_prepare(scope), _sketch_partial(["span_name"], 30, None),
                 _sketch_merge(["span_name"], None), expire_after="30m")
 
@@ -211,10 +213,12 @@ OPERATION_THROUGHPUT_30S = Flow("operation_throughput_30s", _all_spans, _through
 
 
 def token_usage_batch(spans: DataFrame) -> DataFrame:
+    """Batch form of the per-minute token usage rollup."""
     return TOKEN_USAGE_1M.batch(spans)
 
 
 def model_status_batch(spans: DataFrame) -> DataFrame:
+    """Batch form of the per-minute model status rollup."""
     return MODEL_STATUS_1M.batch(spans)
 
 

@@ -45,15 +45,18 @@ def ingest_access_log(spark: SparkSession, source: str, root: str, checkpoint: s
 
 
 def read_access_log(spark: SparkSession, root: str) -> DataFrame:
+    """The access_log table written below ``root``."""
     schema = _accepted(logs.parse_access_log(spark.createDataFrame([], "line string"))).schema
     return read_batches(spark, root, ACCESS_LOG_TABLE, schema)
 
 
 def read_access_rejects(spark: SparkSession, root: str, source_schema) -> DataFrame:
+    """The quarantined access lines written below ``root``."""
     empty = spark.createDataFrame([], source_schema)
     schema = _rejected(logs.parse_access_log(empty, keep=ACCESS_SOURCE_COLUMNS)).schema
     return read_batches(spark, root, ACCESS_LOG_REJECTS, schema)
 
 
 def access_lines_source(data_dir: str) -> str:
+    """Where the access-log topic rows live inside ``data_dir``."""
     return table_path(data_dir, "access_lines")
