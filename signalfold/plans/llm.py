@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.functions.text import contains_word, round_half_away
 from signalfold.functions.time import minute
+from signalfold.operators.frames import running_total
 from signalfold.sources import spans as spans_source
 from signalfold.sources.tables import read_table, within
 
@@ -112,12 +113,7 @@ def llm_cost(spark: SparkSession, data_dir: str, input_price: float = INPUT_PRIC
             + F.coalesce(F.col("total_output_tokens"), F.lit(0.0)) * output_price) / 1e6
     rows = usage.select("model", "time_window", "request_count", cost.alias("cost_usd"))
     per_window = rows.groupBy("time_window").agg(F.sum("cost_usd").alias("_w"))
-    running = per_window.select(
-        "time_window",
-        F.sum("_w").over(Window.orderBy("time_window").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
-            "cumulative_cost"
-        ),
-    )
+    running = running_total(per_window, "_w", "time_window", "cumulative_cost").drop("_w")
     out = rows.join(running, "time_window")
     return out.select(
         "model", "time_window", "cost_usd",

@@ -42,3 +42,12 @@ def within(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
         if day:
             df = df.where(F.col("day") <= F.to_date(F.lit(end)))
     return df
+
+
+def trailing(df: DataFrame, ts: str, seconds: float, now) -> DataFrame:
+    """Rows in the trailing window before ``now``: ``now - seconds < ts <= now``."""
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    return df.where((F.col(ts) > F.lit(now - timedelta(seconds=seconds))) & (F.col(ts) <= F.lit(now)))

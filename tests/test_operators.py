@@ -265,3 +265,16 @@ def test_fps_samples(spark):
     got = {(r["session_id"], r["ts"]): r["reason"] for r in fps_samples(df, 10).collect()}
     assert got == {("s", T0 + timedelta(seconds=10)): "fps=58.8;mem_mb=1024.0",
                    ("s", T0 + timedelta(seconds=20)): "fps=0.0;mem_mb=900.0"}
+
+
+def test_rows_to_columns_running_total_ratio(spark):
+    from signalfold.operators.frames import ratio, rows_to_columns, running_total
+
+    df = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "x", 5), ("a", "x", 3)], "k string, c string, v int")
+    wide = {r["k"]: (r["x"], r["y"]) for r in rows_to_columns(df, ["k"], "c", "v", ["x", "y"]).collect()}
+    assert wide == {"a": (4, 2), "b": (5, 0)}
+    win = spark.createDataFrame([(1, 2.0), (2, 3.0), (2, 1.0), (3, 4.0)], "w int, cost double")
+    got = [(r["w"], r["running_total"]) for r in running_total(win, "cost", "w").orderBy("w", "cost").collect()]
+    assert got == [(1, 2.0), (2, 6.0), (2, 6.0), (3, 10.0)]
+    r = spark.createDataFrame([(3, 0), (1, 3)], "n int, d int").select(ratio("n", "d", 100, 2).alias("r")).collect()
+    assert [x["r"] for x in r] == [300.0, 33.33]
