@@ -39,7 +39,7 @@ def key_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     hits = key_chords(spark, data_dir).select(
         "hits", F.when(F.col("hits").contains("+"), F.lit("combo")).otherwise(F.lit("key")).alias("kind")
     )
-    counts = hits.groupBy("kind", "hits").agg(F.count(F.lit(1)).alias("times")).cache()
+    counts = hits.groupBy("kind", "hits").agg(F.count(F.lit(1)).alias("times"))
     total = counts.agg(F.sum("times").cast("long").alias("times")).select(
         F.lit("total").alias("kind"), F.lit(None).cast("string").alias("hits"), F.coalesce("times", F.lit(0)).alias("times")
     )
@@ -52,7 +52,7 @@ def key_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def key_hits_per_hour(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, day: date = DEFAULT_DAY) -> DataFrame:
     """Hits per UTC hour, and per local hour of one local day (hour start as a UTC instant)."""
-    hits = key_chords(spark, data_dir).select("ts").cache()
+    hits = key_chords(spark, data_dir).select("ts")
     utc = hits.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("times")).select(
         F.lit("utc").alias("kind"), "hour", "times"
     )

@@ -223,8 +223,8 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
 def client_performance(spark: SparkSession, data_dir: str, step_s: float = 60) -> DataFrame:
     """Per platform and step: mean FPS and memory across series, frame-time p50 and p95."""
     names = ["game_fps", "game_memory", "game_frame_time_bucket"]
-    # the three metrics are used by three passes below; keep their keyed rows instead of re-reading
-    allm = _metrics(spark, data_dir, names).persist()
+    # the three passes below start from the same keyed-samples shuffle, which Spark runs once and reuses
+    allm = _metrics(spark, data_dir, names)
     start, end = _metric_range(spark, data_dir, names)
     if start is None:
         return spark.createDataFrame(

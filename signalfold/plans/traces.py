@@ -118,7 +118,7 @@ def find_traces(spark: SparkSession, data_dir: str, service: str = "chat-gateway
     if operation:
         hits = hits.where(F.col("span_name") == operation)
     newest = hits.groupBy("trace_id").agg(F.max("timestamp").alias("_newest"))
-    top = newest.orderBy(F.col("_newest").desc(), F.col("trace_id").asc()).limit(k).cache()
+    top = newest.orderBy(F.col("_newest").desc(), F.col("trace_id").asc()).limit(k)
     ranked = top.select(
         "trace_id",
         # k rows only: ranking them in one partition is trivial.
