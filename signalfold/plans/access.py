@@ -226,3 +226,16 @@ def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     # one row per platform: the total over all platforms is a tiny single-partition sum
     total = F.sum("requests").over(Window.partitionBy())
     return counts.select("ua_platform", "requests", round_half_away(100.0 * F.col("requests") / total, 2).alias("share_pct"))
+
+
+def recent_proxy_requests(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` newest accepted proxy requests with their parsed fields (ties by client, uri order)."""
+    rows = ingest_proxy_log(spark, data_dir)
+    return rows.orderBy(F.col("access_time").desc(), F.col("client").asc(), F.col("endpoint").asc_nulls_last(),
+                        F.col("trace_id").asc_nulls_last()).limit(k)
+
+
+def recent_requests(spark: SparkSession, data_dir: str, method: str = "GET", k: int = 10) -> DataFrame:
+    """The ``k`` newest accepted access-log requests of one HTTP method."""
+    rows = accepted_access_log(spark, data_dir).where(F.col("method") == method)
+    return rows.orderBy(F.col("access_time").desc(), F.col("client").asc(), F.col("uri").asc()).limit(k)
