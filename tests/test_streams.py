@@ -81,3 +81,20 @@ def test_high_size_count_boundary(spark):
     df = spark.createDataFrame([(line.format(550),), (line.format(551),)], "line string")
     row = flows.ACCESS_STATISTICS.batch(df).first()
     assert row["high_size_count"] == 1.0 and row["total_logs"] == 2 and row["avg_size"] == 550.5
+
+
+def test_game_post_stream_restart(spark, medium, tmp_path):
+    from signalfold.plans import game
+
+    src = os.path.join(medium, "game_posts.parquet")
+    pieces = split_table(spark, src, str(tmp_path / "pieces"), 3)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.rename(pieces[0], incoming / os.path.basename(pieces[0]))
+    game.ingest_game_posts_stream(spark, str(incoming), root, ckpt)
+    for p in pieces[1:]:
+        os.rename(p, incoming / os.path.basename(p))
+    game.ingest_game_posts_stream(spark, str(incoming), root, ckpt)
+    streamed = game.read_game_events(spark, root)
+    assert rows(streamed) == rows(game.game_events(spark, medium))
