@@ -219,3 +219,20 @@ SELECT date_trunc('minute', timestamp) AS minute, span_attributes['gen_ai.reques
        avg(duration_nano) / 1e6 AS avg_ms
 FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system') GROUP BY 1, 2
 """
+
+LLM_TOTALS_SQL = """
+WITH llm AS (
+  SELECT timestamp, TRY_CAST(span_attributes['gen_ai.usage.input_tokens'] AS BIGINT) AS i,
+         TRY_CAST(span_attributes['gen_ai.usage.output_tokens'] AS BIGINT) AS o
+  FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system'))
+SELECT count(*) AS calls, CAST(sum(i + o) AS BIGINT) AS total_tokens,
+       round((coalesce(sum(i), 0) * 0.15 + coalesce(sum(o), 0) * 0.60) / 1e6, 4) AS cost_usd,
+       round(sum(i + o) / greatest(coalesce(epoch(max(timestamp))::BIGINT - epoch(min(timestamp))::BIGINT, 0), 1), 1)
+         AS tokens_per_second
+FROM llm
+"""
+
+FINISH_REASON_COUNTS_SQL = """
+SELECT TRY_CAST(span_attributes['gen_ai.response.finish_reasons'] AS JSON)::VARCHAR AS finish_reason, count(*) AS count
+FROM trace_spans WHERE map_contains(span_attributes, 'gen_ai.system') GROUP BY 1
+"""

@@ -33,6 +33,8 @@ CASES = [
     (llm.llm_avg_latency_per_minute, llm.LLM_AVG_LATENCY_PER_MINUTE_SQL, {}),
     (logs.log_explorer, logs.LOG_EXPLORER_SQL, {}),
     (traces.find_traces, traces.FIND_TRACES_SQL, {}),
+    (llm.llm_totals, llm.LLM_TOTALS_SQL, {"cost_usd": 0.0001, "tokens_per_second": 0.1}),
+    (llm.finish_reason_counts, llm.FINISH_REASON_COUNTS_SQL, {}),
 ]
 
 
