@@ -266,3 +266,37 @@ def observations_to_histogram(spark: SparkSession, data_dir: str, step_s: float
     obs = spans.select("span_name", (F.col("duration_nano") / 1e9).alias("seconds"), "timestamp")
     return histogram.observations_to_histogram(obs, "span_name", "seconds", "timestamp", "http_request_duration_seconds",
                                                step_s=step_s)
+
+
+# The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
+KEYED_SAMPLES_SQL = """
+SELECT series_id, arg_max(metric, (received_at, value)) AS metric, arg_max(labels, (received_at, value)) AS labels, ts,
+       arg_max(value, (received_at, value)) AS value
+FROM (
+  SELECT metric || '{' || coalesce(array_to_string(list_transform(list_sort(map_entries(labels)),
+           lambda e: e.key || '="' || e.value || '"'), ','), '') || '}' AS series_id,
+         metric, labels, ts, value, received_at
+  FROM metric_points)
+GROUP BY series_id, ts
+"""
+
+UPSERT_METRIC_POINTS_SQL = KEYED_SAMPLES_SQL
+
+LABEL_VALUES_SQL = f"""
+SELECT DISTINCT labels['instance'] AS value FROM ({KEYED_SAMPLES_SQL})
+WHERE metric = 'nginx_up' AND labels['instance'] IS NOT NULL
+"""
+
+REDUCE_SERIES_SQL = f"""
+WITH k AS (SELECT series_id, metric, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM ({KEYED_SAMPLES_SQL}))
+SELECT series_id, any_value(metric) AS metric, arg_max(v, ts) FILTER (WHERE v IS NOT NULL) AS last_value,
+       arg_min(v, ts) FILTER (WHERE v IS NOT NULL) AS first_value, avg(v) AS mean, sum(v) AS total
+FROM k GROUP BY series_id
+"""
+
+TOP_ENDPOINTS_BY_COUNT_SQL = f"""
+SELECT labels['http_target'] AS http_target, labels['http_method'] AS http_method, labels['status_code'] AS status_code,
+       coalesce(max(value) FILTER (WHERE NOT isnan(value)), max(value)) AS total_count
+FROM ({KEYED_SAMPLES_SQL}) WHERE metric = 'http_server_response_count_total'
+GROUP BY 1, 2, 3 ORDER BY total_count DESC, http_target NULLS FIRST, http_method NULLS FIRST, status_code NULLS FIRST LIMIT 30
+"""

@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from signalfold.plans import edge, llm, logs, traces
+from signalfold.plans import edge, llm, logs, metrics, traces
 
-TABLES = ["edge_requests", "trace_spans", "log_records"]
+TABLES = ["edge_requests", "trace_spans", "log_records", "metric_points"]
 
 CASES = [
     (edge.edge_overview, edge.EDGE_OVERVIEW_SQL, {"p95_ms": 0.1, "error_rate": 0.01}),
@@ -35,6 +35,10 @@ CASES = [
     (traces.find_traces, traces.FIND_TRACES_SQL, {}),
     (llm.llm_totals, llm.LLM_TOTALS_SQL, {"cost_usd": 0.0001, "tokens_per_second": 0.1}),
     (llm.finish_reason_counts, llm.FINISH_REASON_COUNTS_SQL, {}),
+    (metrics.upsert_metric_points, metrics.UPSERT_METRIC_POINTS_SQL, {}),
+    (metrics.label_values, metrics.LABEL_VALUES_SQL, {}),
+    (metrics.reduce_series, metrics.REDUCE_SERIES_SQL, {}),
+    (metrics.top_endpoints_by_count, metrics.TOP_ENDPOINTS_BY_COUNT_SQL, {}),
 ]
 
 
