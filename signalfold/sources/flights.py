@@ -7,7 +7,7 @@ keeps the row that appears last (table order, then array order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_STATE_ITEMS = 17
@@ -26,9 +26,19 @@ def _double(pos: int):
     return F.when(v.rlike(_NUMBER), F.trim(v).try_cast("double"))
 
 
+def table_order(df: DataFrame) -> Column:
+    """Position of each row in table order: (file path, row index) for rows read from files, which
+    does not depend on how files are packed into tasks; otherwise the row's generated id."""
+    try:
+        df.select("_metadata.row_index")
+        return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except Exception:  # frames not read from files have no file metadata
+        return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+
+
 def state_rows(responses: DataFrame) -> DataFrame:
     """Every state array of at least 17 items as a typed row, with its write order."""
-    ordered = responses.select("response_time", "states", F.monotonically_increasing_id().alias("_row"))
+    ordered = responses.select("response_time", "states", table_order(responses).alias("_row"))
     exploded = ordered.select("response_time", "_row", F.posexplode("states").alias("_pos", "_state"))
     ok = exploded.where(F.size("_state") >= MIN_STATE_ITEMS)
     return ok.select(
