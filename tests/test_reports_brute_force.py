@@ -196,3 +196,60 @@ def test_counter_rate_real_series(spark, data_root, scale):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_key_frequency_and_hours(spark, data_root, scale):
+    from zoneinfo import ZoneInfo
+
+    from signalfold.plans import keys
+    from test_operators import brute_chords
+
+    folder = os.path.join(data_root, scale)
+    events = [(r["device_id"], r["ts"], r["key"], r["action"]) for r in table(spark, folder, "key_events")]
+    hits = [h for _, _, h in brute_chords(events)]
+    times = [t for _, t, _ in brute_chords(events)]
+    counts = defaultdict(int)
+    for h in hits:
+        counts[h] += 1
+    got = keys.key_frequency(spark, folder).collect()
+    assert [r["times"] for r in got if r["kind"] == "total"] == [len(hits)]
+    for kind, is_combo in (("key", False), ("combo", True)):
+        ranked = sorted(((-n, h) for h, n in counts.items() if ("+" in h) == is_combo))[:10]
+        assert [(r["hits"], r["times"]) for r in got if r["kind"] == kind] == [(h, -n) for n, h in ranked]
+    per_hour = defaultdict(int)
+    local = defaultdict(int)
+    zone = ZoneInfo("America/Denver")
+    for t in times:
+        per_hour[t.replace(minute=0, second=0, microsecond=0)] += 1
+        lt = t.replace(tzinfo=timezone.utc).astimezone(zone)
+        if lt.date() == datetime(2026, 3, 4).date():
+            start = lt.replace(minute=0, second=0, microsecond=0).astimezone(timezone.utc).replace(tzinfo=None)
+            local[start] += 1
+    hours = keys.key_hits_per_hour(spark, folder).collect()
+    assert {r["hour"]: r["times"] for r in hours if r["kind"] == "utc"} == per_hour
+    assert {r["hour"]: r["times"] for r in hours if r["kind"] == "local"} == local
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_slow_requests(spark, data_root, scale):
+    from signalfold.plans import access
+
+    folder = os.path.join(data_root, scale)
+    server = defaultdict(list)
+    for r in access.ingest_server_log(spark, folder).collect():
+        if r["trace_id"] is not None and r["delay"] is not None:
+            server[r["trace_id"]].append(r)
+    proxy = defaultdict(list)
+    for r in access.ingest_proxy_log(spark, folder).collect():
+        if r["trace_id"] is not None:
+            proxy[r["trace_id"]].append(r)
+    want = []
+    for tid in server.keys() & proxy.keys():
+        s = sorted(server[tid], key=lambda r: (-r["delay"], r["timestamp"]))[0]
+        p = min(proxy[tid], key=lambda r: (r["access_time"], r["client"], r["endpoint"] or "", r["status"], r["ua_platform"]))
+        want.append((tid, s["delay"], s["payload_size"], s["timestamp"], p["access_time"], p["client"], p["endpoint"],
+                     p["status"], p["ua_platform"]))
+    want = sorted(want, key=lambda r: (-r[1], r[0]))[:10]
+    got = [tuple(r) for r in access.slow_requests(spark, folder).collect()]
+    assert got == want
