@@ -165,3 +165,12 @@ WITH ranked AS (
 SELECT r.trace_rank, s.trace_id, s.span_id, s.parent_span_id, s.service_name, s.span_name, s.timestamp, s.duration_nano
 FROM trace_spans s JOIN ranked r USING (trace_id)
 """
+
+TRACE_WATERFALL_SQL = """
+WITH chosen AS (SELECT trace_id FROM trace_spans ORDER BY timestamp DESC, trace_id LIMIT 1)
+SELECT trace_id, span_id, coalesce(parent_span_id, '') AS parent_span_id, service_name, span_name,
+       epoch_us(timestamp) // 1000 AS start_ms, CAST(floor(duration_nano / 1e6) AS BIGINT) AS duration_ms,
+       CASE WHEN span_status_code IN ('Error', 'STATUS_CODE_ERROR') THEN 2 ELSE 0 END AS status_code,
+       TRY_CAST(span_events AS JSON)::VARCHAR AS span_events, span_attributes['gen_ai.request.model'] AS model
+FROM trace_spans WHERE trace_id IN (SELECT trace_id FROM chosen)
+"""

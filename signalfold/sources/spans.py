@@ -35,10 +35,15 @@ def llm_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+# A quoted JSON string (kept as written) or a run of white space (dropped) — scanned left to right.
+JSON_TOKEN_OR_SPACE = '("(?:[^"\\\\]|\\\\.)*")|\\s+'
+
+
 def compact_json(text) -> Column:
-    """JSON text re-serialised compactly (no spaces, elements in order); unparsable → null."""
+    """JSON text without the white space between tokens, keys and elements in their written order;
+    unparsable text → null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.to_json(F.try_parse_json(c))
+    return F.when(F.try_parse_json(c).isNotNull(), F.regexp_replace(c, JSON_TOKEN_OR_SPACE, "$1"))
 
 
 def message_fields(body) -> tuple[Column, Column]:

@@ -82,3 +82,12 @@ def test_geohash(spark, lat, lon, expected):
 def test_geohash_null_and_nan(spark):
     df = spark.createDataFrame([(None, 1.0), (float("nan"), 1.0)], "lat double, lon double")
     assert [r[0] for r in df.select(geohash("lat", "lon", 7)).collect()] == [None, None]
+
+
+def test_compact_json_keeps_order(spark):
+    from signalfold.sources.spans import compact_json
+
+    df = spark.createDataFrame([('[{"name": "e", "attributes": {"b": "x y", "a": "q\\" z"}}]',), ('[ "stop" , "len" ]',),
+                                ("not json",), (None,)], "j string")
+    got = [r[0] for r in df.select(compact_json("j")).collect()]
+    assert got == ['[{"name":"e","attributes":{"b":"x y","a":"q\\" z"}}]', '["stop","len"]', None, None]

@@ -35,6 +35,7 @@ CASES = [
     (traces.find_traces, traces.FIND_TRACES_SQL, {}),
     (llm.llm_totals, llm.LLM_TOTALS_SQL, {"cost_usd": 0.0001, "tokens_per_second": 0.1}),
     (llm.finish_reason_counts, llm.FINISH_REASON_COUNTS_SQL, {}),
+    (traces.trace_waterfall, traces.TRACE_WATERFALL_SQL, {}),
     (metrics.upsert_metric_points, metrics.UPSERT_METRIC_POINTS_SQL, {}),
     (metrics.label_values, metrics.LABEL_VALUES_SQL, {}),
     (metrics.reduce_series, metrics.REDUCE_SERIES_SQL, {}),
