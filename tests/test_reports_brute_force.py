@@ -253,3 +253,24 @@ def test_slow_requests(spark, data_root, scale):
     want = sorted(want, key=lambda r: (-r[1], r[0]))[:10]
     got = [tuple(r) for r in access.slow_requests(spark, folder).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_range_max_fill_prev_real_series(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    want = {}
+    for sid, pts in keyed_samples(spark, folder, "http_server_active_requests").items():
+        slots = defaultdict(list)
+        for ts, v in pts:
+            slots[us(ts) // 30_000_000].append(v)
+        first, last = min(slots), max(slots)
+        prev = None
+        for k in range(first, last + 1):
+            if k in slots:
+                finite = [v for v in slots[k] if v == v]
+                prev = max(finite) if finite else float("nan")
+            want[(sid, EPOCH + timedelta(seconds=30 * k))] = prev
+    got = {(r["series_id"], r["t"]): r["value"] for r in metrics.range_max_fill_prev(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (math.isnan(v) and math.isnan(got[k])) or got[k] == v
