@@ -274,3 +274,25 @@ def test_range_max_fill_prev_real_series(spark, data_root, scale):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (math.isnan(v) and math.isnan(got[k])) or got[k] == v
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_range_spread_fill_null_real_series(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    groups = defaultdict(lambda: defaultdict(list))
+    for sid, pts in keyed_samples(spark, folder, "http_server_response_count_total").items():
+        code = re.search(r'status_code="([^"]*)"', sid)
+        key = code.group(1) if code else ""
+        for ts, v in pts:
+            k = us(ts) // 30_000_000
+            groups[key][k].append(v)      # slot k covers [k, k + 60 s)
+            groups[key][k - 1].append(v)  # so each sample also falls in the slot before
+    want = {}
+    for key, slots in groups.items():
+        for k in range(min(slots), max(slots) + 1):
+            vals = slots.get(k)
+            want[(key, EPOCH + timedelta(seconds=30 * k))] = (max(vals) - min(vals)) if vals else None
+    got = {(r["group_labels"]["status_code"], r["t"]): r["value"] for r in metrics.range_spread_fill_null(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == v or (v is not None and got[k] is not None and math.isnan(v) and math.isnan(got[k]))
