@@ -296,3 +296,59 @@ def test_range_spread_fill_null_real_series(spark, data_root, scale):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == v or (v is not None and got[k] is not None and math.isnan(v) and math.isnan(got[k]))
+
+
+def quantile_rule(buckets, q):
+    """Interpolated quantile from (bound, cumulative count) pairs; None without +Inf or with a zero total."""
+    buckets = sorted(buckets)
+    if not buckets or buckets[-1][0] != math.inf:
+        return None
+    counts, top = [], -math.inf
+    for _, c in buckets:
+        top = max(top, c)
+        counts.append(top)
+    total = counts[-1]
+    if total <= 0:
+        return None
+    rank = q * total
+    i = next(i for i, c in enumerate(counts) if c >= rank)
+    if buckets[i][0] == math.inf:
+        return buckets[-2][0] if len(buckets) > 1 else None
+    lower = buckets[i - 1][0] if i > 0 else 0.0
+    c_lo = counts[i - 1] if i > 0 else 0.0
+    if counts[i] <= c_lo:
+        return lower
+    return lower + (buckets[i][0] - lower) * (rank - c_lo) / (counts[i] - c_lo)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_histogram_quantile_real_buckets(spark, data_root, scale):
+    from test_operators import brute_rate
+
+    folder = os.path.join(data_root, scale)
+    series = keyed_samples(spark, folder, "gen_ai_client_token_usage_bucket")
+    all_ts = [ts for pts in series.values() for ts, _ in pts]
+    start, end = min(all_ts).replace(second=0, microsecond=0), max(all_ts)
+    summed = defaultdict(float)
+    for sid, pts in series.items():
+        le = re.search(r'le="([^"]*)"', sid)
+        if not le:
+            continue
+        tok = re.search(r'gen_ai_token_type="([^"]*)"', sid)
+        group = tok.group(1) if tok else ""
+        bound = math.inf if le.group(1) == "+Inf" else float(le.group(1))
+        secs = [((us(ts) - us(start)) / 1e6, v) for ts, v in pts]
+        t = 0.0
+        while us(start) + t * 1e6 <= us(end):
+            r = brute_rate(secs, t, 120)
+            if r is not None:
+                summed[(start + timedelta(seconds=t), group, bound)] += r
+            t += 60
+    per_group = defaultdict(list)
+    for (t, group, bound), c in summed.items():
+        per_group[(t, group)].append((bound, c))
+    want = {k: quantile_rule(b, 0.5) for k, b in per_group.items()}
+    got = {(r["t"], r["group_labels"]["gen_ai_token_type"]): r["value"] for r in metrics.histogram_quantile(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
