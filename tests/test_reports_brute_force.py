@@ -10,7 +10,7 @@ import pytest
 
 from signalfold.plans import game, metrics
 
-from test_brute_force import game_events as python_game_events, table
+from test_brute_force import game_events as python_game_events, naive, table
 
 SCALES = ["sf0.01", "odd"]
 REASONS = ["enemy_melee", "enemy_projectile", "fall_damage", "trap", "timeout", "boss_special"]
@@ -352,3 +352,28 @@ def test_histogram_quantile_real_buckets(spark, data_root, scale):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (v is None and got[k] is None) or got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_observations_to_histogram(spark, medium):
+    bounds = ["0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10", "+Inf"]
+    obs = defaultdict(list)
+    for r in table(spark, medium, "trace_spans"):
+        if r["span_kind"] == "SPAN_KIND_SERVER":
+            obs[r["span_name"]].append((naive(r["timestamp"]), r["duration_nano"] / 1e9))
+    want = {}
+    for name, rows in obs.items():
+        steps = sorted({-(-us(ts) // 60_000_000) for ts, _ in rows})
+        for k in range(steps[0], steps[-1] + 1):
+            t_us = k * 60_000_000
+            seen = [v for ts, v in rows if us(ts) <= t_us]
+            t = EPOCH + timedelta(microseconds=t_us)
+            for b in bounds:
+                limit = math.inf if b == "+Inf" else float(b)
+                want[("http_request_duration_seconds_bucket", name, b, t)] = float(sum(v <= limit for v in seen))
+            want[("http_request_duration_seconds_count", name, None, t)] = float(len(seen))
+            want[("http_request_duration_seconds_sum", name, None, t)] = sum(seen)
+    got = {(r["metric"], r["labels"]["span_name"], r["labels"].get("le"), r["ts"]): r["value"]
+           for r in metrics.observations_to_histogram(spark, medium).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9)
