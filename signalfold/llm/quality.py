@@ -16,7 +16,7 @@ from signalfold.llm.words import Words, WordReader, joined_hashes, sliced_words,
 STATISTICS = (
     "bytes", "words", "word_length", "word_length_spread", "upper", "digits", "lines", "stops", "symbols", "non_ascii",
     "distinct_words", "distinct_triples", "capital_words", "symbol_words", "longest_word",
-)
+)
 #: Steps of raw scores in which the calibration counts labels.
 SCORE_STEPS = 200
 
@@ -63,7 +63,7 @@ def text_statistics(data: np.ndarray, words: Words, tables: dict[str, np.ndarray
         _distinct(words.hashes, row, count) / n,
         _distinct(triples[inside], row[: len(triples)][inside], count) / np.maximum(sizes - 2, 1),
         np.bincount(row, first_upper, count) / n, np.bincount(row, symbolic, count) / n, np.log1p(longest),
-    ]
+    ]
     return np.stack(columns, axis=1)
 
 

@@ -176,13 +176,14 @@ def toxicity_scores(
     one for each language; the language is told from common words of the text. Every whole text is scored;
     null and empty texts have no words and get the score of a text in which no filter responds. Other columns stay.
     """
-    known = documents.where(~is_held_out).join(labels, "doc_id")
-    toxic, chars = F.col("label") > 0, F.coalesce(F.length("text"), F.lit(0))
-    n = known.agg(F.sum(toxic.cast("long")), F.sum((~toxic).cast("long")), F.avg(chars)).first()
+    sizes = documents.where(~is_held_out).select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+    known, toxic = sizes.join(labels, "doc_id"), F.col("label") > 0
+    n = known.agg(F.sum(toxic.cast("long")), F.sum((~toxic).cast("long")), F.avg("chars")).first()
     wanted = min(sample, int(sample_chars / max(n[2] or 1, 1))) / 2
     chance = F.when(toxic, min(1.0, wanted / max(n[0] or 1, 1))).otherwise(min(1.0, wanted / max(n[1] or 1, 1)))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < chance * (1 << 20)
-    learnt = _encoded(known.where(drawn)).toArrow()
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < chance * (1 << 20))
+    # the drawn ids are bounded by ``sample``, so they can go to where the texts are
+    learnt = _encoded(documents.join(F.broadcast(drawn.select("doc_id", "label").distinct()), "doc_id")).toArrow()
     model = TextConvolution()
     if learnt.num_rows:
         raw = learnt["words"].to_pylist()
