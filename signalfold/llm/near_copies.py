@@ -257,6 +257,20 @@ def near_copy_groups(documents: DataFrame, percent: int = 80, length: int = 5) -
     return numbered.join(groups, "number", "left").select("doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
+    """The documents without near copies: of each group (see :func:`near_copy_groups`) the one with the smallest ``doc_id`` stays.
+
+    All columns stay. Documents without shingles or without an id stay too. Repeated rows of one text and id become one; rows of different
+    texts that share an id stay or go together.
+    """
+    groups = near_copy_groups(documents, percent, length)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times")).checkpoint()
+    kept = documents.join(first.where("times = 1"), "doc_id", "left_semi")
+    if not first.where("times > 1").isEmpty():
+        kept = kept.union(documents.join(first.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(documents.columns).union(documents.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the size of its shingle set and the first document of its group of near copies."""
     return near_copy_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

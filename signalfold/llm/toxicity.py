@@ -57,7 +57,7 @@ class TextConvolution:
             f[:, 0, :] = 1 / len(f)
         self.weights = np.full(len(WIDTHS) * FILTERS, 0.3)
         self.bias = -1.0
-        self.thresholds = np.zeros(len(COMMON_WORDS) + 1)
+        self.thresholds = np.full(len(COMMON_WORDS) + 1, np.inf)
 
     def start_from_counts(self, buckets: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> None:
         """Sets the first dimension to how much oftener toxic texts hold a bucket than others do."""
@@ -137,7 +137,7 @@ class TextConvolution:
             cuts = cuts[errors == errors.min()]
             return float(np.median(cuts) if near is None else cuts[np.argmin(np.abs(cuts - near))])
 
-        overall = best(np.ones(len(labels), bool), None) if 0 < labels.sum() < len(labels) else 0.0
+        overall = best(np.ones(len(labels), bool), None) if 0 < labels.sum() < len(labels) else float(logits.max(initial=0)) + 1.0
         for i in range(len(self.thresholds)):
             of = language == i
             enough = labels[of].sum() >= 20 and (1 - labels[of]).sum() >= 20
@@ -165,18 +165,19 @@ def _encoded(documents: DataFrame) -> DataFrame:
     return documents.select("text", "label").mapInArrow(run, "words binary, language long, label double")
 
 
-def toxicity_scores(
+def toxicity_score(
     documents: DataFrame, labels: DataFrame, is_held_out: Column, sample: int = 12_000, sample_chars: int = 30_000_000, epochs: int = 3
-) -> DataFrame:
-    """The documents with a toxicity ``score`` from 0 to 1, of which 0.7 and up counts as toxic.
+) -> Column:
+    """The toxicity of the column ``text``, from 0 to 1; 0.7 and up counts as toxic.
 
-    ``labels`` holds ``doc_id`` and ``label`` (0 or 1). The classifier learns from a sample of labelled documents that are
-    not held out, about half of them toxic where there are enough: at most ``sample`` of them and about
+    ``labels`` holds ``doc_id`` and ``label`` (0 or 1) of ``documents``. The classifier learns from a sample of labelled documents
+    that are not held out, about half of them toxic where there are enough: at most about ``sample`` of them and
     ``sample_chars`` characters, drawn by a hash of their ids. A fifth of the sample sets the thresholds,
-    one for each language; the language is told from common words of the text. Every whole text is scored;
-    null and empty texts have no words and get the score of a text in which no filter responds. Other columns stay.
+    one for each language; the language is told from common words of the text. Every whole text is scored; null and empty texts
+    have no words and get the score of a text in which no filter responds. Without labels no text counts as toxic.
     """
-    sizes = documents.where(~is_held_out).select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+    documents = documents.where(~is_held_out).select("doc_id", "text")
+    sizes = documents.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
     known, toxic = sizes.join(labels, "doc_id"), F.col("label") > 0
     n = known.agg(F.sum(toxic.cast("long")), F.sum((~toxic).cast("long")), F.avg("chars")).first()
     wanted = min(sample, int(sample_chars / max(n[2] or 1, 1))) / 2
@@ -205,14 +206,13 @@ def toxicity_scores(
             found.append(sent.value.scores(word_buckets(words), words.rows, languages(reader, words)))
         return pd.Series(np.concatenate(found))
 
-    return documents.withColumn("score", score("text"))
+    return score("text")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents; a third of them is held out from learning."""
     labels = labelled(spark.read.parquet(f"{data_dir}/labels.parquet"), "toxic")
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    scored = toxicity_scores(documents, labels, held_out(3, 1))
-    return scored.select(
-        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
-    )
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    score = toxicity_score(documents, labels, held_out(3, 1))
+    scored = documents.select("doc_id", held_out(3, 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
