@@ -13,8 +13,8 @@ from signalfold.llm.components import components
 from signalfold.llm.words import WordReader, joined_hashes, mixed, sliced_words, white_space
 
 #: Shingles that a task counts at once, and of which a packed row holds at most about this many.
-BUCKET_SHINGLES = 3_000_000
-PACKED_SHINGLES = 1_500_000
+BUCKET_SHINGLES = 2_000_000
+PACKED_SHINGLES = 1_000_000
 #: Sets that are compared in one tile.
 TILE_SETS = 1500
 #: Bits of a set's signature.

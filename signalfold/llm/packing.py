@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 600_000
+#: Words whose token ids a task remembers.
+REMEMBERED_WORDS = 300_000
 #: Tokens that are packed together; what a task holds in memory.
 GROUP_TOKENS = 2_000_000
 
@@ -205,6 +205,7 @@ def pack_documents(
                     ids, texts, held = [], [], 0
         if texts:
             yield flush()
+        encoder.clear()
 
     return documents.select("doc_id", "text").mapInArrow(run, PIECES)
 
