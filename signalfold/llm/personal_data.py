@@ -16,6 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from signalfold.llm.words import WordReader, Words, mixed, sliced_words, white_space
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
+#: Kinds with an exact check: what the patterns leave of them has failed it.
+CHECKED_KINDS = ("ip", "card")
 #: Labels of the random field; 0 is any other word.
 KINDS = ("", *PATTERN_KINDS, "secret", "account")
 
@@ -254,6 +256,8 @@ class Finder:
                 start = more.pop()[0]
             more.append((start, end, int(labels[i])))
         for start, end, kind in more:
+            if KINDS[kind] in CHECKED_KINDS:
+                continue
             while end > start + 1 and raw[end - 1 : end] in b".,;:!?)\"'":
                 end -= 1
             while start < end - 1 and raw[start : start + 1] in b"(\"'":
