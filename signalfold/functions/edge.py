@@ -62,9 +62,9 @@ def js_byte_count(raw) -> Column:
         F.when(t == "", F.lit(0.0))
         .when(t.rlike(_JS_DECIMAL), t.try_cast("double"))
         .when(t.rlike(_JS_INFINITY), F.lit(float("inf")))
-        .when(t.rlike(_JS_HEX), F.conv(F.substring(t, 3, 1 << 20), 16, 10).try_cast("double"))
-        .when(t.rlike(_JS_OCT), F.conv(F.substring(t, 3, 1 << 20), 8, 10).try_cast("double"))
-        .when(t.rlike(_JS_BIN), F.conv(F.substring(t, 3, 1 << 20), 2, 10).try_cast("double"))
+        .when(t.rlike(_JS_HEX), F.conv(t.substr(F.lit(3), F.length(t)), 16, 10).try_cast("double"))
+        .when(t.rlike(_JS_OCT), F.conv(t.substr(F.lit(3), F.length(t)), 8, 10).try_cast("double"))
+        .when(t.rlike(_JS_BIN), F.conv(t.substr(F.lit(3), F.length(t)), 2, 10).try_cast("double"))
     )
     safe = F.when(
         number.isNotNull() & ~F.isnan(number) & (number >= 0) & (number != float("inf")),

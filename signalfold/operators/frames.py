@@ -16,7 +16,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
     if cond is None:
-        return left.crossJoin(r) if how == "inner" else left.join(r, how=how)
+        raise ValueError("a join needs at least one key")
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 

@@ -5,9 +5,9 @@ nearest ranks at position ``q·(n−1)`` of the sorted values) without collectin
 without giving a large group to one task:
 
 1. ``groupBy(keys, value).count()`` — combinable, so repeated values shrink before the shuffle;
-2. the distinct values are range-partitioned on ``(keys, value)``, so a hot group spans many
-   partitions in value order; each (partition, group) chunk gets a running count;
-3. a small table of chunk totals per group (one row per partition the group spans) turns into
+2. each distinct value falls in a band of neighbouring values, a function of the value alone, so a
+   hot group spans many tasks; each (band, group) chunk gets a running count;
+3. a small table of chunk totals per group (one row per band the group spans) turns into
    offsets with a running sum, which lifts the chunk counts to the 0-based ranks ``[lo, hi)`` each
    distinct value occupies in its whole group;
 4. one aggregate on the group keys picks the values at ranks ``floor(pos)`` and ``ceil(pos)``.
@@ -18,14 +18,27 @@ without giving a large group to one task:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalfold.operators.frames import join_null_safe
 
 
+#: Width of a band: values up to this factor apart share one.
+BAND_RATIO = 1.02
+_ZERO = 40_000
+
+
+def value_band(value: Column) -> Column:
+    """A whole number that never falls as the value rises; infinities and NaN lie beyond all others."""
+    size = F.floor(F.ln(F.abs(value)) / F.lit(math.log(BAND_RATIO))) + _ZERO
+    bounded = F.when(F.abs(value) == float("inf"), 2 * _ZERO).otherwise(size)
+    return F.when(F.isnan(value), 3 * _ZERO).when(value == 0, 0).when(value < 0, -bounded).otherwise(bounded).cast("int")
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,7 +56,7 @@ def exact_percentiles(
     """
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    spread = counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id())
+    spread = counts.withColumn("_part", value_band(F.col(value).cast("double")))
     local = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spread = spread.withColumn("_local_hi", F.sum("_n").over(local))
     chunks = spread.groupBy("_part", *keys).agg(F.sum("_n").alias("_chunk"))

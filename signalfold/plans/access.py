@@ -218,14 +218,11 @@ def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per platform: requests and the percentage of all accepted proxy requests (2 dp).
     """
-    from pyspark.sql import Window
-
     from signalfold.functions.text import round_half_away
 
     counts = ingest_proxy_log(spark, data_dir).groupBy("ua_platform").agg(F.count(F.lit(1)).alias("requests"))
-    # one row per platform: the total over all platforms is a tiny single-partition sum
-    total = F.sum("requests").over(Window.partitionBy())
-    return counts.select("ua_platform", "requests", round_half_away(100.0 * F.col("requests") / total, 2).alias("share_pct"))
+    total = F.col("total")
+    return counts.join(F.broadcast(counts.agg(F.sum("requests").alias("total")))).select("ua_platform", "requests", round_half_away(100.0 * F.col("requests") / total, 2).alias("share_pct"))
 
 
 def recent_proxy_requests(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:

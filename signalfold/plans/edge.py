@@ -20,7 +20,7 @@ from signalfold.sources import edge as edge_source
 from signalfold.sources.tables import read_table, within
 
 # Parameters of the per-location stats endpoint: location code pattern, window limits in minutes.
-COLO_PATTERN = re.compile(r"^[A-Z]{3,4}$")
+COLO_PATTERN = re.compile(r"[A-Z]{3,4}")
 DEFAULT_WINDOW_MINUTES = 5.0
 MIN_WINDOW_MINUTES = 1.0
 MAX_WINDOW_MINUTES = 60.0
@@ -193,7 +193,7 @@ def parse_window_minutes(window) -> float:
 
 def colo_stats(spark: SparkSession, data_dir: str, colo: str = "DEV", window=None, now=None, k: int = 20) -> DataFrame:
     """Stats for one location over a trailing window: requests, p95 and errors per route, top ``k``."""
-    if colo is None or not COLO_PATTERN.match(colo):
+    if colo is None or not COLO_PATTERN.fullmatch(colo):
         raise ValueError(f"invalid location: {colo!r}")
     minutes = parse_window_minutes(window)
     ev = edge_events(spark, data_dir)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.functions.geo import geohash
@@ -17,25 +15,6 @@ TRACK_POINTS = 500
 STATE_COLUMNS = ["icao24", "ts", "longitude", "latitude", "velocity", "baro_altitude", "geo_altitude"]
 
 
-def h3_cell_function(resolution: int) -> Callable[[Column, Column], Column] | None:
-    """An H3 cell expression when the ``h3`` package is installed, else None."""
-    try:
-        import h3
-    except ImportError:
-        return None
-    import pandas as pd
-
-    @F.pandas_udf("string")
-    def cell(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        out = [
-            None if (a is None or b is None or a != a or b != b) else h3.latlng_to_cell(float(a), float(b), resolution)
-            for a, b in zip(lat, lon)
-        ]
-        return pd.Series(out, dtype="object")
-
-    return cell
-
-
 def ingest_flight_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight-state responses as typed rows keyed by (icao24, ts)."""
     return flight_source.flight_states(read_table(spark, data_dir, "flight_states"))
@@ -71,9 +50,9 @@ def _busiest_aircraft(states: DataFrame) -> str | None:
     return None if row is None else row["icao24"]
 
 
-def aircraft_track_cells(spark: SparkSession, data_dir: str, icao24: str | None = None, start=None, end=None,
-                         k: int = TRACK_POINTS, precision: int = 7, resolution: int = 7) -> DataFrame:
-    """An aircraft's newest ``k`` positions with a geohash and an H3 cell (null when H3 is unavailable).
+def aircraft_track(spark: SparkSession, data_dir: str, icao24: str | None = None, start=None, end=None,
+                   k: int = TRACK_POINTS, precision: int = 7) -> DataFrame:
+    """An aircraft's newest ``k`` positions, each with its geohash.
 
     Without ``icao24`` the aircraft with the most states is shown.
     """
@@ -84,36 +63,12 @@ def aircraft_track_cells(spark: SparkSession, data_dir: str, icao24: str | None
         track = track.where(F.col("ts") >= F.lit(start))
     if end is not None:
         track = track.where(F.col("ts") <= F.lit(end))
-    track = track.orderBy(F.col("ts").desc()).limit(k)
-    cell = h3_cell_function(resolution)
-    h3 = cell(F.col("latitude"), F.col("longitude")) if cell else F.lit(None).cast("string")
-    return track.select(
+    return track.orderBy(F.col("ts").desc()).limit(k).select(
         "icao24", "ts", "longitude", "latitude", "baro_altitude", "geo_altitude", "velocity",
-        geohash("latitude", "longitude", precision).alias("geohash"), h3.alias("h3"),
+        geohash("latitude", "longitude", precision).alias("geohash"),
     )
 
 
-def same_cell_series(spark: SparkSession, data_dir: str, icao24: str | None = None, lat: float = 51.0,
-                     lon: float = 7.0, resolution: int = 3, geohash_precision: int = 3) -> DataFrame:
-    """An aircraft's speed and altitude, flagged where its cell equals the cell of (lat, lon).
-
-    The cell is H3 at ``resolution`` when the ``h3`` package is present; otherwise a geohash of
-    ``geohash_precision`` characters stands in, and rows near cell edges can differ.
-    """
-    states = ingest_flight_states(spark, data_dir)
-    icao24 = icao24 or _busiest_aircraft(states)
-    track = states.where(F.col("icao24") == F.lit(icao24))
-    cell = h3_cell_function(resolution)
-    if cell is not None:
-        here = cell(F.col("latitude"), F.col("longitude"))
-        target = cell(F.lit(lat), F.lit(lon))
-    else:
-        here = geohash("latitude", "longitude", geohash_precision)
-        target = geohash(F.lit(lat), F.lit(lon), geohash_precision)
-    in_cell = F.coalesce(here == target, F.lit(False))
-    return track.orderBy(F.col("ts").desc()).select("ts", "velocity", "baro_altitude", in_cell.alias("in_cell"))
-
-
 def tracked_departures(spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, now: int | None = None,
                        n: int = 10) -> DataFrame:
     """States of the ``n`` newest flights that left ``airport`` in the 30 minutes before ``now``.

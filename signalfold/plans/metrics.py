@@ -184,6 +184,10 @@ PROXY_METRICS = {
 }
 
 
+#: How old an instant value may be.
+INSTANT_LOOK_BACK_S = 300
+
+
 def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start=None, end=None,
                  step_s: float = 60, window_s: float = 300) -> DataFrame:
     """Per instance and step: up, active connections, and instant rates of the three counters.
@@ -201,17 +205,21 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
         return spark.createDataFrame([], "instance string, t timestamp, up double, active double, accepted_rate double, "
                                          "handled_rate double, requests_rate double")
     allm = _metrics(spark, data_dir, names).where(samples_source.label("labels", "instance").rlike(f"^(?:{instance})\\z"))
-    copies = timeseries.step_copies(allm.select("series_id", "metric", "labels", "ts", "value"), start, end, step_s, window_s)
+    copies = timeseries.step_copies(allm.select("series_id", "metric", "labels", "ts", "value"), start, end, step_s,
+                                    max(window_s, INSTANT_LOOK_BACK_S))
     win = copies.groupBy("series_id", "t").agg(
         F.first("metric").alias("metric"), F.first("labels").alias("labels"),
         F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), F.col("value").alias("v")))).alias("pts"),
     )
-    pts, n = F.col("pts"), F.size("pts")
+    newest, oldest = F.get("pts", F.size("pts") - 1), F.unix_micros("t") - F.lit(int(INSTANT_LOOK_BACK_S * 1_000_000))
+    instant = F.when(newest["us"] > oldest, newest["v"])
+    pts = F.filter("pts", lambda p: p["us"] > F.unix_micros("t") - F.lit(int(window_s * 1_000_000)))
+    n = F.size(pts)
     last = F.get(pts, n - 1)
     prev = F.get(pts, n - 2)
     dt = (last["us"] - prev["us"]) / F.lit(1e6)
     irate = F.when(n >= 2, F.when(last["v"] < prev["v"], last["v"] / dt).otherwise((last["v"] - prev["v"]) / dt))
-    value = F.when(F.col("metric").isin(PROXY_METRICS["up"], PROXY_METRICS["active"]), last["v"]).otherwise(irate)
+    value = F.when(F.col("metric").isin(PROXY_METRICS["up"], PROXY_METRICS["active"]), instant).otherwise(irate)
     per = win.select(samples_source.label("labels", "instance").alias("instance"), "t", "metric", value.alias("v"))
     out = per.groupBy("instance", "t").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("v"))).alias(c) for c, m in PROXY_METRICS.items()]

@@ -113,7 +113,7 @@ def _int32(text: Column) -> Column:
 
 
 def _uint32(text: Column) -> Column:
-    as_long = F.when(text.rlike("^[0-9]{1,10}\\z"), text.try_cast("long"))
+    as_long = F.when(text.rlike("^0*[0-9]{1,10}\\z"), text.try_cast("long"))
     return F.when(as_long < (1 << 32), as_long)
 
 
@@ -202,7 +202,7 @@ def parse_proxy_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
         group(2, "_u").alias("endpoint"),
         group(3, "_u").alias("trace_id"),
         group(3, "_r").alias("protocol"),
-        F.when(group(6).rlike("^[0-9]{1,5}\\z"), group(6).try_cast("int")).alias("status"),
+        F.when(group(6).rlike("^0*[0-9]{1,5}\\z"), group(6).try_cast("int")).alias("status"),
         group(7).alias("_size_text"),
         group(9).alias("agent"),
     )

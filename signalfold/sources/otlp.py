@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalfold.functions.maps import map_of_last
 from signalfold.functions.time import from_epoch_ns
 
 ANY_VALUE = "struct<stringValue:string,intValue:string,doubleValue:double,boolValue:boolean,arrayValue:string,kvlistValue:string>"
@@ -65,7 +66,7 @@ def value_text(v: Column) -> Column:
 def attribute_map(attrs: Column) -> Column:
     """``array<{key, value}>`` → ``map<string,string>`` (the last value wins for a repeated key)."""
     entries = F.transform(F.coalesce(attrs, F.array()), lambda a: F.struct(a["key"].alias("key"), value_text(a["value"]).alias("value")))
-    return F.map_from_entries(entries)
+    return map_of_last(entries)
 
 
 def _enum(c: Column, names: dict[str, str]) -> Column:

@@ -14,15 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalfold.functions.maps import map_of_last
 from signalfold.functions.time import from_epoch_ns
 from signalfold.sources.logs import group, settle, with_groups
 
 # A label pair (name and quoted value with \\, \" and \n escapes), captured and uncaptured.
-LABEL = '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\\\]|\\\\.)*)"'
-LABEL_PAIR = '[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\\\]|\\\\.)*"'
+LABEL = '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\\\]|\\\\.)*+)"'
+LABEL_PAIR = '[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\\\]|\\\\.)*+"'
 # name{labels} value [timestamp_ms]
 SAMPLE_LINE = (
-    "^([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\\{((?:" + LABEL_PAIR + ")(?:," + LABEL_PAIR + ")*,?)?\\})?"
+    "^([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\\{((?:" + LABEL_PAIR + ")(?:," + LABEL_PAIR + ")*+,?)?\\})?"
     "[ \\t]+([^ \\t]+)(?:[ \\t]+(-?[0-9]+))?[ \\t]*\\z"
 )
 TARGET_LABELS = ["job", "instance"]
@@ -54,9 +55,12 @@ def scrape_lines(scrapes: DataFrame, body_col: str = "body", time_col: str = "sc
     parsed = m.select(
         *lines.columns,
         group(1).alias("metric"),
-        F.map_from_arrays(
-            F.regexp_extract_all(label_text, F.lit(LABEL), 1),
-            F.transform(F.regexp_extract_all(label_text, F.lit(LABEL), 2), _unescape_label),
+        map_of_last(
+            F.zip_with(
+                F.regexp_extract_all(label_text, F.lit(LABEL), 1),
+                F.regexp_extract_all(label_text, F.lit(LABEL), 2),
+                lambda k, v: F.struct(k.alias("key"), _unescape_label(v).alias("value")),
+            )
         ).alias("_scraped"),
         _sample_value(group(3)).alias("value"),
         F.when(group(4) != "", F.timestamp_millis(group(4).try_cast("long"))).alias("_own_ts"),
@@ -70,8 +74,9 @@ def ingest_scrapes(scrapes: DataFrame, body_col: str = "body", time_col: str = "
     """Accepted samples ``(metric, labels, ts, value)`` labelled with their target."""
     lines = scrape_lines(scrapes, body_col, time_col).where(F.col(REJECT_COLUMN).isNull())
     scraped = F.col("_scraped")
-    renamed = F.transform_keys(
-        scraped, lambda k, _: F.when(k.isin(*TARGET_LABELS), F.concat(F.lit("exported_"), k)).otherwise(k)
+    own_name = lambda k: F.when(k.isin(*TARGET_LABELS), F.concat(F.lit("exported_"), k)).otherwise(k)
+    renamed = map_of_last(
+        F.transform(F.map_entries(scraped), lambda e: F.struct(own_name(e["key"]).alias("key"), e["value"].alias("value")))
     )
     target = F.map_filter(
         F.create_map(*[x for t in TARGET_LABELS for x in (F.lit(t), F.col(t))]), lambda _, v: v.isNotNull() & (v != "")

@@ -36,7 +36,7 @@ def llm_spans(spans: DataFrame) -> DataFrame:
 
 
 # A quoted JSON string (kept as written) or a run of white space (dropped) — scanned left to right.
-JSON_TOKEN_OR_SPACE = '("(?:[^"\\\\]|\\\\.)*")|\\s+'
+JSON_TOKEN_OR_SPACE = '("(?:[^"\\\\]|\\\\.)*+")|\\s+'
 
 
 def compact_json(text) -> Column:

@@ -1,7 +1,6 @@
 """Plan checks: every report runs on Spark's own operators, and time filters reach the Parquet scan."""
 
 import contextlib
-import importlib.util
 import inspect
 import io
 from datetime import datetime
@@ -33,9 +32,6 @@ def plan_text(df):
 
 @pytest.mark.parametrize("name,fn", list(plan_functions()), ids=[n for n, _ in plan_functions()])
 def test_no_python_in_plan(spark, small, name, fn):
-    uses_h3 = name in ("flights.aircraft_track_cells", "flights.same_cell_series")
-    if uses_h3 and importlib.util.find_spec("h3") is not None:
-        pytest.skip("with the h3 package installed the H3 cell is a pandas function")
     text = plan_text(fn(spark, small))
     assert not any(node in text for node in PYTHON_NODES), name
 
