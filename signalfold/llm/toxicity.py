@@ -84,8 +84,9 @@ class TextConvolution:
                 ends = rows[1:] - i
                 out[ends[(ends >= 0) & (ends < reach)]] = -np.inf
             best = np.maximum.reduceat(out, rows[full], axis=0)
-            sizes = np.diff(np.r_[rows[full], reach])
-            at, column = np.nonzero(out == np.repeat(best, sizes, axis=0))
+            begin, sizes = rows[full[0]], np.diff(np.r_[rows[full], reach])  # shorter texts may come first
+            at, column = np.nonzero(out[begin:] == np.repeat(best, sizes, axis=0))
+            at += begin
             place = np.full((len(full), FILTERS), -1)
             place[np.searchsorted(rows[full], at, "right") - 1, column] = at
             own = slice(k * FILTERS, (k + 1) * FILTERS)
