@@ -51,7 +51,8 @@ def text_statistics(data: np.ndarray, words: Words, tables: dict[str, np.ndarray
     spread = np.sqrt(np.maximum(np.bincount(row, length**2, count) / n - mean**2, 0))
     triples = joined_hashes(words.hashes, 3)
     inside = row[: len(triples)] == row[2:] if len(triples) else np.zeros(0, bool)
-    breaks = np.bincount(row[1:], own["lines"][words.starts[1:]] - own["lines"][words.ends[:-1]], count) if len(row) else 0
+    between = own["lines"][words.starts[1:]] - own["lines"][words.ends[:-1]]
+    breaks = np.bincount(row[1:], between * (row[1:] == row[:-1]), count)
     first_upper = tables["upper"][data[words.starts]]
     symbolic = own["symbols"][words.ends] > own["symbols"][words.starts]
     longest = np.zeros(count)
