@@ -3,6 +3,8 @@
 ``geohash`` is computed natively: latitude and longitude are quantised to the bit counts a
 geohash of the given length holds, the bits are interleaved (longitude first) and every 5 bits
 become one base-32 character. That equals the usual interval-halving encoder.
+
+``distance_km`` is the great-circle distance on a sphere (haversine formula).
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+EARTH_RADIUS_KM = 6371.0
 
 
 def _quantise(v: Column, lo: float, span: float, bits: int) -> Column:
@@ -44,3 +47,10 @@ def geohash(lat, lon, precision: int = 7) -> Column:
         chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), F.lit(1)))
     valid = la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
     return F.when(valid, F.concat(*chars))
+
+
+def distance_km(lat1, lon1, lat2, lon2) -> Column:
+    """Great-circle distance between two positions in degrees, on a sphere with the Earth's mean radius."""
+    a, b, c, d = (F.radians(v) for v in (lat1, lon1, lat2, lon2))
+    half = F.pow(F.sin((c - a) / 2), F.lit(2)) + F.cos(a) * F.cos(c) * F.pow(F.sin((d - b) / 2), F.lit(2))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))

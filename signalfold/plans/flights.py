@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalfold.functions.geo import geohash
+from signalfold.functions.geo import distance_km, geohash
+from signalfold.functions.time import idiv
 from signalfold.sources import flights as flight_source
 from signalfold.sources.tables import read_table
 
 DEFAULT_AIRPORT = "EQHA"
 DEPARTURE_WINDOW_S = 1800
 TRACK_POINTS = 500
+LEG_SLOT_S = 6 * 3600
 STATE_COLUMNS = ["icao24", "ts", "longitude", "latitude", "velocity", "baro_altitude", "geo_altitude"]
 
 
@@ -86,3 +88,44 @@ def tracked_departures(spark: SparkSession, data_dir: str, airport: str = DEFAUL
         F.col("ts").between(F.timestamp_seconds(F.lit(now - DEPARTURE_WINDOW_S)), F.timestamp_seconds(F.lit(now)))
     )
     return states.join(F.broadcast(chosen), "icao24", "left_semi").select(*STATE_COLUMNS)
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported departure with the flown leg: recorded states, distance, top altitude and mean speed.
+
+    A state belongs to each departure of its aircraft whose time span holds it. Both sides meet on the aircraft and a
+    six-hour slot, so the states of a busy aircraft are compared with the departures of their own hours only. The step from
+    the position before is worked out once for each aircraft and counts where both ends lie in the leg.
+    """
+    leg = ["icao24", "callsign", "est_departure_airport", "est_arrival_airport", "first_seen", "last_seen"]
+    departures = read_table(spark, data_dir, "departures").select(*leg).distinct()
+    states = ingest_flight_states(spark, data_dir).select(
+        "icao24", F.unix_seconds("ts").alias("at"), "longitude", "latitude", "baro_altitude", "velocity")
+
+    def finite(c: str):
+        return F.coalesce(F.abs(c) < float("inf"), F.lit(False))  # NaN sorts above infinity
+
+    def number(c: str):
+        return F.when(~F.isnan(c), F.col(c))
+
+    placed = finite("longitude") & finite("latitude")
+    before = Window.partitionBy("icao24").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(placed, F.struct("at", "latitude", "longitude")), ignorenulls=True).over(before)
+    steps = states.select("*", placed.alias("placed"), last.alias("last")).select(
+        F.col("icao24").alias("aircraft"), idiv("at", LEG_SLOT_S).alias("state_slot"), "at", "placed", "baro_altitude", "velocity",
+        F.when(F.col("placed"), F.col("last.at")).alias("last_at"),
+        F.when(F.col("placed"), distance_km("last.latitude", "last.longitude", "latitude", "longitude")).alias("step_km"))
+    # slots outside the recorded time hold no states: a wrong time in a departure opens no endless range
+    span = read_table(spark, data_dir, "flight_states").agg(F.min("response_time"), F.max("response_time")).first()
+    low, high = (F.lit(t or 0).cast("long") for t in span)
+    first, final = (idiv(t, LEG_SLOT_S) for t in (F.greatest("first_seen", low), F.least("last_seen", high)))
+    slots = F.when(first <= final, F.sequence(first, final)).otherwise(F.array(first))
+    flown = departures.withColumn("slot", F.explode(slots)).join(
+        steps, (F.col("icao24") == F.col("aircraft")) & (F.col("slot") == F.col("state_slot"))
+        & F.col("at").between(F.col("first_seen"), F.col("last_seen")), "left")
+    return flown.groupBy(*leg).agg(
+        F.count("at").alias("states"),
+        F.count_if("placed").alias("positions"),
+        F.coalesce(F.sum(F.when(F.col("last_at") >= F.col("first_seen"), F.col("step_km"))), F.lit(0.0)).alias("distance_km"),
+        F.max(number("baro_altitude")).alias("max_altitude"),
+        F.avg(number("velocity")).alias("mean_velocity"))

@@ -184,6 +184,31 @@ def costliest_prompts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     ).limit(k).select("trace_id", "model", "input_tokens", "output_tokens", "user_message")
 
 
+def llm_calls(spark: SparkSession, data_dir: str, input_price: float = INPUT_PRICE, output_price: float = OUTPUT_PRICE) -> DataFrame:
+    """Every LLM call with its messages in order, model, tokens, cost, duration and outcome; copies count once."""
+    records = read_table(spark, data_dir, "log_records").where(F.col("scope_name") == spans_source.LLM_SCOPE)
+    columns = [c for c in records.columns if c != "log_attributes"]
+    records = records.select(*columns, F.array_sort(F.map_entries("log_attributes")).alias("attributes")).distinct()
+
+    def message(record):
+        role, content = spans_source.message_fields(record["body"])
+        return F.struct(role.alias("role"), content.alias("content"))
+
+    in_order = F.array_sort(F.collect_list(F.struct("timestamp", "body")))
+    messages = records.where(F.col("span_id").isNotNull()).groupBy("trace_id", "span_id").agg(in_order.alias("records")).select(
+        "trace_id", "span_id", F.transform("records", message).alias("messages"))
+    calls = llm_spans(spark, data_dir).dropDuplicates(["trace_id", "span_id"]).select(
+        "trace_id", "span_id", F.col("timestamp").alias("started_at"), "service_name", "model",
+        F.col("span_status_code").alias("status"),
+        spans_source.attr("gen_ai.response.finish_reasons").alias("finish_reasons"),
+        (F.col("duration_nano") / 1e6).alias("duration_ms"), "input_tokens", "output_tokens")
+    tokens_in, tokens_out = (F.coalesce(F.col(c), F.lit(0)) for c in ("input_tokens", "output_tokens"))
+    joined = calls.withColumn("cost_usd", (tokens_in * input_price + tokens_out * output_price) / 1e6).join(
+        messages, ["trace_id", "span_id"], "left")
+    empty = F.array().cast(messages.schema["messages"].dataType)
+    return joined.withColumn("messages", F.coalesce("messages", empty))
+
+
 # The same reports as DuckDB SQL, used to check them; tables are registered as views by name.
 LLM_MODEL_USAGE_SQL = """
 WITH llm AS (

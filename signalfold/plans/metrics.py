@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from signalfold.functions.time import minute
 from signalfold.operators import histogram, timeseries
+from signalfold.session import run_folder
 from signalfold.sources import samples as samples_source
+from signalfold.sources.io import upsert_days
 from signalfold.sources.tables import read_table, within
 
 
@@ -23,14 +25,32 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, table: str | None =
     points = read_table(spark, data_dir, "metric_points")
     if table is None:
         return samples_source.upsert_points(points)
-    from signalfold.session import run_folder
-    from signalfold.sources.io import upsert_days
-
     upsert_days(spark, samples_source.keyed_rows(points), table, samples_source.latest_write, "ts",
                 run_folder(spark, "samples_staging"))
     return spark.read.parquet(table).select(*samples_source.SAMPLE_COLUMNS)
 
 
+def write_keyed_samples(spark: SparkSession, data_dir: str, table: str | None = None, batches: int = 2) -> DataFrame:
+    """Land the samples in ``batches`` spans of their arrival time, each written twice, and return the stored table.
+
+    A batch rewrites only the days it holds samples of, and writing it again changes nothing. Without ``table`` the
+    samples go to a fresh folder below ``spark.checkpoint.dir``.
+    """
+    table = table or run_folder(spark, "keyed_samples")
+    points = read_table(spark, data_dir, "metric_points")
+    arrived = F.unix_micros("received_at")
+    first, last = points.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return samples_source.keyed_rows(points).withColumn("day", F.to_date("ts"))
+    cuts = [first + (last - first) * i // batches for i in range(batches)] + [last + 1]
+    for _ in range(2):
+        for low, high in zip(cuts, cuts[1:]):
+            batch = points.where((F.col("received_at") >= F.timestamp_micros(F.lit(low))) & (F.col("received_at") < F.timestamp_micros(F.lit(high))))
+            upsert_days(spark, samples_source.keyed_rows(batch), table, samples_source.latest_write, "ts",
+                        run_folder(spark, "samples_staging"))
+    return spark.read.parquet(table).select("series_id", "metric", "labels", "ts", "value", "received_at", "day")
+
+
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     # The metric filter runs before the upsert shuffle and reaches the Parquet scan.
     points = read_table(spark, data_dir, "metric_points").where(F.col("metric") == metric)
