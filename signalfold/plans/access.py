@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from signalfold.functions.text import contains_word
 from signalfold.functions.time import minute
 from signalfold.session import run_folder
 from signalfold.sources import logs
-from signalfold.sources.tables import read_table
+from signalfold.sources.io import declare_table, expire_days, table_exists
+from signalfold.sources.tables import read_schema, read_table
 from signalfold.streaming import ingest
+from signalfold.streaming.sinks import overwrite_partitions, run_available, stream_table
 
 PROXY_SOURCE = "proxy-access"
 COMMON_SOURCE = "apache-access"
@@ -119,11 +124,9 @@ def ingest_bulk_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accepted(bulk_log(spark, data_dir), logs.BULK_LOG_COLUMNS)
 
 
-def ingest_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generic JSON log landing: one column per top-level key, plus host and ingest time."""
-    lines = read_table(spark, data_dir, "server_logs")
-    columns = logs.json_log_columns(lines, "message", "line_no")
-    return logs.parse_json_logs(lines, columns, "message", keep_before=["host"], keep_after=["ingest_time"])
+def ingest_json_logs(spark: SparkSession, data_dir: str, keys: list[tuple[str, bool]] = logs.JSON_LOG_KEYS) -> DataFrame:
+    """Generic JSON log landing: one column for each of ``keys`` (a name, and whether it holds numbers), plus host and ingest time."""
+    return logs.parse_json_logs(read_table(spark, data_dir, "server_logs"), keys, "message", keep_before=["host"], keep_after=["ingest_time"])
 
 
 # --- one access table from three presets -------------------------------------------------------
@@ -213,6 +216,38 @@ def access_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ACCESS_STATISTICS.batch(access_lines(spark, data_dir))
 
 
+def access_history(spark: SparkSession, data_dir: str, now: datetime = datetime(2026, 4, 5, tzinfo=timezone.utc), ttl_days: int = 30,
+                   root: str | None = None) -> DataFrame:
+    """Daily access statistics over all time, from the stored per-minute rollup, beside the raw rows still kept.
+
+    The stream adds each batch to the rollup and to the raw log table; then raw rows older than ``ttl_days`` before ``now`` are
+    removed. The rollup keeps every window, so the statistics outlive the rows. Pass the same ``root`` again to go on from there.
+    """
+    from signalfold.streaming.flows import ACCESS_STATISTICS
+
+    root = root or run_folder(spark, "access_history")
+    raw, cutoff = f"{root}/access_log", now - timedelta(days=ttl_days)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ACCESS_STATISTICS.write_batch(batch, batch_id, root)
+        rows = _accepted(logs.parse_access_log(batch), logs.ACCESS_LOG_COLUMNS)
+        overwrite_partitions(rows.select("*", F.to_date("access_time").alias("day"), F.lit(batch_id).alias("batch_id")), raw, ["day", "batch_id"])
+
+    run_available(stream_table(spark, ingest.access_lines_source(data_dir)), write, f"{root}/_checkpoint")
+    rollup = ACCESS_STATISTICS.stored(spark, root, read_schema(spark, data_dir, "access_lines"))
+    statistics = rollup.groupBy(F.to_date("time_window").alias("day"), "status").agg(
+        F.sum("total_logs").alias("total_logs"), F.min("min_size").alias("min_size"), F.max("max_size").alias("max_size"),
+        F.try_divide(F.sum("sum_size"), F.sum("count_size")).alias("avg_size"), F.sum("high_size_count").alias("high_size_count"))
+    if not table_exists(spark, raw):
+        return statistics.withColumn("raw_rows", F.lit(0).cast("long"))
+    name, schema = f"access_log_{uuid.uuid4().hex}", spark.read.parquet(raw).schema
+    declare_table(spark, name, raw, lifetime=f"{ttl_days} days")
+    expire_days(spark, name, "access_time", cutoff, run_folder(spark, "access_log_staging"))
+    spark.sql(f"DROP TABLE {name}")  # the catalog entry only: the files lie outside the warehouse
+    kept = spark.read.schema(schema).parquet(raw).where(F.col("day") >= F.lit(cutoff.date())).groupBy("day", "status").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return statistics.join(kept, ["day", "status"], "left").withColumn("raw_rows", F.coalesce("raw_rows", F.lit(0)))
+
+
 def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of proxied requests per client platform (the agent text between " (" and "; ").
 

@@ -94,12 +94,11 @@ def rollup_sketches(table: DataFrame, keys: list[str], width_s: float) -> DataFr
 
 def rollup_latency_sketches(spark: SparkSession, data_dir: str, width_s: float = 3600,
                             sketches: DataFrame | None = None) -> DataFrame:
-    """Per model and coarser window, quantiles read from the merged per-minute sketches (raw spans are
-    not revisited once the minute sketches exist)."""
-    if sketches is None:
-        from signalfold.sources.tables import read_table
+    """Per model and coarser window, quantiles read from the merged per-minute sketches.
 
-        sketches = flows.MODEL_LATENCY_1M.batch(read_table(spark, data_dir, "trace_spans"))
+    Only stored sketch rows are read: ``sketches``, or else the table that :func:`model_latency_sketches` keeps.
+    """
+    sketches = model_latency_sketches(spark, data_dir) if sketches is None else sketches
     rolled = rollup_sketches(sketches, ["model"], width_s)
     out = flows.with_quantiles(rolled, ["model"], MODEL_QUANTILES)
     return out.select("model", "time_window", "request_count", *MODEL_QUANTILES)

@@ -96,7 +96,8 @@ def merge_sources(*dfs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table was written at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -119,7 +120,7 @@ def upsert_days(spark: SparkSession, rows: DataFrame, path: str, merge, ts: str,
     days = [r["day"] for r in new.select("day").distinct().collect()]  # one row per day: bounded by the time span
     if not days:
         return
-    if _exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col("day").isin(*days)).drop("day")
         merged = merge(stored.unionByName(rows, allowMissingColumns=True))
     else:
@@ -161,20 +162,21 @@ def expire_days(spark: SparkSession, table: str, ts: str, cutoff, staging: str)
     stored = spark.table(table)
     data_cols = [c for c in stored.columns if c != "day"]
     boundary = cutoff.date()
+    finer = "".join(f", {c.name}" for c in spark.catalog.listColumns(table) if c.isPartition and c.name != "day")  # partitions within a day
     days = sorted(r["day"] for r in stored.select("day").distinct().where(F.col("day") <= F.lit(boundary)).collect())
     empty = spark.createDataFrame([], stored.select(*data_cols).schema)
     empty.createOrReplaceTempView("_expired_day_rows")
     changed = []
     for day in days:
         if day < boundary:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day}') SELECT * FROM _expired_day_rows")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day}'{finer}) SELECT * FROM _expired_day_rows")
             changed.append(day)
     if boundary in days:
         day_rows = stored.where(F.col("day") == F.lit(boundary))
         if day_rows.where(F.col(ts) < F.lit(cutoff)).limit(1).count() > 0:
             day_rows.where(F.col(ts) >= F.lit(cutoff)).select(*data_cols).write.mode("overwrite").parquet(staging)
             spark.read.parquet(staging).createOrReplaceTempView("_kept_day_rows")
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{boundary}') SELECT * FROM _kept_day_rows")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{boundary}'{finer}) SELECT * FROM _kept_day_rows")
             changed.append(boundary)
     spark.catalog.refreshTable(table)
     return changed

@@ -124,10 +124,9 @@ def _access_time(text: Column) -> Column:
 # ---------------------------------------------------------------------------------------------
 # Combined access log, strict form: the stream ingest of the access-log topic.
 
-COMBINED_STRICT = (
-    "^(\\S+) \\S+ \\S+ \\[([0-9]{2}/(?:" + MONTHS + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\\s[+-][0-9]{4})\\] "
-    '"(\\S+)\\s+(\\S+)\\s+(\\S+)" ([0-9]{3}) ([0-9]+) "([^"]*)" "([^"]*)".*\\z'
-)
+# Five fields end at single spaces: client, identity, user and the two halves of the time. The quoted parts follow.
+ACCESS_TIME_TEXT = "^\\[[0-9]{2}/(" + MONTHS + ")/[0-9]{4}(:[0-9]{2}){3} [+-][0-9]{4}\\]\\z"
+REQUEST_AND_AGENT = '(?s)^"(\\S+)\\s+(\\S+)\\s+(\\S+)" ([0-9]{3}) ([0-9]+) "[^"]*" "([^"]*)".*\\z'
 ACCESS_LOG_COLUMNS = ["access_time", "client", "method", "uri", "protocol", "status", "size", "agent"]
 
 
@@ -139,15 +138,19 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
     """
     keep = keep or []
     line = F.col(line_col)
-    m = with_groups(lines, line, COMBINED_STRICT, 9)
+    head = lines.select("*", F.split(line, " ", 6).alias("_head"))
+    m = with_groups(head, F.get("_head", 5), REQUEST_AND_AGENT, 6)
+    time_text = F.concat_ws(" ", F.get("_head", 3), F.get("_head", 4))
+    spaceless = F.forall(F.slice("_head", 1, 3), lambda field: field.rlike("^\\S+\\z"))
     typed = m.select(
         *keep,
         line.alias("raw_line"),
-        (F.col("_g_ok") & ~line.rlike("[\\r\\n]")).alias("_ok"),
-        _access_time(group(2)).alias("_time"),
-        *[group(i).alias(n) for i, n in ((1, "client"), (3, "method"), (4, "uri"), (5, "protocol"), (9, "agent"))],
-        group(6).try_cast("int").alias("status"),
-        group(7).try_cast("double").alias("size"),
+        F.coalesce(F.col("_g_ok") & spaceless & time_text.rlike(ACCESS_TIME_TEXT) & ~line.rlike("[\\r\\n]"), F.lit(False)).alias("_ok"),
+        _access_time(F.btrim(time_text, F.lit("[]"))).alias("_time"),
+        F.get("_head", 0).alias("client"),
+        *[group(i).alias(n) for i, n in ((1, "method"), (2, "uri"), (3, "protocol"), (6, "agent"))],
+        group(4).try_cast("int").alias("status"),
+        group(5).try_cast("double").alias("size"),
     )
     reason = _reason(
         (F.col("raw_line").isNotNull(), "empty line"),
@@ -387,23 +390,8 @@ def parse_server_log(lines: DataFrame, message_col: str = "message", keep: list[
     )
 
 
-def json_log_columns(lines: DataFrame, message_col: str = "message", order_col: str = "line_no") -> list[tuple[str, bool]]:
-    """Top-level keys found across JSON log lines, each with whether any of its values is a JSON number.
-
-    Keys are ordered by their mean position inside the objects, then by first appearance, so a few
-    lines missing a key do not reorder the columns. One entry per distinct key, so the result is small.
-    """
-    v = F.try_parse_json(F.col(message_col))
-    objects = lines.where(variant_type(v).startswith("OBJECT")).select(
-        F.col(order_col).alias("_order"), F.posexplode(F.try_variant_get(v, "$", "map<string,variant>"))
-    )
-    keys = objects.groupBy("key").agg(
-        F.avg("pos").alias("_pos"),
-        F.min("_order").alias("_first"),
-        F.max(is_json_number(variant_type(F.col("value"))).cast("int")).alias("_numeric"),
-    )
-    rows = keys.orderBy("_pos", "_first", "key").collect()
-    return [(r["key"], bool(r["_numeric"])) for r in rows]
+# Keys that the application logs, in the order of the table's columns, and whether they hold numbers.
+JSON_LOG_KEYS = [("trace_id", False), ("payload_size", True), ("delay", True), ("timestamp", False), ("worker", False)]
 
 
 def parse_json_logs(lines: DataFrame, columns: list[tuple[str, bool]], message_col: str = "message",

@@ -1,15 +1,14 @@
 """Continuous aggregations ("flows") with one definition for batch and stream.
 
-A flow is a *partial* aggregate, computed per micro-batch, and a *merge* that combines partial rows
-into the final table. Each micro-batch writes its partial rows to its own ``batch_id`` folder with
-overwrite (a retry replaces itself) and the stream checkpoint never replays a committed batch, so
-the table read back — ``merge`` over all partial rows — equals one uninterrupted run, and equals the
-batch form ``merge(partial(all rows))``.
-
-No window state lives in Spark: late rows always reach their window, whatever the expiry, and the
-expiry (``expire_after``) only decides when a window's partial rows may be compacted into one row.
-Partial rows are tiny (one per key and window per batch), so reading them stays cheap; compaction
-rewrites closed windows with :func:`compact` when the number of batch folders grows.
+A flow is a *partial* aggregate, computed per micro-batch, and a *merge* that combines partial rows into the stored table: one
+row per key and window, partitioned by day. Each micro-batch
+
+1. writes its partial rows to ``parts/day=…/batch_id=N`` with overwrite, so a retried batch replaces itself, and
+2. merges all partial rows of the days it touched and overwrites those days of the table.
+
+Both steps give the same files when they run again, so a restart or a retry changes nothing, and the table equals the batch form
+``merge(partial(all rows))``. No window state is held between batches: a late row reaches its window however old it is, and costs
+a rewrite of that one day.
 """
 
 from __future__ import annotations
@@ -17,44 +16,61 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
 from signalfold.functions.time import bucket
 from signalfold.operators import sketch
 from signalfold.sources import logs
 from signalfold.sources import spans as spans_source
-from signalfold.streaming.sinks import batch_writer, read_batches, run_available, stream_table
+from signalfold.streaming.sinks import overwrite_partitions, read_partitions, run_available, stream_table
 
-PARTIALS = "partials"
+PARTS = "parts"
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A continuous aggregation: rows → partial rows (per batch) → merged table."""
+    """A continuous aggregation: rows → partial rows (per batch) → stored table → what readers see."""
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
-    expire_after: str | None = None
+    report: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     def batch(self, source: DataFrame) -> DataFrame:
-        return self.merge(self.partial(self.prepare(source)))
-
-    def run_stream(self, spark: SparkSession, source_path: str, root: str, checkpoint: str) -> None:
-        writer = batch_writer({PARTIALS: lambda df: df}, root, transform=lambda b: self.partial(self.prepare(b)))
-        run_available(stream_table(spark, source_path), writer, checkpoint)
+        return self.report(self.merge(self.partial(self.prepare(source))))
+
+    def write_batch(self, batch: DataFrame, batch_id: int, root: str) -> None:
+        """Add one micro-batch to the table below ``root``; the same batch again changes nothing."""
+        spark, parts = batch.sparkSession, f"{root}/{PARTS}"
+        rows = self.partial(self.prepare(batch)).select("*", F.to_date("time_window").alias("day"), F.lit(batch_id).alias("batch_id"))
+        schema = rows.schema
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # one row per key and window of the batch
+        try:
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            overwrite_partitions(rows, parts, ["day", "batch_id"])
+        finally:
+            rows.unpersist()
+        if days:
+            touched = spark.read.schema(schema).option("basePath", parts).parquet(*[f"{parts}/day={day}" for day in days])
+            merged = self.merge(touched.drop("day", "batch_id"))
+            overwrite_partitions(merged.withColumn("day", F.to_date("time_window")), f"{root}/{self.name}", ["day"])
+
+    def run_stream(self, spark: SparkSession, source_path: str, root: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> None:
+        stream = stream_table(spark, source_path, max_files_per_trigger)
+        run_available(stream, lambda batch, batch_id: self.write_batch(batch, batch_id, root), checkpoint)
+
+    def stored(self, spark: SparkSession, root: str, source_schema) -> DataFrame:
+        """The stored table: one row per key and window."""
+        schema = self.merge(self.partial(self.prepare(spark.createDataFrame([], source_schema)))).schema
+        return read_partitions(spark, f"{root}/{self.name}", schema, StructField("day", DateType()))
 
     def read(self, spark: SparkSession, root: str, source_schema) -> DataFrame:
-        empty = spark.createDataFrame([], source_schema)
-        schema = self.partial(self.prepare(empty)).schema
-        return self.merge(read_batches(spark, root, PARTIALS, schema))
-
-
-def compact(spark: SparkSession, flow: Flow, root: str, source_schema, out: str) -> None:
-    """Write the merged partial rows of ``root`` as one table at ``out`` (a new location)."""
-    flow.read(spark, root, source_schema).write.mode("overwrite").parquet(out)
+        return self.report(self.stored(spark, root, source_schema))
 
 
 # --- access statistics --------------------------------------------------------------------------
@@ -81,13 +97,19 @@ def _access_merge(parts: DataFrame) -> DataFrame:
         F.sum("total_logs").cast("long").alias("total_logs"),
         F.min("min_size").alias("min_size"),
         F.max("max_size").alias("max_size"),
-        (F.sum("sum_size") / F.sum("count_size")).alias("avg_size"),
+        F.sum("sum_size").alias("sum_size"),
+        F.sum("count_size").alias("count_size"),
         F.sum("high_size_count").cast("double").alias("high_size_count"),
         F.max("update_at").alias("update_at"),
     )
 
 
-ACCESS_STATISTICS = Flow("access_statistics", _access_prepare, _access_partial, _access_merge)
+def _access_report(stored: DataFrame) -> DataFrame:
+    return stored.select("status", "time_window", "total_logs", "min_size", "max_size",
+                         F.try_divide("sum_size", "count_size").alias("avg_size"), "high_size_count", "update_at")
+
+
+ACCESS_STATISTICS = Flow("access_statistics", _access_prepare, _access_partial, _access_merge, _access_report)
 
 
 # --- LLM token usage, status and latency --------------------------------------------------------
@@ -114,7 +136,7 @@ def _token_merge(parts: DataFrame) -> DataFrame:
     )
 
 
-TOKEN_USAGE_1M = Flow("token_usage_1m", _llm_prepare, _token_partial, _token_merge, expire_after="24h")
+TOKEN_USAGE_1M = Flow("token_usage_1m", _llm_prepare, _token_partial, _token_merge)
 
 
 def _status_partial(rows: DataFrame) -> DataFrame:
@@ -129,7 +151,7 @@ def _status_merge(parts: DataFrame) -> DataFrame:
     )
 
 
-MODEL_STATUS_1M = Flow("model_status_1m", _llm_prepare, _status_partial, _status_merge, expire_after="24h")
+MODEL_STATUS_1M = Flow("model_status_1m", _llm_prepare, _status_partial, _status_merge)
 
 
 def _sketch_partial(keys: list[str], width_s: float, count_col: str | None):
@@ -180,16 +202,16 @@ def scope_prepare(scope: str):
 
 
 MODEL_LATENCY_1M = Flow("model_latency_1m", _llm_prepare, _sketch_partial(["model"], 60, "request_count"),
-                        _sketch_merge(["model"], "request_count"), expire_after="24h")
+                        _sketch_merge(["model"], "request_count"))
 HTTP_LATENCY_30S = Flow("http_latency_30s", _server_prepare, _sketch_partial(["span_name"], 30, "request_count"),
-                        _sketch_merge(["span_name"], "request_count"), expire_after="1h")
+                        _sketch_merge(["span_name"], "request_count"))
 DEFAULT_SCOPE = "opentelemetry.instrumentation.django"
 
 
 def scope_latency_flow(scope: str = DEFAULT_SCOPE) -> Flow:
     """The 30-second latency sketch flow for one instrumentation scope."""
     return Flow("scope_latency_30s", scope_prepare(scope), _sketch_partial(["span_name"], 30, None),
-                _sketch_merge(["span_name"], None), expire_after="30m")
+                _sketch_merge(["span_name"], None))
 
 
 # --- span throughput -----------------------------------------------------------------------------
@@ -208,8 +230,7 @@ def _throughput_merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("span_name", "span_kind", "time_window").agg(F.sum("total_count").cast("long").alias("total_count"))
 
 
-OPERATION_THROUGHPUT_30S = Flow("operation_throughput_30s", _all_spans, _throughput_partial, _throughput_merge,
-                                expire_after="1h")
+OPERATION_THROUGHPUT_30S = Flow("operation_throughput_30s", _all_spans, _throughput_partial, _throughput_merge)
 
 
 def token_usage_batch(spans: DataFrame) -> DataFrame:

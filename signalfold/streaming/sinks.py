@@ -50,16 +50,25 @@ def run_available(stream: DataFrame, writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """All batches of one sink table, without the batch column; empty when nothing was written."""
-    path = f"{root}/{name}"
+def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write ``df`` so that it replaces the partitions it holds rows of and leaves all others alone."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partition: StructField) -> DataFrame:
+    """A table partitioned by one column, without that column; empty when nothing was written yet."""
     try:
-        df = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+        df = spark.read.schema(StructType([*schema.fields, partition])).parquet(path)
     except Exception as err:  # the folder does not exist until the first batch is written
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return df.drop(BATCH_COLUMN)
+    return df.drop(partition.name)
+
+
+def read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """All batches of one sink table, without the batch column; empty when nothing was written."""
+    return read_partitions(spark, f"{root}/{name}", schema, StructField(BATCH_COLUMN, LongType()))
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
