@@ -394,20 +394,22 @@ def parse_server_log(lines: DataFrame, message_col: str = "message", keep: list[
 JSON_LOG_KEYS = [("trace_id", False), ("payload_size", True), ("delay", True), ("timestamp", False), ("worker", False)]
 
 
-def parse_json_logs(lines: DataFrame, columns: list[tuple[str, bool]], message_col: str = "message",
-                    keep_before: list[str] | None = None, keep_after: list[str] | None = None) -> DataFrame:
-    """JSON log lines → one column per top-level key; rows that are not one JSON object are dropped.
+def is_json_object(message_col: str) -> Column:
+    """True when the text is one JSON object; null when it is no JSON."""
+    return variant_type(F.try_parse_json(F.col(message_col))).startswith("OBJECT")
 
-    Keys holding numbers become doubles (a quoted number converts, other values are null); the rest
-    stay text, including the event's own timestamp.
-    """
+
+def json_values(keys: list[tuple[str, bool]], message_col: str) -> list[Column]:
+    """The values of top-level JSON keys: numbers as doubles (a quoted number converts, other values are null), the rest as text."""
     v = F.try_parse_json(F.col(message_col))
-    cols = []
-    for key, numeric in columns:
+    values = []
+    for key, numeric in keys:
         path = "$['" + key.replace("'", "\\'") + "']"
-        if numeric:
-            number, _ = json_double(F.try_variant_get(v, path, "variant"))
-            cols.append(number.alias(key))
-        else:
-            cols.append(F.try_variant_get(v, path, "string").alias(key))
-    return lines.where(variant_type(v).startswith("OBJECT")).select(*(keep_before or []), *cols, *(keep_after or []))
+        values.append((json_double(F.try_variant_get(v, path, "variant"))[0] if numeric else F.try_variant_get(v, path, "string")).alias(key))
+    return values
+
+
+def parse_json_logs(lines: DataFrame, keys: list[tuple[str, bool]], message_col: str = "message",
+                    keep_before: list[str] | None = None, keep_after: list[str] | None = None) -> DataFrame:
+    """JSON log lines → one column for each key; rows that are not one JSON object are dropped."""
+    return lines.where(is_json_object(message_col)).select(*(keep_before or []), *json_values(keys, message_col), *(keep_after or []))
