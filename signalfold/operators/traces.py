@@ -1,13 +1,11 @@
 """Trace trees from flat span rows.
 
-:func:`span_tree` walks every span up its parent chain with one equi-join per level, all spans at
-once. Each round joins the current top of every unfinished chain to its parent on
-``(trace_id, span_id)``; a chain stops at a span with no parent id, at a parent that was never
-exported (an orphan), or where the next parent is already on the path (a loop is cut there, and
-the span reached last becomes the root). Rounds are as many as the deepest chain; the lineage is cut
-with ``checkpoint()`` after every round, so a long chain never builds an unbounded plan, and the
-checkpoint folder is the cluster's shared ``spark.checkpoint.dir``. Joins are on the unique span key,
-so a large trace spreads over tasks like any other.
+:func:`span_tree` keeps for every span the chain of spans from it upwards and the next parent to go on with. Each round joins
+the open chains to the chain of that parent, so chains double in length and the rounds grow with the logarithm of the depth. A
+chain ends at a span with no parent id or at a parent that was never exported (an orphan). A chain that holds a span twice runs in
+a loop: it is cut before the repeat, and the span reached last becomes the root. The lineage is cut with ``checkpoint()`` after
+every round, in the cluster's shared ``spark.checkpoint.dir``. Joins are on the unique span key, so a large trace spreads over
+tasks like any other.
 """
 
 from __future__ import annotations
@@ -21,53 +19,31 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
     return spans.select("trace_id", "span_id", "parent_span_id", "start_ns").dropDuplicates(["trace_id", "span_id"])
 
 
-def span_tree(spans: DataFrame, checkpoint_each_round: bool = True) -> DataFrame:
+def span_tree(spans: DataFrame) -> DataFrame:
     """Every distinct span placed in its trace tree: depth, root, path of span ids, offset from the root and an orphan flag."""
-    nodes = distinct_spans(spans).cache()
-    parent = F.col("parent_span_id")
-    has_parent_id = parent.isNotNull() & (parent != "")
-    lookup = nodes.select(
-        F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"), F.col("parent_span_id").alias("_p")
-    )
-    start = nodes.join(lookup, (nodes["trace_id"] == lookup["_t"]) & (nodes["parent_span_id"] == lookup["_s"]), "left")
-    # chain state: the span, its current top, the path from the top down to the span, and whether it goes on
-    active = start.select(
+    nodes = distinct_spans(spans)
+    present = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("found"))
+    names_parent = F.coalesce(F.col("parent_span_id") != "", F.lit(False))
+    chains = nodes.join(present, ["trace_id", "parent_span_id"], "left").select(
         "trace_id", "span_id", "parent_span_id", "start_ns",
-        (has_parent_id & F.col("_s").isNull()).alias("orphan"),
-        F.col("span_id").alias("top"),
-        F.col("parent_span_id").alias("top_parent"),
-        F.array("span_id").alias("path"),
-        (has_parent_id & F.col("_s").isNotNull()).alias("active"),
-    )
-    finished = []
-    while True:
-        if checkpoint_each_round:
-            active = active.checkpoint()
-        finished.append(active.where(~F.col("active")))
-        moving = active.where(F.col("active"))
-        if moving.isEmpty():
-            break
-        step = moving.join(lookup, (moving["trace_id"] == lookup["_t"]) & (moving["top_parent"] == lookup["_s"]), "left")
-        loops = F.array_contains(F.col("path"), F.col("top_parent"))
-        found = F.col("_s").isNotNull() & ~loops
-        next_parent = F.col("_p")
-        active = step.select(
-            "trace_id", "span_id", "parent_span_id", "start_ns", "orphan",
-            F.when(found, F.col("top_parent")).otherwise(F.col("top")).alias("top"),
-            F.when(found, next_parent).otherwise(F.col("top_parent")).alias("top_parent"),
-            F.when(found, F.concat(F.array(F.col("top_parent")), F.col("path"))).otherwise(F.col("path")).alias("path"),
-            (found & next_parent.isNotNull() & (next_parent != "")).alias("active"),
-        )
-    state = finished[0]
-    for part in finished[1:]:
-        state = state.unionByName(part)
-    roots = nodes.select(F.col("trace_id").alias("_rt"), F.col("span_id").alias("_rs"), F.col("start_ns").alias("_root_ns"))
-    out = state.join(roots, (state["trace_id"] == roots["_rt"]) & (state["top"] == roots["_rs"]), "left")
-    return out.select(
+        (names_parent & F.col("found").isNull()).alias("orphan"),
+        F.array("span_id").alias("chain"),
+        F.when(names_parent & F.col("found"), F.col("parent_span_id")).alias("next"),
+    ).checkpoint()
+    while not (still_open := chains.where(F.col("next").isNotNull())).isEmpty():
+        onward = chains.select("trace_id", F.col("span_id").alias("next"), F.col("chain").alias("more"), F.col("next").alias("after"))
+        longer = still_open.join(onward, ["trace_id", "next"]).withColumn("whole", F.concat("chain", "more"))
+        once = F.array_distinct("whole")  # after the first repeat a chain only repeats
+        longer = longer.select(
+            "trace_id", "span_id", "parent_span_id", "start_ns", "orphan", once.alias("chain"),
+            F.when(F.size(once) == F.size("whole"), F.col("after")).alias("next"))
+        chains = chains.where(F.col("next").isNull()).unionByName(longer).checkpoint()
+    roots = nodes.select("trace_id", F.col("span_id").alias("root_span_id"), F.col("start_ns").alias("root_ns"))
+    return chains.withColumn("root_span_id", F.element_at("chain", -1)).join(roots, ["trace_id", "root_span_id"], "left").select(
         "trace_id", "span_id", "parent_span_id",
-        (F.size("path") - 1).cast("int").alias("depth"),
-        F.col("top").alias("root_span_id"),
-        F.array_join("path", "/").alias("path"),
-        ((F.col("start_ns") - F.col("_root_ns")) / 1e6).alias("offset_ms"),
+        (F.size("chain") - 1).cast("int").alias("depth"),
+        "root_span_id",
+        F.array_join(F.reverse("chain"), "/").alias("path"),
+        ((F.col("start_ns") - F.col("root_ns")) / 1e6).alias("offset_ms"),
         "orphan",
     )

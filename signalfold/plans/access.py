@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from signalfold.functions.text import contains_word
 from signalfold.functions.time import minute
 from signalfold.session import run_folder
 from signalfold.sources import logs
-from signalfold.sources.io import declare_table, expire_days, table_exists
+from signalfold.sources.io import expire_stored, table_exists
 from signalfold.sources.tables import read_schema, read_table
 from signalfold.streaming import ingest
 from signalfold.streaming.sinks import overwrite_partitions, run_available, stream_table
@@ -240,11 +239,8 @@ def access_history(spark: SparkSession, data_dir: str, now: datetime = datetime(
         F.try_divide(F.sum("sum_size"), F.sum("count_size")).alias("avg_size"), F.sum("high_size_count").alias("high_size_count"))
     if not table_exists(spark, raw):
         return statistics.withColumn("raw_rows", F.lit(0).cast("long"))
-    name, schema = f"access_log_{uuid.uuid4().hex}", spark.read.parquet(raw).schema
-    declare_table(spark, name, raw, lifetime=f"{ttl_days} days")
-    expire_days(spark, name, "access_time", cutoff, run_folder(spark, "access_log_staging"))
-    spark.sql(f"DROP TABLE {name}")  # the catalog entry only: the files lie outside the warehouse
-    kept = spark.read.schema(schema).parquet(raw).where(F.col("day") >= F.lit(cutoff.date())).groupBy("day", "status").agg(F.count(F.lit(1)).alias("raw_rows"))
+    left = expire_stored(spark, raw, "access_time", cutoff, f"{ttl_days} days", run_folder(spark, "access_log_staging"))
+    kept = left.where(F.col("day") >= F.lit(cutoff.date())).groupBy("day", "status").agg(F.count(F.lit(1)).alias("raw_rows"))
     return statistics.join(kept, ["day", "status"], "left").withColumn("raw_rows", F.coalesce("raw_rows", F.lit(0)))
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from signalfold.functions.text import round_half_away
 from signalfold.functions.time import minute
 from signalfold.operators.percentiles import approx_percentiles, exact_percentiles
+from signalfold.session import run_folder
 from signalfold.sources import edge as edge_source
+from signalfold.sources.io import expire_stored, table_exists, write_append
 from signalfold.sources.tables import read_table, within
 
 # Parameters of the per-location stats endpoint: location code pattern, window limits in minutes.
@@ -216,13 +218,19 @@ def colo_stats(spark: SparkSession, data_dir: str, colo: str = "DEV", window=Non
     return out.orderBy(F.col("p95_ms").desc_nulls_last(), F.col("path_group").asc()).limit(k)
 
 
-def apply_edge_retention(spark: SparkSession, data_dir: str, now=DEFAULT_RETENTION_NOW) -> DataFrame:
-    """The edge event table after enforcing its 30-day lifetime at ``now``."""
-    kept = edge_source.apply_retention(edge_events(spark, data_dir), now)
-    return kept.select(
-        "ts", "colo", "country", "http_method", "path_group", "http_status", "latency_ms", "bytes_out", "cf_ray", "ua",
-        "full_path",
-    )
+def apply_edge_retention(spark: SparkSession, data_dir: str, now=DEFAULT_RETENTION_NOW, table: str | None = None) -> DataFrame:
+    """Enforce the 30-day lifetime of the stored edge event table at ``now`` and return what it then holds.
+
+    Only days with expired events are dropped or rewritten. Without ``table`` the events are first stored by day in a fresh folder.
+    """
+    columns = ["ts", "colo", "country", "http_method", "path_group", "http_status", "latency_ms", "bytes_out", "cf_ray", "ua", "full_path"]
+    if table is None:
+        table = run_folder(spark, "edge_events")
+        write_append(edge_events(spark, data_dir).select(*columns), table, "ts", ["colo"])
+    if not table_exists(spark, table):
+        return edge_events(spark, data_dir).select(*columns).limit(0)
+    return expire_stored(spark, table, "ts", edge_source.retention_cutoff(now), f"{edge_source.EDGE_TTL.days} days",
+                         run_folder(spark, "edge_staging")).select(*columns)
 
 
 # Line-protocol layout of an edge event: measurement, tag columns, and field columns with their kind.
@@ -296,9 +304,6 @@ SELECT count(*) AS requests, round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms
        count(DISTINCT colo) AS colos
 FROM ev
 """
-
-
-EDGE_EVENTS_TABLE = "edge_events"
 EDGE_LIFETIME = "30 days"
 
 
@@ -357,13 +362,3 @@ WITH ev AS ({SHAPED_EDGE_EVENTS_SQL})
 SELECT country, count(*) AS requests, round(avg(latency_ms), 1) AS avg_latency_ms
 FROM ev GROUP BY 1 ORDER BY requests DESC, country LIMIT 20
 """
-
-
-def expire_edge_events(spark: SparkSession, table: str = EDGE_EVENTS_TABLE, now=DEFAULT_RETENTION_NOW) -> list:
-    """Drop edge events older than the table's declared lifetime (30 days) at ``now`` from the stored,
-    day-partitioned catalog table; only expired days and the day holding the cutoff are rewritten."""
-    from signalfold.session import run_folder
-    from signalfold.sources.io import expire_days
-
-    cutoff = edge_source.retention_cutoff(now)
-    return expire_days(spark, table, "ts", cutoff, run_folder(spark, "edge_retention_staging"))

@@ -2,7 +2,7 @@
 
 Shaping is a narrow projection (no shuffle): defaults for missing location fields, a bounded route
 group for tagging, text cut to the lengths a JavaScript worker keeps, and a safe byte count.
-The table is append-only with a 30-day lifetime; see :func:`apply_retention`.
+The table is append-only with a 30-day lifetime; see :func:`retention_cutoff`.
 """
 
 from __future__ import annotations
@@ -54,8 +54,3 @@ def retention_cutoff(now: datetime, ttl: timedelta = EDGE_TTL) -> datetime:
     if now.tzinfo is None:
         now = now.replace(tzinfo=timezone.utc)
     return now - ttl
-
-
-def apply_retention(events: DataFrame, now: datetime, ttl: timedelta = EDGE_TTL) -> DataFrame:
-    """Rows still inside the lifetime: ``ts >= now - ttl``. Idempotent."""
-    return events.where(F.col("ts") >= F.lit(retention_cutoff(now, ttl)))

@@ -6,6 +6,7 @@ time, so day filters prune folders and tag filters skip row groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -180,3 +181,17 @@ def expire_days(spark: SparkSession, table: str, ts: str, cutoff, staging: str)
             changed.append(boundary)
     spark.catalog.refreshTable(table)
     return changed
+
+
+def expire_stored(spark: SparkSession, path: str, ts: str, cutoff, lifetime: str, staging: str) -> DataFrame:
+    """:func:`expire_days` for the day-partitioned table at ``path``, and the table as it then is.
+
+    The catalog entry lasts for this run only; dropping it leaves the files, which lie outside the warehouse.
+    """
+    name, schema = f"expiring_{uuid.uuid4().hex}", spark.read.parquet(path).schema
+    declare_table(spark, name, path, lifetime=lifetime)
+    try:
+        expire_days(spark, name, ts, cutoff, staging)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(schema).parquet(path)

@@ -6,7 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from signalfold.plans import access
+from signalfold.plans import access, edge
+from signalfold.sources.io import write_append
 from signalfold.streaming import flows
 
 
@@ -66,3 +67,20 @@ def test_stored_sketches_stay_small(spark, medium, tmp_path):
     assert len({(r["span_name"], r["time_window"]) for r in rows}) == len(rows)
     assert max(len(r["sketch"]["buckets"]) for r in rows) <= 128
     assert sum(r["sketch"]["count"] for r in rows) == spans.where("span_kind = 'SPAN_KIND_SERVER'").count()
+
+
+def test_edge_table_keeps_later_days(spark, odd, tmp_path):
+    path, now = str(tmp_path / "edge"), datetime(2026, 4, 4, 7, 30, tzinfo=timezone.utc)
+    events = edge.shape_edge_events(spark, odd).drop("ts_ns")
+    write_append(events, path, "ts", ["colo"])
+
+    def later_files():
+        return {str(f) for f in (tmp_path / "edge").rglob("*.parquet") if f.parent.name > "day=2026-03-05"}
+
+    before = later_files()
+    for _ in range(2):  # the second run changes nothing
+        kept = edge.apply_edge_retention(spark, odd, now, path)
+        want = events.where(F.col("ts") >= F.lit(datetime(2026, 3, 5, 7, 30))).select(*kept.columns)
+        assert 0 < kept.count() < events.count()
+        assert sorted(map(str, kept.collect())) == sorted(map(str, want.collect()))
+        assert later_files() == before

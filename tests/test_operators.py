@@ -278,3 +278,21 @@ def test_rows_to_columns_running_total_ratio(spark):
     assert got == [(1, 2.0), (2, 6.0), (2, 6.0), (3, 10.0)]
     r = spark.createDataFrame([(3, 0), (1, 3)], "n int, d int").select(ratio("n", "d", 100, 2).alias("r")).collect()
     assert [x["r"] for x in r] == [300.0, 33.33]
+
+
+def test_span_tree_equals_walking_up(spark):
+    """Random parents, made up for the test: long chains, loops, spans that name themselves and missing parents."""
+    rng = random.Random(5)
+    parent = {str(i): rng.choice([None, "", "gone", str(i), str(rng.randrange(60))]) if i % 7 == 0 else str(max(i - 1, 0)) for i in range(60)}
+    parent |= {f"deep{i}": f"deep{i - 1}" if i else None for i in range(40)}
+    start = {s: n * 1_000_000 for n, s in enumerate(parent)}
+    df = spark.createDataFrame([("t", s, p, start[s]) for s, p in parent.items()] * 2, "trace_id string, span_id string, parent_span_id string, start_ns long")
+    want = set()
+    for span in parent:
+        path = [span]
+        while (up := parent[path[-1]]) in parent and up not in path:
+            path.append(up)
+        orphan = bool(parent[span]) and parent[span] not in parent
+        want.add((span, len(path) - 1, path[-1], "/".join(reversed(path)), (start[span] - start[path[-1]]) / 1e6, orphan))
+    got = traces.span_tree(df).select("span_id", "depth", "root_span_id", "path", "offset_ms", "orphan").collect()
+    assert len(got) == len(parent) and {tuple(r) for r in got} == want
