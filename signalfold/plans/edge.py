@@ -12,6 +12,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField
 
 from signalfold.functions.text import round_half_away
 from signalfold.functions.time import minute
@@ -20,6 +21,7 @@ from signalfold.session import run_folder
 from signalfold.sources import edge as edge_source
 from signalfold.sources.io import expire_stored, table_exists, write_append
 from signalfold.sources.tables import read_table, within
+from signalfold.streaming.sinks import overwrite_partitions, read_partitions, run_available, stream_table
 
 # Parameters of the per-location stats endpoint: location code pattern, window limits in minutes.
 COLO_PATTERN = re.compile(r"[A-Z]{3,4}")
@@ -304,32 +306,31 @@ SELECT count(*) AS requests, round(quantile_cont(latency_ms, 0.95), 1) AS p95_ms
        count(DISTINCT colo) AS colos
 FROM ev
 """
-EDGE_LIFETIME = "30 days"
+
+EDGE_EVENTS_TABLE = "edge_events"
 
 
 def stream_edge_events(spark: SparkSession, source: str, root: str, checkpoint: str) -> None:
-    """Shape edge requests as they arrive and append them to ``root/edge_events``.
+    """Shape edge requests as they arrive and add them to ``root/edge_events``, by day (see :func:`apply_edge_retention`).
 
     Each micro-batch is clustered by location, country and method, then time (rows of one location
     sit together, so location filters skip row groups); a restart resumes from the checkpoint and a
     retried batch replaces its own files.
     """
-    from signalfold.streaming.sinks import batch_writer, run_available, stream_table
 
-    def clustered(batch: DataFrame) -> DataFrame:
-        shaped = edge_source.shape_edge_events(batch)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shaped = edge_source.shape_edge_events(batch).select("*", F.to_date("ts").alias("day"), F.lit(batch_id).alias("batch_id"))
         # range partitions keep locations contiguous and split a busy location over tasks by time
-        return shaped.repartitionByRange(*edge_source.EDGE_CLUSTER_KEYS).sortWithinPartitions(*edge_source.EDGE_CLUSTER_KEYS)
+        keys = ["day", *edge_source.EDGE_CLUSTER_KEYS]
+        overwrite_partitions(shaped.repartitionByRange(*keys).sortWithinPartitions(*keys), f"{root}/{EDGE_EVENTS_TABLE}", ["day", "batch_id"])
 
-    run_available(stream_table(spark, source), batch_writer({EDGE_EVENTS_TABLE: clustered}, root), checkpoint)
+    run_available(stream_table(spark, source), write, checkpoint)
 
 
 def read_edge_events(spark: SparkSession, root: str) -> DataFrame:
     """The edge event table written by :func:`stream_edge_events`."""
-    from signalfold.streaming.sinks import read_batches
-
     schema = edge_source.shape_edge_events(spark.createDataFrame([], read_edge_request_schema())).schema
-    return read_batches(spark, root, EDGE_EVENTS_TABLE, schema)
+    return read_partitions(spark, f"{root}/{EDGE_EVENTS_TABLE}", schema, StructField("day", DateType()), StructField("batch_id", IntegerType()))
 
 
 def read_edge_request_schema() -> str:

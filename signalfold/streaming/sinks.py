@@ -55,15 +55,15 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> Non
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, partition: StructField) -> DataFrame:
-    """A table partitioned by one column, without that column; empty when nothing was written yet."""
+def read_partitions(spark: SparkSession, path: str, schema: StructType, *partitions: StructField) -> DataFrame:
+    """A partitioned table without its partition columns; empty when nothing was written yet."""
     try:
-        df = spark.read.schema(StructType([*schema.fields, partition])).parquet(path)
+        df = spark.read.schema(StructType([*schema.fields, *partitions])).parquet(path)
     except Exception as err:  # the folder does not exist until the first batch is written
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return df.drop(partition.name)
+    return df.drop(*[p.name for p in partitions])
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:

@@ -84,3 +84,12 @@ def test_edge_table_keeps_later_days(spark, odd, tmp_path):
         assert 0 < kept.count() < events.count()
         assert sorted(map(str, kept.collect())) == sorted(map(str, want.collect()))
         assert later_files() == before
+
+
+def test_streamed_edge_events_expire(spark, odd, tmp_path):
+    root = str(tmp_path / "edge")
+    edge.stream_edge_events(spark, os.path.join(odd, "edge_requests.parquet"), root, str(tmp_path / "checkpoint"))
+    total = edge.read_edge_events(spark, root).count()
+    kept = edge.apply_edge_retention(spark, odd, datetime(2026, 4, 4, 7, 30, tzinfo=timezone.utc), f"{root}/{edge.EDGE_EVENTS_TABLE}")
+    late = edge.shape_edge_events(spark, odd).where(F.col("ts") >= F.lit(datetime(2026, 3, 5, 7, 30)))
+    assert 0 < kept.count() == late.count() == edge.read_edge_events(spark, root).count() < total
