@@ -54,9 +54,41 @@ call 911 or ask 24/7
 a@b is short, user@host too
 10 20 30 40 50 60
 id 550e8400 in block 77a
+use [secret|password=BlueHorseBattery] here
+with [secret|password=openthegate] it works
+set [secret|token=qwhzkfmvbtrx] and run
+the [secret|passwd:SilverMoonRiver] was changed
+log in with [secret|api_key=ZkQmWvTrLpXs] now
+[secret|secret=tallgreenwindow], they said
+it is [secret|password=rabbit] or so
+token: [secret|"mnbvcxzlkjhg"] is set
+password: [secret|"WinterGardenDoor"] was sent
+secret: [secret|'plokmijnuhby'] leaked
+api_key: [secret|"HgTfRdEsWaQz"] and more
+The old house on the hill was sold to a young family from the north.
+She said "hello" and left; he answered "certainly, tomorrow" with a smile.
+"Extraordinary circumstances" was the title of the (unfinished) second chapter.
+Internationalization and responsibilities are long words, aren't they?
+A password should be long, and a token or secret is never shared.
+The password is changed often. Each token: a small coin of brass.
+Choose name=value or color=blue, then mode=automatic and type=submit.
+See https://www.example.org/about/people or www.example.com for details.
+NASA, UNESCO and the BBC wrote about McDonald, O'Neill and YouTube.
+He's well-known -- a state-of-the-art, once-in-a-lifetime player... really!
+Note: the following items: bread, milk/butter & cheese; "all fresh".
+was ist das für ein schönes Haus, où êtes-vous, ¿dónde está la estación?
+это длинное предложение о достопримечательностях города и его жителях
+今天天气很好我们一起去公园散步然后回家吃饭看书休息 这是一个很长的句子没有空格所以看起来像一个词
+WHATEVERHAPPENED was SOMETHINGWONDERFUL, whispering*** and screaming!!! ANNOUNCEMENT
+stations,*** nation### another.*** question,### Understanding,*** Something### WHENEVER*** again
+THE STATION WAS CLOSED. INFORMATION, Translations and Conversation; THEREFORE nothing happened
+== Early life == * first | second # third <b>bold</b> {{cite}} [[link]]
+def read_file(self, path): return self.open(path) if path else None
 """.strip()
 
 BUCKETS = 1 << 14
+#: Words whose features are held at once.
+SCORED_WORDS = 20_000
 
 
 def _shape_codes() -> np.ndarray:
@@ -79,14 +111,12 @@ def shape_features(data: np.ndarray, words: Words, which: np.ndarray, codes: np.
     changed[first] = True
     place = np.cumsum(changed)
     place = (place - place[first][word]).astype(np.uint64)
-    shape = np.zeros(len(which), np.uint64)
-    np.add.at(shape, word, np.where(changed, mixed(code + place * np.uint64(257)), 0).astype(np.uint64))
-    kinds = np.zeros(len(which), np.uint64)
-    np.bitwise_or.at(kinds, word, np.uint64(1) << (code % np.uint64(61)))
+    shape = np.add.reduceat(np.where(changed, mixed(code + place * np.uint64(257)), np.uint64(0)), first)
+    kinds = np.bitwise_or.reduceat(np.uint64(1) << (code % np.uint64(61)), first)
     digits = np.bincount(word, code == 3, len(which)).astype(np.uint64)
     length = np.minimum(np.digitize(size, (2, 4, 6, 9, 12, 16, 20, 30)), 8).astype(np.uint64)
     edge = code[first] * np.uint64(256) + code[first + size - 1]
-    before = np.where(which > 0, words.hashes[np.maximum(which - 1, 0)], 0).astype(np.uint64)
+    before = np.where(np.isin(which, words.rows), 0, words.hashes[np.maximum(which - 1, 0)]).astype(np.uint64)
     parts = [
         shape, mixed(shape + length), kinds * np.uint64(16) + length, digits * np.uint64(64) + length, edge,
         words.prefix_hashes(4)[which], before, np.zeros(len(which), np.uint64),
@@ -118,14 +148,34 @@ class ShapeField:
             self.move[labels[t - 1], labels[t]] += 0.1
         np.add.at(self.emit, features.ravel(), 0.1 * np.repeat(gap, features.shape[1], axis=0))
 
-    def decode(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def undecided(self, score: np.ndarray) -> np.ndarray:
+        """Words that may have a label in the best chain. For all others no neighbours can make up for the lower score."""
+        gain = (self.move - self.move[:, :1]).max(0) + (self.move - self.move[:1]).max(1)
+        return np.flatnonzero((score[:, 1:] + gain[1:] >= score[:, :1]).any(1))
+
+    def best_labels(self, score: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The undecided words and their labels in the best chain of each text; texts begin at ``rows``.
+
+        Words that surely have no label cut a text into short chains, which are decoded side by side.
+        """
+        which = self.undecided(score)
+        if not len(which):
+            return which, np.zeros(0, np.int8)
+        text = np.searchsorted(rows, which, "right")
+        first = np.r_[True, (np.diff(which) > 1) | (np.diff(text) > 0)]
+        last, own = np.r_[first[1:], True], score[which]
+        own[first & ~np.isin(which, rows)] += self.move[0]
+        own[last & ~np.isin(which + 1, rows)] += self.move[:, 0]
+        return which, self.decode(own, np.flatnonzero(first))
+
+    def decode(self, score: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The best labels of many chains at once, each beginning at ``first``; long chains come first in every step."""
-        score, sizes = self.emit[features].sum(1), np.diff(np.r_[first, len(features)])
+        sizes = np.diff(np.r_[first, len(score)])
         order = np.argsort(-sizes, kind="stable")
         start, sizes = first[order], sizes[order]
         back, best = np.zeros(score.shape, np.int8), score[start]
         longest = int(sizes[0]) if len(sizes) else 0
-        labels = np.zeros(len(features), np.int8)
+        labels = np.zeros(len(score), np.int8)
         final = np.zeros(len(start), np.int64)
         for t in range(1, longest + 1):
             on = int(np.searchsorted(-sizes, -t, "left"))
@@ -141,18 +191,6 @@ class ShapeField:
         return labels
 
 
-def _open_words(data: np.ndarray, words: Words) -> np.ndarray:
-    """Words with a digit or an @. All others are taken to hold no personal data, so they end a chain."""
-    marked = np.concatenate([[0], np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))])
-    return np.flatnonzero(marked[words.ends] > marked[words.starts])
-
-
-def _chains(which: np.ndarray, words: Words) -> np.ndarray:
-    """Where chains of neighbouring open words in the same text begin."""
-    text = np.searchsorted(words.rows, which, "right")
-    return np.flatnonzero(np.r_[True, (np.diff(which) > 1) | (np.diff(text) > 0)]) if len(which) else which
-
-
 def trained_field(examples: str, epochs: int = 60) -> ShapeField:
     """A field fitted to lines in which [kind|text] marks what to find."""
     field, reader, codes = ShapeField(), WordReader(white_space()), _shape_codes()
@@ -165,11 +203,9 @@ def trained_field(examples: str, epochs: int = 60) -> ShapeField:
             text, at = text + found[2], found.end()
         text += line[at:]
         for _, _, data, words in sliced_words(reader, pa.array([text])):
-            which = _open_words(data, words)
+            which = np.arange(len(words.starts))
             labels = np.array([next((k for a, b, k in spans if a <= words.starts[w] < b), 0) for w in which], int)
-            features = shape_features(data, words, which, codes)
-            edges = np.r_[_chains(which, words), len(which)].astype(int)
-            chains += [(features[a:b], labels[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+            chains.append((shape_features(data, words, which, codes), labels))
     random = np.random.default_rng(3)
     for _ in range(epochs):
         for i in random.permutation(len(chains)):
@@ -234,13 +270,16 @@ class Finder:
     def spans(self, texts: pa.Array) -> Iterator[list[tuple[int, int, int, bool]]]:
         """For each text (start, end, kind, from a pattern) in characters, in order."""
         for first, last, data, words in sliced_words(self.reader, texts):
-            which = _open_words(data, words)
-            labels = self.field.decode(shape_features(data, words, which, self.codes), _chains(which, words))
+            score = np.zeros((len(words.starts), len(KINDS)))
+            for at in range(0, len(score), SCORED_WORDS):
+                lot = np.arange(at, min(at + SCORED_WORDS, len(score)))
+                score[lot] = self.field.emit[shape_features(data, words, lot, self.codes)].sum(1)
+            which, labels = self.field.best_labels(score, words.rows)
             text = np.searchsorted(words.rows, which, "right") - 1
             edges = np.searchsorted(text, np.arange(last - first + 1))
             for row in range(last - first):
                 own = slice(edges[row], edges[row + 1])
-                yield self._text_spans(texts[first + row].as_py(), words, which[own], labels[own]) if edges[row] < edges[row + 1] else []
+                yield self._text_spans(texts[first + row].as_py(), words, which[own], labels[own]) if words.rows[row] < words.rows[row + 1] else []
 
     def _text_spans(self, text: str, words: Words, which: np.ndarray, labels: np.ndarray) -> list[tuple[int, int, int, bool]]:
         base = [(*span, True) for span in pattern_spans(text)]
