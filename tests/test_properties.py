@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalfold.operators import sketch, timeseries
 from signalfold.sources.samples import series_id, upsert_points
 
-from test_operators import brute_rate
+from plain_rules import brute_rate
 
 T0 = datetime(2026, 3, 2)
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

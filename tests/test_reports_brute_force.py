@@ -176,7 +176,7 @@ def test_reduce_series(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_counter_rate_real_series(spark, data_root, scale):
-    from test_operators import brute_rate
+    from plain_rules import brute_rate
 
     folder = os.path.join(data_root, scale)
     metric = "nginx_http_requests_total"
@@ -203,7 +203,7 @@ def test_key_frequency_and_hours(spark, data_root, scale):
     from zoneinfo import ZoneInfo
 
     from signalfold.plans import keys
-    from test_operators import brute_chords
+    from plain_rules import brute_chords
 
     folder = os.path.join(data_root, scale)
     events = [(r["device_id"], r["ts"], r["key"], r["action"]) for r in table(spark, folder, "key_events")]
@@ -323,7 +323,7 @@ def quantile_rule(buckets, q):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_histogram_quantile_real_buckets(spark, data_root, scale):
-    from test_operators import brute_rate
+    from plain_rules import brute_rate
 
     folder = os.path.join(data_root, scale)
     series = keyed_samples(spark, folder, "gen_ai_client_token_usage_bucket")
