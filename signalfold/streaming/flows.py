@@ -1,14 +1,9 @@
 """Continuous aggregations ("flows") with one definition for batch and stream.
 
 A flow is a *partial* aggregate, computed per micro-batch, and a *merge* that combines partial rows into the stored table: one
-row per key and window, partitioned by day. Each micro-batch
-
-1. writes its partial rows to ``parts/day=…/batch_id=N`` with overwrite, so a retried batch replaces itself, and
-2. merges all partial rows of the days it touched and overwrites those days of the table.
-
-Both steps give the same files when they run again, so a restart or a retry changes nothing, and the table equals the batch form
-``merge(partial(all rows))``. No window state is held between batches: a late row reaches its window however old it is, and costs
-a rewrite of that one day.
+row per key and window. :mod:`signalfold.streaming.windows` keeps that table: recent windows are state that each batch merges into, older
+days are closed and rewritten only for late rows. The table equals the batch form ``merge(partial(all rows))``, whatever the batches,
+retries and restarts, and however late a row arrives.
 """
 
 from __future__ import annotations
@@ -16,48 +11,42 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
 
 from signalfold.functions.time import bucket
 from signalfold.operators import sketch
 from signalfold.sources import logs
 from signalfold.sources import spans as spans_source
-from signalfold.streaming.sinks import overwrite_partitions, read_partitions, run_available, stream_table
-
-PARTS = "parts"
+from signalfold.streaming.sinks import run_available, stream_table
+from signalfold.streaming.windows import WindowTable
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A continuous aggregation: rows → partial rows (per batch) → stored table → what readers see."""
+    """A continuous aggregation: rows → partial rows (per batch) → stored table → what readers see.
+
+    ``unfold`` turns stored rows back into partial rows; counts, sums and extremes are partial rows as they are.
+    """
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     report: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    unfold: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     def batch(self, source: DataFrame) -> DataFrame:
         return self.report(self.merge(self.partial(self.prepare(source))))
 
+    def table(self, spark: SparkSession, root: str, source_schema) -> WindowTable:
+        """The table of this flow below ``root``."""
+        schema = self.merge(self.partial(self.prepare(spark.createDataFrame([], source_schema)))).schema
+        return WindowTable(f"{root}/{self.name}", schema, self.merge, self.unfold)
+
     def write_batch(self, batch: DataFrame, batch_id: int, root: str) -> None:
         """Add one micro-batch to the table below ``root``; the same batch again changes nothing."""
-        spark, parts = batch.sparkSession, f"{root}/{PARTS}"
-        rows = self.partial(self.prepare(batch)).select("*", F.to_date("time_window").alias("day"), F.lit(batch_id).alias("batch_id"))
-        schema = rows.schema
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # one row per key and window of the batch
-        try:
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
-            overwrite_partitions(rows, parts, ["day", "batch_id"])
-        finally:
-            rows.unpersist()
-        if days:
-            touched = spark.read.schema(schema).option("basePath", parts).parquet(*[f"{parts}/day={day}" for day in days])
-            merged = self.merge(touched.drop("day", "batch_id"))
-            overwrite_partitions(merged.withColumn("day", F.to_date("time_window")), f"{root}/{self.name}", ["day"])
+        self.table(batch.sparkSession, root, batch.schema).write(self.partial(self.prepare(batch)), batch_id)
 
     def run_stream(self, spark: SparkSession, source_path: str, root: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
@@ -66,8 +55,7 @@ class Flow:
 
     def stored(self, spark: SparkSession, root: str, source_schema) -> DataFrame:
         """The stored table: one row per key and window."""
-        schema = self.merge(self.partial(self.prepare(spark.createDataFrame([], source_schema)))).schema
-        return read_partitions(spark, f"{root}/{self.name}", schema, StructField("day", DateType()))
+        return self.table(spark, root, source_schema).read(spark)
 
     def read(self, spark: SparkSession, root: str, source_schema) -> DataFrame:
         return self.report(self.stored(spark, root, source_schema))
@@ -162,7 +150,7 @@ def _sketch_partial(keys: list[str], width_s: float, count_col: str | None):
         k = [*keys, "time_window"]
         ok = (F.col("duration_nano").isNotNull()) & (F.col("duration_nano") >= 0)
         counted = F.count(keys[0]) if count_col else F.lit(0).cast("long")
-        return w.groupBy(*k, F.when(ok, sketch.bucket_index("duration_nano")).alias("i"), ok.alias("_ok")).agg(
+        return w.groupBy(*k, F.lit(0).alias("level"), F.when(ok, sketch.bucket_index("duration_nano")).alias("i"), ok.alias("_ok")).agg(
             F.count_if(ok).alias("n"), counted.alias("requests")
         )
 
@@ -172,9 +160,7 @@ def _sketch_partial(keys: list[str], width_s: float, count_col: str | None):
 def sketch_table(parts: DataFrame, keys: list[str], count_col: str | None) -> DataFrame:
     """Merged partial rows → one stored sketch (and request count) per key and window."""
     k = [*keys, "time_window"]
-    rows = parts.where(F.col("_ok")).groupBy(*k, "i").agg(F.sum("n").alias("n")).select(
-        *k, F.lit(0).alias("level"), "i", "n"
-    )
+    rows = parts.where(F.col("_ok")).groupBy(*k, "level", "i").agg(F.sum("n").alias("n"))
     state = sketch.to_state(sketch.collapse(rows, k), k)
     if count_col is None:
         return state
@@ -182,6 +168,22 @@ def sketch_table(parts: DataFrame, keys: list[str], count_col: str | None) -> Da
     return sketch._null_safe_join(counts, state, k)
 
 
+def _sketch_unfold(keys: list[str], count_col: str | None):
+    """Stored sketches as partial rows: their buckets, and the request counts in rows of their own."""
+
+    def unfold(stored: DataFrame) -> DataFrame:
+        k = [*keys, "time_window"]
+        none = F.lit(0).cast("long")
+        buckets = sketch.from_state(stored, k).select("*", F.lit(True).alias("_ok"), none.alias("requests"))
+        if count_col is None:
+            return buckets
+        counts = stored.select(*k, F.lit(0).alias("level"), F.lit(None).cast("long").alias("i"), none.alias("n"), F.lit(False).alias("_ok"),
+                               F.col(count_col).alias("requests"))
+        return buckets.unionByName(counts)
+
+    return unfold
+
+
 def _sketch_merge(keys: list[str], count_col: str | None):
     def merge(parts: DataFrame) -> DataFrame:
         return sketch_table(parts, keys, count_col)
@@ -201,17 +203,19 @@ def scope_prepare(scope: str):
     return prepare
 
 
-MODEL_LATENCY_1M = Flow("model_latency_1m", _llm_prepare, _sketch_partial(["model"], 60, "request_count"),
-                        _sketch_merge(["model"], "request_count"))
-HTTP_LATENCY_30S = Flow("http_latency_30s", _server_prepare, _sketch_partial(["span_name"], 30, "request_count"),
-                        _sketch_merge(["span_name"], "request_count"))
+def sketch_flow(name: str, prepare: Callable[[DataFrame], DataFrame], keys: list[str], width_s: float, count_col: str | None) -> Flow:
+    """A flow that keeps one latency sketch (and, in ``count_col``, the number of rows) per key and window."""
+    return Flow(name, prepare, _sketch_partial(keys, width_s, count_col), _sketch_merge(keys, count_col), unfold=_sketch_unfold(keys, count_col))
+
+
+MODEL_LATENCY_1M = sketch_flow("model_latency_1m", _llm_prepare, ["model"], 60, "request_count")
+HTTP_LATENCY_30S = sketch_flow("http_latency_30s", _server_prepare, ["span_name"], 30, "request_count")
 DEFAULT_SCOPE = "opentelemetry.instrumentation.django"
 
 
 def scope_latency_flow(scope: str = DEFAULT_SCOPE) -> Flow:
     """The 30-second latency sketch flow for one instrumentation scope."""
-    return Flow("scope_latency_30s", scope_prepare(scope), _sketch_partial(["span_name"], 30, None),
-                _sketch_merge(["span_name"], None))
+    return sketch_flow("scope_latency_30s", scope_prepare(scope), ["span_name"], 30, None)
 
 
 # --- span throughput -----------------------------------------------------------------------------
