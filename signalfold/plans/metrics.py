@@ -212,9 +212,7 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
                  step_s: float = 60, window_s: float = 300) -> DataFrame:
     """Per instance and step: up, active connections, and instant rates of the three counters.
 
-    All five metrics go through one pass: every sample is copied to the steps whose window holds
-    it, each (series, step) gathers its window's samples once, and both the instant value (newest
-    sample) and the instant rate (last two samples) are read from that one array.
+    All five metrics go through one pass: the last two samples of each (series, step) give both the instant value and the instant rate.
     """
     names = list(PROXY_METRICS.values())
     if start is None or end is None:
@@ -225,22 +223,17 @@ def proxy_health(spark: SparkSession, data_dir: str, instance: str = ".*", start
         return spark.createDataFrame([], "instance string, t timestamp, up double, active double, accepted_rate double, "
                                          "handled_rate double, requests_rate double")
     allm = _metrics(spark, data_dir, names).where(samples_source.label("labels", "instance").rlike(f"^(?:{instance})\\z"))
-    copies = timeseries.step_copies(allm.select("series_id", "metric", "labels", "ts", "value"), start, end, step_s,
-                                    max(window_s, INSTANT_LOOK_BACK_S))
-    win = copies.groupBy("series_id", "t").agg(
-        F.first("metric").alias("metric"), F.first("labels").alias("labels"),
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), F.col("value").alias("v")))).alias("pts"),
-    )
-    newest, oldest = F.get("pts", F.size("pts") - 1), F.unix_micros("t") - F.lit(int(INSTANT_LOOK_BACK_S * 1_000_000))
-    instant = F.when(newest["us"] > oldest, newest["v"])
-    pts = F.filter("pts", lambda p: p["us"] > F.unix_micros("t") - F.lit(int(window_s * 1_000_000)))
-    n = F.size(pts)
-    last = F.get(pts, n - 1)
-    prev = F.get(pts, n - 2)
-    dt = (last["us"] - prev["us"]) / F.lit(1e6)
-    irate = F.when(n >= 2, F.when(last["v"] < prev["v"], last["v"] / dt).otherwise((last["v"] - prev["v"]) / dt))
-    value = F.when(F.col("metric").isin(PROXY_METRICS["up"], PROXY_METRICS["active"]), instant).otherwise(irate)
-    per = win.select(samples_source.label("labels", "instance").alias("instance"), "t", "metric", value.alias("v"))
+    # the metric travels as one more label, beside those of its series
+    named = allm.withColumn("labels", F.map_from_arrays(F.array(F.lit("metric"), F.lit("instance")), F.array("metric", samples_source.label("labels", "instance"))))
+    seen = timeseries.last_samples(named, start, end, step_s, max(window_s, INSTANT_LOOK_BACK_S))
+
+    def within_last(sample: str, seconds: float):
+        return F.when(F.col(f"{sample}.us") > F.unix_micros("t") - F.lit(int(seconds * 1_000_000)), F.col(sample))
+
+    metric = F.col("labels")["metric"]
+    irate = timeseries.instant_rate(within_last("last", window_s), within_last("previous", window_s))
+    value = F.when(metric.isin(PROXY_METRICS["up"], PROXY_METRICS["active"]), within_last("last", INSTANT_LOOK_BACK_S)["v"]).otherwise(irate)
+    per = seen.select(F.col("labels")["instance"].alias("instance"), "t", metric.alias("metric"), value.alias("v"))
     out = per.groupBy("instance", "t").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("v"))).alias(c) for c, m in PROXY_METRICS.items()]
     )
