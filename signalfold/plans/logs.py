@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.functions.time import bucket
+from signalfold.session import run_folder
+from signalfold.sources import term_index
+from signalfold.sources.io import merge_sources
 from signalfold.sources.tables import read_table, within
 
 # Labels added to every record by the collector unless the record already has the key.
@@ -86,3 +89,22 @@ SELECT timestamp, body, severity_text AS level, log_attributes['container_name']
        log_attributes['fluent.tag'] AS fluent_tag
 FROM log_records ORDER BY timestamp DESC, body, container_id LIMIT 500
 """
+
+
+# Stored logs: the column with the text, and the time that dates a row.
+LOG_TEXTS = {"access_lines": ("line", "received_at"), "server_logs": ("message", "ingest_time"), "log_records": ("body", "timestamp")}
+
+
+def log_term_index(spark: SparkSession, data_dir: str, root: str | None = None, batch: int = 0) -> DataFrame:
+    """Store all logs with a word index, and sum the index up: for each source, day and term how many rows have it, and from when to when.
+
+    With the same ``root``, further batches add to the store, and :func:`signalfold.sources.term_index.find_logs` searches it.
+    """
+    root = root or run_folder(spark, "log_terms")
+    texts = [
+        read_table(spark, data_dir, source).select(F.lit(source).alias("source"), F.col(time).alias("time"), F.col(text).alias("text"))
+        for source, (text, time) in LOG_TEXTS.items()
+    ]
+    term_index.store_logs(merge_sources(*texts), root, batch)
+    return term_index.read_terms(spark, root).groupBy("source", "day", "term").agg(
+        F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
