@@ -93,12 +93,20 @@ def rollup_sketches(table: DataFrame, keys: list[str], width_s: float) -> DataFr
 
 
 def rollup_latency_sketches(spark: SparkSession, data_dir: str, width_s: float = 3600,
-                            sketches: DataFrame | None = None) -> DataFrame:
+                            sketches: DataFrame | None = None, root: str | None = None) -> DataFrame:
     """Per model and coarser window, quantiles read from the merged per-minute sketches.
 
-    Only stored sketch rows are read: ``sketches``, or else the table that :func:`model_latency_sketches` keeps.
+    The stream keeps the minute sketches current below ``root`` (a fresh folder if none is given), and the coarser ones are stored beside them: after
+    new spans only the days that changed are merged again. ``sketches``, if given, are merged as they are.
     """
-    sketches = model_latency_sketches(spark, data_dir) if sketches is None else sketches
-    rolled = rollup_sketches(sketches, ["model"], width_s)
+    if sketches is not None:
+        rolled = rollup_sketches(sketches, ["model"], width_s)
+    else:
+        if 86_400 % width_s:
+            raise ValueError("windows must divide a day evenly")
+        root, flow = root or run_folder(spark, "latency_rollup"), flows.MODEL_LATENCY_1M
+        flow.run_stream(spark, table_path(data_dir, "trace_spans"), root, f"{root}/_checkpoint")
+        minutes = flow.table(spark, root, read_schema(spark, data_dir, "trace_spans"))
+        rolled = minutes.roll_up(spark, f"{root}/every_{width_s:g}_s", lambda rows: rollup_sketches(rows, ["model"], width_s))
     out = flows.with_quantiles(rolled, ["model"], MODEL_QUANTILES)
     return out.select("model", "time_window", "request_count", *MODEL_QUANTILES)

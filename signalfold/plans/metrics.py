@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from signalfold.functions.time import minute
 from signalfold.operators import histogram, timeseries
 from signalfold.session import run_folder
+from signalfold.sources import downsample
 from signalfold.sources import samples as samples_source
-from signalfold.sources.io import upsert_days
+from signalfold.sources.io import table_exists, upsert_days
 from signalfold.sources.tables import read_table, within
 
 
@@ -30,6 +31,17 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, table: str | None =
     return spark.read.parquet(table).select(*samples_source.SAMPLE_COLUMNS)
 
 
+def _arrivals(points: DataFrame, batches: int) -> list[DataFrame]:
+    """The points in ``batches`` spans of their arrival time; those without one come first."""
+    arrived = F.unix_micros("received_at")
+    first, last = points.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return [points]
+    step = (last - first) // batches + 1
+    number = F.coalesce(F.floor((arrived - first) / F.lit(step)), F.lit(0))
+    return [points.where(number == i) for i in range(batches)]
+
+
 def write_keyed_samples(spark: SparkSession, data_dir: str, table: str | None = None, batches: int = 2) -> DataFrame:
     """Land the samples in ``batches`` spans of their arrival time, each written twice, and return the stored table.
 
@@ -38,19 +50,25 @@ def write_keyed_samples(spark: SparkSession, data_dir: str, table: str | None =
     """
     table = table or run_folder(spark, "keyed_samples")
     points = read_table(spark, data_dir, "metric_points")
-    arrived = F.unix_micros("received_at")
-    first, last = points.agg(F.min(arrived), F.max(arrived)).first()
-    if first is None:
+    for batch in _arrivals(points, batches) * 2:
+        upsert_days(spark, samples_source.keyed_rows(batch), table, samples_source.latest_write, "ts", run_folder(spark, "samples_staging"))
+    if not table_exists(spark, table):
         return samples_source.keyed_rows(points).withColumn("day", F.to_date("ts"))
-    cuts = [first + (last - first) * i // batches for i in range(batches)] + [last + 1]
-    for _ in range(2):
-        for low, high in zip(cuts, cuts[1:]):
-            batch = points.where((F.col("received_at") >= F.timestamp_micros(F.lit(low))) & (F.col("received_at") < F.timestamp_micros(F.lit(high))))
-            upsert_days(spark, samples_source.keyed_rows(batch), table, samples_source.latest_write, "ts",
-                        run_folder(spark, "samples_staging"))
     return spark.read.parquet(table).select("series_id", "metric", "labels", "ts", "value", "received_at", "day")
 
 
+def downsampled_series(spark: SparkSession, data_dir: str, width_s: int = 3600, root: str | None = None, batches: int = 2) -> DataFrame:
+    """Extremes, means and counter growth of every series in hourly windows, which outlive the raw samples.
+
+    Samples land in ``batches`` spans of their arrival time. After each, the windows of the days that it touched are summed up again from the stored
+    samples; other days keep their files. With the same ``root`` a later run goes on from there.
+    """
+    root = root or run_folder(spark, "downsampled")
+    for batch in _arrivals(read_table(spark, data_dir, "metric_points"), batches):
+        downsample.add_samples(spark, batch, root, width_s)
+    return downsample.read_windows(spark, root)
+
+
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     # The metric filter runs before the upsert shuffle and reaches the Parquet scan.
     points = read_table(spark, data_dir, "metric_points").where(F.col("metric") == metric)

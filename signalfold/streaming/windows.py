@@ -19,25 +19,26 @@ from datetime import date, datetime, timedelta
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from signalfold.streaming.sinks import overwrite_partitions, read_partitions
 
 #: How far the newest window must be past a day's end before the day closes.
 OPEN_FOR = timedelta(hours=24)
-COMMIT_SCHEMA = "batch_id long, turn int, newest timestamp_ntz, has_state boolean, day date, version int"
+COMMIT_SCHEMA = "batch_id long, turn int, newest timestamp_ntz, has_state boolean, day date, version int, written_by long"
 STATE = "open"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """What a finished batch left: which version of the state and of each closed day counts, and the newest window."""
+    """What a finished batch left: the newest window, which version of the state and of each closed day counts, and which batch wrote the day last."""
 
     batch_id: int | None = None
     turn: int = 1
     newest: datetime | None = None
     days: dict[date, int] = field(default_factory=dict)
     has_state: bool = False
+    written_by: dict[date, int] = field(default_factory=dict)
 
     def state(self) -> dict[str, int]:
         """The version of the state, if there is any."""
@@ -66,7 +67,7 @@ class WindowTable:
         if last is None:
             return Commit()
         rows = [r for r in rows if r.batch_id == last]
-        return Commit(last, rows[0].turn, rows[0].newest, {r.day: r.version for r in rows if r.day}, rows[0].has_state)
+        return Commit(last, rows[0].turn, rows[0].newest, {r.day: r.version for r in rows if r.day}, rows[0].has_state, {r.day: r.written_by for r in rows if r.day})
 
     def _rows(self, spark: SparkSession, parts: dict[date | str, int]) -> DataFrame:
         """The stored rows of some days, or of the state, in the given versions."""
@@ -88,7 +89,8 @@ class WindowTable:
             touched = {r.day for r in found if r.day and r.day < limit}
             stored = self._rows(spark, {day: version for day, version in base.days.items() if day in touched})
             rows = self.merge(partial.unionByName(self.unfold(state.unionByName(stored)), allowMissingColumns=True))
-            last = Commit(batch_id, 1 - base.turn, newest, base.days | {day: 1 - base.days.get(day, 1) for day in touched}, bool(found))
+            last = Commit(batch_id, 1 - base.turn, newest, base.days | {day: 1 - base.days.get(day, 1) for day in touched}, bool(found),
+                          base.written_by | dict.fromkeys(touched, batch_id))
             day = F.to_date("time_window")
             part, version = F.lit(STATE), F.lit(last.turn)
             if touched:
@@ -98,7 +100,7 @@ class WindowTable:
         finally:
             partial.unpersist()
         days = last.days or {None: None}
-        commit = spark.createDataFrame([(batch_id, last.turn, newest, last.has_state, d, v) for d, v in days.items()], COMMIT_SCHEMA)
+        commit = spark.createDataFrame([(batch_id, last.turn, newest, last.has_state, d, v, last.written_by.get(d)) for d, v in days.items()], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/slot={last.turn}")
 
     def read(self, spark: SparkSession, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -106,3 +108,19 @@ class WindowTable:
         last = self.commit(spark)
         days = {d: v for d, v in last.days.items() if (start is None or d >= start) and (end is None or d <= end)}
         return self._rows(spark, days | last.state())
+
+    def roll_up(self, spark: SparkSession, root: str, coarser: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``coarser`` windows of this table, kept below ``root``: only the days that changed since the last call are merged and written again.
+
+        ``coarser`` merges windows of one day only. Without new batches nothing is written.
+        """
+        last, done = self.commit(spark), read_partitions(spark, f"{root}/progress", StructType([StructField("batch_id", LongType())])).first()
+        if last.batch_id is None:
+            return coarser(self._rows(spark, {}))
+        if done is None or last.batch_id > done.batch_id:
+            changed = {d: v for d, v in last.days.items() if done is None or last.written_by[d] > done.batch_id}
+            rows, day = coarser(self._rows(spark, changed | last.state())), F.to_date("time_window")
+            part = F.when(day <= F.lit(max(last.days)), day.cast("string")).otherwise(F.lit(STATE)) if last.days else F.lit(STATE)
+            overwrite_partitions(rows.withColumn("part", part), f"{root}/windows", ["part"])
+            spark.createDataFrame([(last.batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(f"{root}/progress")
+        return spark.read.schema(coarser(self._rows(spark, {})).schema).parquet(f"{root}/windows").drop("part")

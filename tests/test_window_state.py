@@ -76,3 +76,25 @@ def test_rows_without_time_and_empty_batches(spark, tmp_path):
         flow.write_batch(batch, i, str(tmp_path))
     everything = timeless.unionByName(timeless).unionByName(spans(spark, 5, 9, 2))
     assert rows(flow.read(spark, str(tmp_path), nothing.schema)) == rows(flow.batch(everything))
+
+
+def test_coarser_windows_follow_changes_only(spark, tmp_path):
+    from signalfold.plans.flows import rollup_sketches
+
+    flow, root, hours = flows.HTTP_LATENCY_30S, str(tmp_path / "spans"), tmp_path / "hours"
+    batches = [spans(spark, day, 40, day) for day in range(4)] + [spans(spark, 1, 5, 77)]
+    table = flow.table(spark, root, batches[0].schema)
+
+    def by_hour(stored):
+        return rollup_sketches(stored, ["span_name"], 3600)
+
+    assert table.roll_up(spark, str(hours), by_hour).count() == 0
+    for i, batch in enumerate(batches[:4]):
+        flow.write_batch(batch, i, root)
+    assert rows(table.roll_up(spark, str(hours), by_hour)) == rows(by_hour(table.read(spark)))
+    before = files(hours)
+    table.roll_up(spark, str(hours), by_hour)  # nothing new
+    assert files(hours) == before
+    flow.write_batch(batches[4], 4, root)
+    assert rows(table.roll_up(spark, str(hours), by_hour)) == rows(by_hour(table.read(spark)))
+    assert {f.split("part=")[1].split("/")[0] for f, _ in before ^ files(hours) if "part=" in f} == {"open", "2026-03-03"}
