@@ -31,12 +31,13 @@ def store_flight_states(spark: SparkSession, data_dir: str, table: str, load_seq
     import time
 
     from signalfold.session import run_folder
-    from signalfold.sources.io import upsert_days
+    from signalfold.sources.io import table_exists, upsert_days
 
     seq = load_seq if load_seq is not None else int(time.time() * 1_000_000)
     rows = flight_source.state_rows(read_table(spark, data_dir, "flight_states")).withColumn("load_seq", F.lit(seq))
     upsert_days(spark, rows, table, flight_source.latest_state_rows, "ts", run_folder(spark, "flight_states_staging"))
-    return spark.read.parquet(table).select(*flight_source.FLIGHT_STATE_COLUMNS)
+    stored = spark.read.parquet(table) if table_exists(spark, table) else ingest_flight_states(spark, data_dir)  # no states, no table
+    return stored.select(*flight_source.FLIGHT_STATE_COLUMNS)
 
 
 def latest_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, table: str | None =
         return samples_source.upsert_points(points)
     upsert_days(spark, samples_source.keyed_rows(points), table, samples_source.latest_write, "ts",
                 run_folder(spark, "samples_staging"))
-    return spark.read.parquet(table).select(*samples_source.SAMPLE_COLUMNS)
+    stored = spark.read.parquet(table) if table_exists(spark, table) else samples_source.upsert_points(points)  # no samples, no table
+    return stored.select(*samples_source.SAMPLE_COLUMNS)
 
 
 def _arrivals(points: DataFrame, batches: int) -> list[DataFrame]:
