@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose text is never shown or never part of an article.
-HIDDEN = "script style noscript template svg math iframe object canvas select textarea button title head"
+#: Elements that hold raw text up to their end tag, whatever it looks like; without one, up to the end of the page.
+RAW_TEXT = "script|style|noscript|template|iframe|textarea|title"
+#: Elements whose content is never part of an article. One that isn't closed before the article or the next of its kind hides nothing.
+HIDDEN = "svg|math|object|canvas|select|button"
 DROPPED = "nav footer aside form menu dialog"
 #: Words in a class, id or role that mark what surrounds an article.
 ASIDE_WORDS = frozenset(
@@ -31,7 +33,9 @@ BLOCKS = CONTAINERS | frozenset(
 )
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{HIDDEN.replace(' ', '|').replace('|head', '')})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
+    rf"|<(?P<raw>{RAW_TEXT})(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?:svg|math)(?=[\s/>])[^>]*/>"
+    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*+>(?:(?:[^<]++|<(?!/?(?:(?P=hidden)|article|main)[\s>]))*+</(?P=hidden)\s*+>)?"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)",
