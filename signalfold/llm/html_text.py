@@ -6,6 +6,7 @@ repeated groups, but no alternatives.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -44,6 +45,8 @@ _TOKEN = re.compile(
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Longest group of tokens that is looked at as a repetition.
 LONGEST_GROUP = 12
+#: Structures that one task aligns at a time, on average.
+ALIGNED = 32
 
 Expression = tuple  # of tags, text slots "#path", and groups ("+", Expression) or ("?", Expression)
 
@@ -147,15 +150,28 @@ def aligned(wrapper: list, page: list) -> list:
     return folded(out)
 
 
-def infer_wrapper(pages: list[str]) -> list:
-    """One expression for all the pages, aligned one after another."""
+def page_structure(html: str) -> list:
+    """The tags and text slots of a page, with repetitions folded."""
+    return folded([token for token, text in page_tokens(html) if token and (token[0] != "#" or text.strip())])
+
+
+def infer_wrapper(structures: list[list]) -> list:
+    """One expression for all the structures, aligned one after another."""
     wrapper: list = []
-    for html in pages:
-        items = folded([token for token, text in page_tokens(html) if token and (token[0] != "#" or text.strip())])
+    for items in structures:
         wrapper = aligned(wrapper, items) if wrapper else items
     return wrapper
 
 
+def _unpacked(text: str) -> list:
+    """An expression from its JSON text."""
+
+    def frozen(item: list | str) -> tuple | str:
+        return tuple(map(frozen, item)) if isinstance(item, list) else item
+
+    return [frozen(item) for item in json.loads(text)]
+
+
 def slots(wrapper: Expression) -> set[str]:
     """All text slots of an expression."""
     return {x for item in wrapper for x in (slots(item[1]) if isinstance(item, tuple) else {item} if item[0] == "#" else ())}
@@ -199,10 +215,34 @@ def main_text(html: str, dropped: frozenset[str]) -> str:
     return "\n\n".join(blocks)
 
 
-def extract_text(pages: DataFrame, pages_per_host: int = 8, broadcast_hosts: int = 20_000) -> DataFrame:
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """One ``wrapper`` (as JSON text) for each ``host``, inferred from the structures of all its pages (``host``, ``html``).
+
+    Pages are reduced to their structures where they are, and only different ones are exchanged. These are aligned in groups of about
+    :data:`ALIGNED`, then the results of the groups, until each host has one; so a host with very many structures spreads over many tasks.
+    """
+
+    def reduce_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(host, json.dumps(page_structure(html or ""))) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)}
+            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*sorted(found), strict=True)] or [pa.array([], pa.string())] * 2, names=names)
+
+    def merge(group: pa.Table) -> pa.Table:
+        texts = sorted(group["wrapper"].to_pylist(), key=lambda text: (-len(text), text))
+        return pa.table([group["host"][:1], pa.array([json.dumps(infer_wrapper([_unpacked(text) for text in texts]))])], names=names)
+
+    names = ["host", "wrapper"]
+    wrappers = pages.select("host", "html").mapInArrow(reduce_pages, "host string, wrapper string").distinct().checkpoint()
+    while (most := wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        lot = F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // ALIGNED)))
+        wrappers = wrappers.groupBy("host", lot.alias("lot")).applyInArrow(merge, "host string, wrapper string").checkpoint()
+    return wrappers
+
+
+def extract_text(pages: DataFrame, broadcast_hosts: int = 20_000) -> DataFrame:
     """``page_id``, ``url`` and the article ``text`` of every page (``page_id``, ``url``, ``html``).
 
-    A sample of at most ``pages_per_host`` pages of each host gives its wrapper, which tells text slots of the article from
+    All pages of a host give its wrapper, which tells text slots of the article from
     menus, headers, footers, sidebars, notices, adverts, forms and comments. It is then applied to all pages. Character
     references are decoded, white space in a block becomes one blank, blocks are joined by an empty line. A null or empty page has an
     empty text; a null or odd url counts as one host. Repeated pages are each extracted.
@@ -212,19 +252,13 @@ def extract_text(pages: DataFrame, pages_per_host: int = 8, broadcast_hosts: int
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
-    number = F.xxhash64("page_id", "url")
-    chosen = (
-        pages.groupBy("host", F.pmod(number, F.lit(pages_per_host)).alias("lot"))
-        .agg(F.min(number).alias("number"))
-        .select(F.col("host").alias("of"), "number")
-    )
-    sample = pages.join(chosen, (host == F.col("of")) & (number == F.col("number")), "left_semi")
-
-    def infer(group: pa.Table) -> pa.Table:
-        html = sorted({x or "" for x in group["html"].to_pylist()})[:pages_per_host]
-        return pa.table({"host": group["host"][:1], "dropped": pa.array([left_out(tuple(infer_wrapper(html)))], pa.list_(pa.string()))})
-
-    wrappers = sample.select("host", "html").groupBy("host").applyInArrow(infer, "host string, dropped array<string>").checkpoint()
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dropped = [left_out(tuple(_unpacked(text))) for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(dropped, pa.list_(pa.string()))], names=["host", "dropped"])
+
+    wrappers = host_wrappers(pages).mapInArrow(drop, "host string, dropped array<string>").checkpoint()
     small = wrappers.count() <= broadcast_hosts
     joined = pages.join(F.broadcast(wrappers) if small else wrappers, "host", "left")
 
