@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +67,9 @@ def _scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, matrix:
     return scores
 
 
-def _one_pass(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int, scale: float) -> DataFrame:
-    spark = vectors.sparkSession
-    sent = spark.sparkContext.broadcast((query_ids, queries))
-    lists = max(1, vectors.rdd.getNumPartitions())
-    share = min(k, -(-4 * k // lists))
-    groups = range(0, len(query_ids), QUERY_GROUP)
+def _cutoffs(vectors: DataFrame, sent: Broadcast, k: int, share: int, scale: float) -> pa.Table:
+    """For each query (``query``) the k-th best ``score`` and ``id`` of all partitions' lists of ``share`` entries; without k entries, -inf."""
+    groups = range(0, len(sent.value[0]), QUERY_GROUP)
 
     def local_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_ids, own = sent.value
@@ -106,13 +104,23 @@ def _one_pass(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
         at = group["at"][0].as_py()
         return pa.table({"query": pa.array(range(at, at + len(scores)), pa.int64()), "score": last[0], "id": last[1]})
 
-    found = (
+    return (
         vectors.mapInArrow(local_lists, "at long, scores binary, ids binary")
         .groupBy("at")
         .applyInArrow(cutoffs, "query long, score double, id long")
         .toArrow()
         .sort_by("query")
     )
+
+
+def _one_pass(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int, scale: float) -> DataFrame:
+    spark = vectors.sparkSession
+    sent = spark.sparkContext.broadcast((query_ids, queries))
+    groups = range(0, len(query_ids), QUERY_GROUP)
+    share = min(k, -(-4 * k // max(1, vectors.rdd.getNumPartitions())))
+    found = _cutoffs(vectors, sent, k, share, scale)
+    if share < k and not np.isfinite(found["score"].to_numpy()).all():  # most vectors lie in a few partitions
+        found = _cutoffs(vectors, sent, k, k, scale)
     safe = spark.sparkContext.broadcast((found["score"].to_numpy(), found["id"].to_numpy()))
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
