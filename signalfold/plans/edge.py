@@ -195,20 +195,25 @@ def parse_window_minutes(window) -> float:
     return min(MAX_WINDOW_MINUTES, max(MIN_WINDOW_MINUTES, value))
 
 
-def colo_stats(spark: SparkSession, data_dir: str, colo: str = "DEV", window=None, now=None, k: int = 20) -> DataFrame:
-    """Stats for one location over a trailing window: requests, p95 and errors per route, top ``k``."""
-    if colo is None or not COLO_PATTERN.fullmatch(colo):
+def colo_stats(spark: SparkSession, data_dir: str, colo: str | None = None, window=None, now=None, k: int = 20) -> DataFrame:
+    """Stats for one location over a trailing window: requests, p95 and errors per route, top ``k``.
+
+    Without ``colo`` it is the location of the newest request that has a valid one (``DEV`` if none has).
+    """
+    if colo is not None and not COLO_PATTERN.fullmatch(colo):
         raise ValueError(f"invalid location: {colo!r}")
     minutes = parse_window_minutes(window)
     ev = edge_events(spark, data_dir)
-    if now is None:
-        now = ev.agg(F.max("ts")).first()[0]
+    if now is None or colo is None:
+        located = F.when(F.col("colo").rlike(f"^(?:{COLO_PATTERN.pattern})\\z"), F.struct((-F.col("ts_ns")).alias("age"), "colo"))
+        newest = ev.agg(F.max("ts").alias("now"), F.min(located)["colo"].alias("colo")).first()
+        now, colo = now or newest.now, colo or newest.colo or "DEV"
     if now is None:
         return spark.createDataFrame(
             [], "path_group string, requests bigint, p95_ms double, errors bigint, window_minutes double"
         )
     since = now - timedelta(minutes=minutes)
-    sel = ev.where((F.col("colo") == colo) & (F.col("ts") > F.lit(since)))
+    sel = _in_range(ev, since.astimezone(timezone.utc)).where((F.col("colo") == colo) & (F.col("ts") > F.lit(since)))
     sel = sel.select("path_group", "latency_ms", "http_status")
     stats = sel.groupBy("path_group").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("http_status") >= 400).alias("errors")
