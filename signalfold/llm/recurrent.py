@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,10 +18,14 @@ from signalfold.llm.words import WordReader, Words, sliced_words, white_space
 #: The token after the last word of a document.
 END = np.uint64(0x51ED270B7F3A92C5)
 HIDDEN = 16
-WORDS_PER_CLASS = 32
 #: Classes of words outside the output vocabulary: by last byte, non-ASCII letters and length.
 SHAPES = 24
 WINDOW = 32
+#: Documents are learnt side by side in this many streams, from this many tokens at a time.
+STREAMS = 256
+LEARNT_TOKENS = 1 << 20
+#: Values of the model in one row when weights are exchanged.
+CHUNK = 4096
 #: Text that is scored together, and (block, word) pairs that are counted together.
 BLOCK_BYTES = 12_000_000
 BUCKET_PAIRS = 3_000_000
@@ -56,25 +62,44 @@ class Vocabulary:
     tokens: int
     words: int
 
+    @property
+    def width(self) -> int:
+        """Words in a class: about as many as there are classes."""
+        return max(1, math.isqrt(len(self.places)))
+
     @property
     def classes(self) -> int:
-        return -(-len(self.places) // WORDS_PER_CLASS)
+        return -(-len(self.places) // self.width)
+
+    def numbers(self, hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token as the model names it and as it reads it.
 
-    def numbers(self, hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-        """Each token's place in the vocabulary, or after all whole classes its shape."""
+        Both are its place in the vocabulary. Outside it, the model names a word's shape, after all whole classes, and
+        reads one of ``width`` embeddings of that shape, chosen by the word's hash.
+        """
+        first = self.classes * self.width
+        read = first + shapes * self.width + (hashes % np.uint64(self.width)).astype(np.int64)
         if not len(self.hashes):
-            return shapes
+            return first + shapes, read
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.places[at], self.classes * WORDS_PER_CLASS + shapes)
+        inside = self.hashes[at] == hashes
+        return np.where(inside, self.places[at], first + shapes), np.where(inside, self.places[at], read)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Turn each column of scores into probabilities, in place; returns the logarithm of each column's ``wanted`` one."""
+    scores -= scores.max(axis=0)
+    own = scores[wanted, np.arange(len(wanted))]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=0)
+    scores /= total
+    return own - np.log(total)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedModel:
@@ -82,24 +107,43 @@ class GatedModel:
 
     def __init__(self, vocabulary: Vocabulary):
         random, v = np.random.default_rng(11), vocabulary
-        self.heads = v.classes
-        counts = np.zeros(self.heads * WORDS_PER_CLASS)
+        self.heads, self.width = v.classes, v.width
+        counts = np.zeros(self.heads * self.width)
         counts[: len(v.head_counts)] = v.head_counts
-        per_class = np.r_[counts.reshape(-1, WORDS_PER_CLASS).sum(1), v.shape_tokens] + 1.0
-        inputs = self.heads * WORDS_PER_CLASS + SHAPES + 1
+        per_class = np.r_[counts.reshape(-1, self.width).sum(1), v.shape_tokens] + 1.0
+        inputs = (self.heads + SHAPES) * self.width + 1
         self.p = {
             "inputs": random.normal(0, 0.1, (inputs, 3 * HIDDEN)),
             "state": random.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
             "class": random.normal(0, 0.05, (HIDDEN, self.heads + SHAPES)),
             "class_bias": np.log(per_class / per_class.sum()),
-            "word": random.normal(0, 0.05, (self.heads, HIDDEN, WORDS_PER_CLASS)),
-            "word_bias": np.log(np.maximum(counts, 1e-9)).reshape(-1, WORDS_PER_CLASS),
+            "word": random.normal(0, 0.05, (self.heads, HIDDEN, self.width)),
+            "word_bias": np.log(np.maximum(counts, 1e-9)).reshape(-1, self.width),
         }
         self.p = {k: x.astype(np.float32) for k, x in self.p.items()}
 
     def class_of(self, number: np.ndarray) -> np.ndarray:
-        first = self.heads * WORDS_PER_CLASS
-        return np.where(number < first, number // WORDS_PER_CLASS, self.heads + number - first)
+        first = self.heads * self.width
+        return np.where(number < first, number // self.width, self.heads + number - first)
+
+    def class_scores(self, hidden: np.ndarray) -> np.ndarray:
+        """One column for each state, one row for each class."""
+        scores = self.p["class"].T @ hidden.T
+        scores += self.p["class_bias"][:, None]
+        return scores
+
+    def word_scores(self, hidden: np.ndarray, k: int) -> np.ndarray:
+        """One column for each state, one row for each word of class ``k``."""
+        scores = self.p["word"][k].T @ hidden.T
+        scores += self.p["word_bias"][k][:, None]
+        return scores
+
+    def by_class(self, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The classes of output words among ``group``, each with its positions."""
+        order = np.argsort(group, kind="stable")
+        edges = np.searchsorted(group[order], np.arange(self.heads + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            yield k, order[edges[k] : edges[k + 1]]
 
     def step(self, number: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         x, u = self.p["inputs"][number], state @ self.p["state"]
@@ -108,35 +152,30 @@ class GatedModel:
         new = np.tanh(x[:, 2 * HIDDEN :] + reset * memory)
         return new + keep * (state - new), keep, reset, new, memory
 
-    def fit(self, numbers: np.ndarray, bounds: np.ndarray, epochs: int, streams: int = 64) -> None:
-        """Truncated backpropagation: parallel streams of documents, a window at a time, with the state carried on."""
-        length = len(numbers) // streams // WINDOW * WINDOW
-        if not length:
-            streams, length = 1, len(numbers) // WINDOW * WINDOW
-        if not length:
-            return
-        start = np.full(len(numbers), False)
+    def fit(self, named: np.ndarray, read: np.ndarray, bounds: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> None:
+        """Truncated backpropagation over all tokens once: parallel streams of documents, a window at a time, with the state
+        carried on. ``squares`` sums up each weight's squared slopes, which set the length of its steps."""
+        streams = int(np.clip(len(named) // (64 * WINDOW), 1, STREAMS))
+        length = -(-len(named) // (streams * WINDOW)) * WINDOW
+        start = np.full(len(named), False)
         start[bounds[:-1]] = True
-        before = np.where(start, len(self.p["inputs"]) - 1, np.r_[0, numbers[:-1]])
-        target, source, fresh = (x[: streams * length].reshape(streams, length).T for x in (numbers, before, start))
-        mean, square = ({k: np.zeros_like(x) for k, x in self.p.items()} for _ in range(2))
-        turn = 0
-        for epoch in range(epochs):
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for at in range(0, length, WINDOW):
-                window = slice(at, at + WINDOW)
-                slopes, state = self.slopes(source[window], target[window], fresh[window], state)
-                turn += 1
-                for k, slope in slopes.items():
-                    mean[k] += 0.1 * (slope - mean[k])
-                    square[k] += 0.01 * (slope**2 - square[k])
-                    rate = 0.01 / (1 + epoch) / (1 - 0.9**turn) * np.sqrt(1 - 0.99**turn)
-                    self.p[k] -= rate * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        before = np.where(start, len(self.p["inputs"]) - 1, np.r_[0, read[:-1]])
+        counted = np.ones(len(named), np.float32)
+        target, source, fresh, counted = (
+            np.pad(x, (0, streams * length - len(x))).reshape(streams, length).T for x in (named, before, start, counted)
+        )
+        state = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, length, WINDOW):
+            window = slice(at, at + WINDOW)
+            slopes, state = self.slopes(source[window], target[window], fresh[window], counted[window], state)
+            for k, (rows, slope) in slopes.items():
+                squares[k][rows] += slope**2
+                self.p[k][rows] -= rate * slope / (np.sqrt(squares[k][rows]) + 1e-6)
 
     def slopes(
-        self, source: np.ndarray, target: np.ndarray, fresh: np.ndarray, state: np.ndarray
-    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Slopes of a window's mean loss, and the state after it."""
+        self, source: np.ndarray, target: np.ndarray, fresh: np.ndarray, counted: np.ndarray, state: np.ndarray
+    ) -> tuple[dict[str, tuple[np.ndarray | slice, np.ndarray]], np.ndarray]:
+        """Slopes of a window's mean loss over its ``counted`` tokens, each with the rows it belongs to, and the state after it."""
         p, kept, count = self.p, [], source.size
         for number, first in zip(source, fresh, strict=True):
             state = np.where(first[:, None], 0, state).astype(np.float32)
@@ -145,34 +184,47 @@ class GatedModel:
             state = after
         hidden = np.stack([new + keep * (before - new) for before, keep, _, new, _ in kept])
         flat, wanted = hidden.reshape(count, HIDDEN), target.reshape(count)
+        weight = (counted / max(counted.sum(), 1)).reshape(count)
         group = self.class_of(wanted)
-        error = np.exp(_log_softmax(flat @ p["class"] + p["class_bias"]))
-        error[np.arange(count), group] -= 1
-        error /= count
-        out = {k: np.zeros_like(x) for k, x in p.items()}
-        out["class"], out["class_bias"] = flat.T @ error, error.sum(0)
-        back = error @ p["class"].T
-        for k in np.unique(group[group < self.heads]):
-            own = np.flatnonzero(group == k)
-            error = np.exp(_log_softmax(flat[own] @ p["word"][k] + p["word_bias"][k]))
-            error[np.arange(len(own)), wanted[own] % WORDS_PER_CLASS] -= 1
-            error /= count
-            out["word"][k], out["word_bias"][k] = flat[own].T @ error, error.sum(0)
-            back[own] += error @ p["word"][k].T
+        error = self.class_scores(flat)
+        _softmax(error, group)
+        error[group, np.arange(count)] -= 1
+        error *= weight
+        out = {"class": (slice(None), (error @ flat).T), "class_bias": (slice(None), error.sum(1))}
+        back = error.T @ p["class"].T
+        classes, words, biases = [], [], []
+        for k, own in self.by_class(group):
+            inner, word = flat[own], wanted[own] % self.width
+            error = self.word_scores(inner, k)
+            _softmax(error, word)
+            error[word, np.arange(len(own))] -= 1
+            error *= weight[own]
+            classes.append(k)
+            words.append((error @ inner).T)
+            biases.append(error.sum(1))
+            back[own] += error.T @ p["word"][k].T
+        if classes:
+            out["word"], out["word_bias"] = (np.array(classes), np.stack(words)), (np.array(classes), np.stack(biases))
         back, carried = back.reshape(hidden.shape), np.zeros_like(state)
+        to_inputs, to_state = np.zeros((*source.shape, 3 * HIDDEN), back.dtype), np.zeros_like(p["state"])
         for t in reversed(range(len(kept))):
             before, keep, reset, new, memory = kept[t]
             slope = back[t] + carried
             to_new = slope * (1 - keep) * (1 - new**2)
-            to_keep = slope * (before - new) * keep * (1 - keep)
-            to_reset = to_new * memory * reset * (1 - reset)
-            np.add.at(out["inputs"], source[t], np.hstack([to_keep, to_reset, to_new]))
-            inner = np.hstack([to_keep, to_reset, to_new * reset])
-            out["state"] += before.T @ inner
+            inner = to_inputs[t]
+            inner[:, :HIDDEN] = slope * (before - new) * keep * (1 - keep)
+            inner[:, HIDDEN : 2 * HIDDEN] = to_new * memory * reset * (1 - reset)
+            inner[:, 2 * HIDDEN :] = to_new * reset
+            to_state += before.T @ inner
             carried = np.where(fresh[t][:, None], 0, slope * keep + inner @ p["state"].T)
+            inner[:, 2 * HIDDEN :] = to_new
+        order = np.argsort(source, axis=None, kind="stable")
+        rows, first = np.unique(source.reshape(count)[order], return_index=True)
+        out["inputs"] = rows, np.add.reduceat(to_inputs.reshape(count, -1)[order], first)
+        out["state"] = slice(None), to_state
         return out, state
 
-    def log_likelihoods(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(self, named: np.ndarray, read: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each document's probability, down to its tokens' classes or output words."""
         sizes = np.diff(bounds)
         order = np.argsort(-sizes, kind="stable")
@@ -185,19 +237,15 @@ class GatedModel:
             for t in range(at, min(at + WINDOW, longest)):
                 on = int(np.searchsorted(-sizes, -t, "left"))
                 state = self.step(previous[:on], state[:on])[0]
-                previous = numbers[first[:on] + t]
                 hidden.append(state)
-                wanted.append(previous)
+                wanted.append(named[first[:on] + t])
+                previous = read[first[:on] + t]
                 docs.append(np.arange(on))
             hidden, wanted, docs = np.concatenate(hidden), np.concatenate(wanted), np.concatenate(docs)
             group = self.class_of(wanted)
-            part = _log_softmax(hidden @ self.p["class"] + self.p["class_bias"])[np.arange(len(group)), group]
-            by_class = np.argsort(group, kind="stable")
-            edges = np.searchsorted(group[by_class], np.arange(self.heads + 1))
-            for k in np.flatnonzero(np.diff(edges)):
-                own = by_class[edges[k] : edges[k + 1]]
-                word = _log_softmax(hidden[own] @ self.p["word"][k] + self.p["word_bias"][k])
-                part[own] += word[np.arange(len(own)), wanted[own] % WORDS_PER_CLASS]
+            part = _softmax(self.class_scores(hidden), group)
+            for k, own in self.by_class(group):
+                part[own] += _softmax(self.word_scores(hidden[own], k), wanted[own] % self.width)
             total += np.bincount(docs, part, len(total))
         result = np.zeros(len(total))
         result[order] = total
@@ -280,17 +328,90 @@ def _vocabulary(counted: DataFrame, head_words: int) -> Vocabulary:
     return Vocabulary(hashes[order], order, counts, rest, words, int(sums[:SHAPES].sum()), int(sums[SHAPES:].sum()))
 
 
-def document_likelihoods(
-    documents: DataFrame, is_held_out: Column, head_words: int = 1024, fit_tokens: int = 1_000_000, epochs: int = 3
-) -> DataFrame:
+def _weights(model: GatedModel) -> np.ndarray:
+    return np.concatenate([x.ravel() for x in model.p.values()])
+
+
+def _with_weights(model: GatedModel, weights: np.ndarray) -> GatedModel:
+    """The same model with other weights, all in one row as :func:`_weights` gives them."""
+    other, at = copy.copy(model), np.cumsum([0, *(x.size for x in model.p.values())])
+    parts = zip(model.p.items(), at, at[1:], strict=False)
+    other.p = {k: weights[a:b].reshape(x.shape).astype(np.float32) for (k, x), a, b in parts}
+    return other
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    """Sums of all replicas' weights, one row for each chunk of the model. A task holds sums only, however many replicas there are."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for chunk, learnt, weights in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                own = sums.setdefault(chunk, [0, 0.0])
+                own[0] += learnt
+                own[1] = own[1] + np.frombuffer(weights, "<f8")
+        if sums:
+            columns = [pa.array(sums), pa.array([n for n, _ in sums.values()]), pa.array([x.tobytes() for _, x in sums.values()])]
+            yield pa.record_batch(columns, names=["chunk", "learnt", "weights"])
+
+    return rows.repartition("chunk").mapInArrow(add, "chunk long, learnt long, weights binary")
+
+
+def trained_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int) -> GatedModel:
+    """A model that has learnt from every row of ``texts`` (``doc_id``, ``text``) once.
+
+    In each round the partitions read their own share of the documents, dealt to rounds by a hash, and each improves its
+    own replica of the model. The next round starts from the replicas' mean, weighted by the tokens they have read.
+    """
+    model = GatedModel(vocabulary)
+    for turn in range(rounds):
+        sent = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+        def learn(batches: Iterator[pa.RecordBatch], sent=sent, rate=0.2 / (1 + turn)) -> Iterator[pa.RecordBatch]:
+            v, start = sent.value
+            replica = _with_weights(start, _weights(start))
+            squares = {k: np.zeros_like(x) for k, x in replica.p.items()}
+            reader, learnt, waiting, held = WordReader(white_space()), 0, [], 0
+
+            def read_waiting() -> None:
+                hashes, shapes = (np.concatenate([w[i] for w in waiting]) for i in range(2))
+                bounds = np.cumsum(np.concatenate([[0], *(np.diff(w[2]) for w in waiting)]))
+                replica.fit(*v.numbers(hashes, shapes), bounds, rate, squares)
+
+            for batch in batches:
+                waiting.append(tokens(reader, batch.column(0)))
+                held += len(waiting[-1][0])
+                if held >= LEARNT_TOKENS:
+                    read_waiting()
+                    learnt, waiting, held = learnt + held, [], 0
+            if held:
+                read_waiting()
+                learnt += held
+            if learnt:
+                weights = _weights(replica).astype("<f8") * learnt
+                chunks = [weights[i : i + CHUNK].tobytes() for i in range(0, len(weights), CHUNK)]
+                columns = [pa.array(range(len(chunks))), pa.array([learnt] * len(chunks)), pa.array(chunks, pa.binary())]
+                yield pa.record_batch(columns, names=["chunk", "learnt", "weights"])
+
+        own = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(rounds)) == turn).select("text")
+        sums = _sums(own.mapInArrow(learn, "chunk long, learnt long, weights binary")).toArrow().sort_by("chunk")
+        sent.unpersist()
+        if len(sums):
+            mean = np.frombuffer(b"".join(sums["weights"].to_pylist()), "<f8") / sums["learnt"][0].as_py()
+            model = _with_weights(model, mean)
+    return model
+
+
+def document_likelihoods(documents: DataFrame, is_held_out: Column, head_words: int | None = None, rounds: int = 4) -> DataFrame:
     """Two log10 probabilities for each whole text (``doc_id``, ``text``): from word counts, and from a recurrent model.
 
     Tokens are the words between white space, with A-Z read as a-z, and one end. Counts come from every document for which
     ``is_held_out`` is false. ``base_score`` adds log10((c + 1) / (N + V + 1)) over the tokens. In the model, gated units
     carry their state through the whole document and give the next token's class; one of the ``head_words`` commonest
     tokens then has a probability in its class that depends on the state, any other token one by its count among
-    those of its shape. The units' weights are fitted on about ``fit_tokens`` tokens of training documents, drawn by
-    a hash; that bound holds for nothing else. Null and empty texts are one end. Repeated rows are each scored.
+    those of its shape. By default ``head_words`` grows with the cube root of the corpus' size. The units read other words
+    too, through embeddings shared by hash. They learn from every training document, in ``rounds`` (:func:`trained_model`).
+    Null and empty texts are one end. Repeated rows are each scored.
 
     Documents are dealt into blocks of bounded size. Each block asks for its own words' counts, so
     no table of all words is ever in one place.
@@ -300,13 +421,10 @@ def document_likelihoods(
     blocks = (size[0] or 0) // BLOCK_BYTES + 1
     buckets = (size[0] or 0) // (8 * BUCKET_PAIRS) + 1
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    head_words = head_words or round(4 * ((size[0] or 0) + 1) ** (1 / 3))
     counted = _counted(_block_words(blocked.repartition(blocks, "block"), buckets), head_words).checkpoint()
     vocabulary = _vocabulary(counted, head_words)
-    model = GatedModel(vocabulary)
-    share = min(1.0, fit_tokens * 6 / max(size[0] or 1, 1))
-    drawn = texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 20)) < share * (1 << 20)))
-    hashes, shapes, bounds = tokens(WordReader(white_space()), drawn.select("text").toArrow()["text"])
-    model.fit(vocabulary.numbers(hashes, shapes), bounds, epochs)
+    model = trained_model(texts.where(~F.col("held_out")), vocabulary, rounds)
     sent = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -321,8 +439,8 @@ def document_likelihoods(
         known, counts = known[order], counts[order]
         hashes, shapes, bounds = tokens(WordReader(white_space()), block["text"])
         c = counts[np.searchsorted(known, hashes)]
-        numbers = v.numbers(hashes, shapes)
-        outside = numbers >= v.classes * WORDS_PER_CLASS
+        named, read = v.numbers(hashes, shapes)
+        outside = named >= v.classes * v.width
         among = np.log((c + 1) / (v.shape_tokens + v.shape_words + 1)[shapes]) * outside
 
         def add(x: np.ndarray) -> np.ndarray:
@@ -336,7 +454,7 @@ def document_likelihoods(
                 "n_known": pa.array(add((c > 0).astype(np.int64)), pa.int64()),
                 "train_tokens": pa.array([v.tokens] * (len(bounds) - 1), pa.int64()),
                 "base_score": add(np.log10((c + 1) / (v.tokens + v.words + 1))),
-                "score": (gated.log_likelihoods(numbers, bounds) + add(among)) / np.log(10),
+                "score": (gated.log_likelihoods(named, read, bounds) + add(among)) / np.log(10),
             }
         )
 
