@@ -162,7 +162,7 @@ class GatedModel:
         before = np.where(start, len(self.p["inputs"]) - 1, np.r_[0, read[:-1]])
         counted = np.ones(len(named), np.float32)
         target, source, fresh, counted = (
-            np.pad(x, (0, streams * length - len(x))).reshape(streams, length).T for x in (named, before, start, counted)
+            np.ascontiguousarray(np.pad(x, (0, streams * length - len(x))).reshape(streams, length).T) for x in (named, before, start, counted)
         )
         state = np.zeros((streams, HIDDEN), np.float32)
         for at in range(0, length, WINDOW):
@@ -191,7 +191,7 @@ class GatedModel:
         error[group, np.arange(count)] -= 1
         error *= weight
         out = {"class": (slice(None), (error @ flat).T), "class_bias": (slice(None), error.sum(1))}
-        back = error.T @ p["class"].T
+        back = np.ascontiguousarray((p["class"] @ error).T)
         classes, words, biases = [], [], []
         for k, own in self.by_class(group):
             inner, word = flat[own], wanted[own] % self.width
@@ -202,7 +202,7 @@ class GatedModel:
             classes.append(k)
             words.append((error @ inner).T)
             biases.append(error.sum(1))
-            back[own] += error.T @ p["word"][k].T
+            back[own] += (p["word"][k] @ error).T
         if classes:
             out["word"], out["word_bias"] = (np.array(classes), np.stack(words)), (np.array(classes), np.stack(biases))
         back, carried = back.reshape(hidden.shape), np.zeros_like(state)
@@ -219,8 +219,9 @@ class GatedModel:
             carried = np.where(fresh[t][:, None], 0, slope * keep + inner @ p["state"].T)
             inner[:, 2 * HIDDEN :] = to_new
         order = np.argsort(source, axis=None, kind="stable")
-        rows, first = np.unique(source.reshape(count)[order], return_index=True)
-        out["inputs"] = rows, np.add.reduceat(to_inputs.reshape(count, -1)[order], first)
+        rows = source.reshape(count)[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        out["inputs"] = rows[first], np.add.reduceat(to_inputs.reshape(count, -1)[order], first)
         out["state"] = slice(None), to_state
         return out, state
 
