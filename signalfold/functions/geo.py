@@ -9,6 +9,8 @@ become one base-32 character. That equals the usual interval-halving encoder.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,20 @@ def distance_km(lat1, lon1, lat2, lon2) -> Column:
     a, b, c, d = (F.radians(v) for v in (lat1, lon1, lat2, lon2))
     half = F.pow(F.sin((c - a) / 2), F.lit(2)) + F.cos(a) * F.cos(c) * F.pow(F.sin((d - b) / 2), F.lit(2))
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def sphere_cell(lat, lon, km: float) -> Column:
+    """The cube of space, a little over ``km`` wide, that holds a position on the Earth's surface.
+
+    Positions at most ``km`` apart lie in the same cube or in touching ones, also across 180° longitude and at the poles.
+    """
+    a, b = F.radians(lat), F.radians(lon)
+    scale = F.lit(EARTH_RADIUS_KM / (km * 1.001))
+    x, y, z = F.cos(a) * F.cos(b), F.cos(a) * F.sin(b), F.sin(a)
+    return F.struct(*[F.floor(v * scale).alias(n) for v, n in ((x, "x"), (y, "y"), (z, "z"))])
+
+
+def neighbour_cells(cell: str) -> Column:
+    """A cube of :func:`sphere_cell`, then the half of the 26 cubes around it that come after it in order of x, y and z."""
+    steps = [s for s in itertools.product((-1, 0, 1), repeat=3) if s >= (0, 0, 0)]
+    return F.array(*[F.struct(*[(F.col(f"{cell}.{n}") + d).alias(n) for n, d in zip("xyz", s, strict=True)]) for s in steps])

@@ -19,8 +19,8 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
     return spans.select("trace_id", "span_id", "parent_span_id", "start_ns").dropDuplicates(["trace_id", "span_id"])
 
 
-def span_tree(spans: DataFrame) -> DataFrame:
-    """Every distinct span placed in its trace tree: depth, root, path of span ids, offset from the root and an orphan flag."""
+def span_chains(spans: DataFrame) -> DataFrame:
+    """Every distinct span with ``chain``, the span ids from it up to its root, and a flag for orphans."""
     nodes = distinct_spans(spans)
     present = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("found"))
     names_parent = F.coalesce(F.col("parent_span_id") != "", F.lit(False))
@@ -38,7 +38,13 @@ def span_tree(spans: DataFrame) -> DataFrame:
             "trace_id", "span_id", "parent_span_id", "start_ns", "orphan", once.alias("chain"),
             F.when(F.size(once) == F.size("whole"), F.col("after")).alias("next"))
         chains = chains.where(F.col("next").isNull()).unionByName(longer).checkpoint()
-    roots = nodes.select("trace_id", F.col("span_id").alias("root_span_id"), F.col("start_ns").alias("root_ns"))
+    return chains.drop("next")
+
+
+def span_tree(spans: DataFrame) -> DataFrame:
+    """Every distinct span placed in its trace tree: depth, root, path of span ids, offset from the root and an orphan flag."""
+    chains = span_chains(spans)
+    roots = distinct_spans(spans).select("trace_id", F.col("span_id").alias("root_span_id"), F.col("start_ns").alias("root_ns"))
     return chains.withColumn("root_span_id", F.element_at("chain", -1)).join(roots, ["trace_id", "root_span_id"], "left").select(
         "trace_id", "span_id", "parent_span_id",
         (F.size("chain") - 1).cast("int").alias("depth"),

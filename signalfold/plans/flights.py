@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalfold.functions.geo import distance_km, geohash
+from signalfold.functions.geo import distance_km, geohash, neighbour_cells, sphere_cell
 from signalfold.functions.time import idiv
 from signalfold.sources import flights as flight_source
 from signalfold.sources.tables import read_table
@@ -130,3 +130,31 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("last_at") >= F.col("first_seen"), F.col("step_km"))), F.lit(0.0)).alias("distance_km"),
         F.max(number("baro_altitude")).alias("max_altitude"),
         F.avg(number("velocity")).alias("mean_velocity"))
+
+
+def close_pairs(states: DataFrame, max_km: float, max_m: float) -> DataFrame:
+    """Pairs of aircraft that were within ``max_km`` and ``max_m`` of height at the same moment, one row for each moment.
+
+    ``states`` hold ``icao24, ts, longitude, latitude, baro_altitude``, all known and finite. Aircraft meet in cells of space
+    about ``max_km`` wide, so only near ones are compared. Each state looks into its own cell and one half of the cells around
+    it; the other half finds it in turn.
+    """
+    fields = ["icao24", "longitude", "latitude", "baro_altitude"]
+    homes = states.select("ts", sphere_cell("latitude", "longitude", max_km).alias("cell"), F.struct(*fields).alias("a"))
+    looks = homes.select("ts", F.posexplode(neighbour_cells("cell")).alias("step", "cell"), F.col("a").alias("b"))
+    km = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    met = homes.join(looks, ["ts", "cell"]).where(
+        ((F.col("step") > 0) | (F.col("a.icao24") < F.col("b.icao24"))) & (F.col("a.icao24") != F.col("b.icao24"))
+        & (F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= max_m) & (km <= max_km))
+    return met.select(
+        F.least("a.icao24", "b.icao24").alias("icao24_a"), F.greatest("a.icao24", "b.icao24").alias("icao24_b"), "ts", km.alias("km"))
+
+
+def aircraft_encounters(spark: SparkSession, data_dir: str, max_km: float = 9.26, max_m: float = 304.8) -> DataFrame:
+    """Aircraft that came too close: every pair within 5 nautical miles and 1,000 feet of each other at the same moment, with
+    how often, when first and last, and how close."""
+    states = ingest_flight_states(spark, data_dir).select("icao24", "ts", "longitude", "latitude", "baro_altitude")
+    for c in ("longitude", "latitude", "baro_altitude"):
+        states = states.where(F.abs(c) < float("inf"))  # NaN sorts above infinity
+    return close_pairs(states, max_km, max_m).groupBy("icao24_a", "icao24_b").agg(
+        F.count(F.lit(1)).alias("moments"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min("km").alias("closest_km"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalfold.functions.time import idiv
+from signalfold.operators.traces import span_chains
 from signalfold.sources.spans import ERROR_STATUSES
 from signalfold.sources.tables import read_table
 
 # A span's children are put into this many slices of its time, so a span with very many children is spread over tasks.
 TIME_SLICES = 1024
 LAST_NS = (1 << 63) - 1
+SPAN_EVENTS = "array<struct<name: string, attributes: map<string, string>>>"
 
 
 def _spans(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -82,3 +84,58 @@ def operation_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = per.agg(F.sum("self_ms").alias("whole"))
     share = F.when(F.col("whole") != 0, 100.0 * F.col("self_ms") / F.col("whole"))
     return per.join(F.broadcast(whole)).select("service_name", "span_name", "spans", "total_ms", "self_ms", share.alias("self_pct"))
+
+
+def _error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error records written in each trace, identical records counted once."""
+    errors = read_table(spark, data_dir, "log_records").where((F.lower("severity_text") == "error") & F.col("trace_id").isNotNull())
+    columns = [c for c in errors.columns if c != "log_attributes"]
+    once = errors.select(*columns, F.array_sort(F.map_entries("log_attributes")).alias("attributes")).distinct()
+    return once.groupBy("trace_id").agg(F.count(F.lit(1)).alias("error_logs"))
+
+
+def failed_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trace with a failed span, and the span where the failure began.
+
+    That origin is a failed span with no failed span below it; of several, the one that started first. ``reached_root`` says
+    whether every span above it failed too. If failed spans call each other in a loop, each lies below another; where no
+    other failed span is free of failures below, the first of them counts as the origin.
+
+    Only traces with a failure are put into trees. A span's failures above and below are found by joins on the span key, so a
+    trace that holds a large part of all spans spreads over tasks.
+    """
+    exceptions = F.filter(F.from_json("span_events", SPAN_EVENTS), lambda event: event["name"] == "exception")
+    failed = F.coalesce(F.col("span_status_code").isin(*ERROR_STATUSES), F.lit(False))
+    spans = read_table(spark, data_dir, "trace_spans").select(
+        "trace_id", "span_id", "parent_span_id", "start_ns", "service_name", "span_name", failed.alias("failed"),
+        F.when(failed, F.try_element_at(F.get(exceptions, 0)["attributes"], F.lit("exception.type"))).alias("exception_type"),
+    ).dropDuplicates(["trace_id", "span_id"])
+    spans = spans.join(spans.where("failed").select("trace_id").distinct(), "trace_id", "left_semi").checkpoint()
+    failures = spans.where("failed").select("trace_id", "span_id", "failed")
+
+    chains = span_chains(spans).drop("parent_span_id", "orphan").join(failures, ["trace_id", "span_id"], "left_semi")
+    upwards = chains.select(
+        "trace_id", "start_ns", F.col("span_id").alias("origin_span_id"), F.element_at("chain", -1).alias("root_span_id"),
+        F.posexplode("chain").alias("above", "span_id")).join(failures, ["trace_id", "span_id"], "left")
+    spread = upwards.groupBy("trace_id", "origin_span_id", "start_ns", "root_span_id").agg(
+        F.max("above").alias("origin_depth"), F.every(F.col("failed").isNotNull()).alias("reached_root"))
+    passed_on = upwards.where("above > 0 AND failed").select(
+        "trace_id", F.col("span_id").alias("origin_span_id"), F.lit(True).alias("passed_on")).distinct()
+    candidates = spread.join(passed_on, ["trace_id", "origin_span_id"], "left")
+    found = candidates.groupBy("trace_id").agg(
+        F.min_by(
+            F.struct("origin_span_id", "root_span_id", "origin_depth", "reached_root"),
+            F.struct(F.col("passed_on").isNotNull(), "start_ns", "origin_span_id")).alias("origin"),
+        F.count(F.lit(1)).alias("failed_spans"),
+    ).select("trace_id", "origin.*", "failed_spans")
+
+    origins = spans.select(
+        "trace_id", F.col("span_id").alias("origin_span_id"), F.col("service_name").alias("origin_service"),
+        F.col("span_name").alias("origin_operation"), "exception_type")
+    roots = spans.select(
+        "trace_id", F.col("span_id").alias("root_span_id"), F.col("service_name").alias("root_service"),
+        F.col("span_name").alias("root_operation"))
+    whole = found.join(origins, ["trace_id", "origin_span_id"]).join(roots, ["trace_id", "root_span_id"])
+    return whole.join(_error_logs(spark, data_dir), "trace_id", "left").select(
+        "trace_id", "root_service", "root_operation", "origin_span_id", "origin_service", "origin_operation", "origin_depth",
+        "exception_type", "failed_spans", "reached_root", F.coalesce("error_logs", F.lit(0)).alias("error_logs"))
