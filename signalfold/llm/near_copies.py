@@ -57,7 +57,7 @@ def _dealt(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """All sets' shingles, dealt into buckets by their first bits; copies in a batch count once.
 
     A row packs the shingles of many sets: the sets' numbers and sizes, how many shingles of each are here, and
-    40 bits of each shingle.
+    both halves of each shingle.
     """
 
     def rows(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -73,8 +73,8 @@ def _dealt(documents: DataFrame, length: int, buckets: int) -> DataFrame:
             counts = np.bincount(owner[own], minlength=len(sizes))
             here = np.flatnonzero(counts)
             values = (i, numbers[here], sizes[here], counts[here], every[own] & np.uint64(0xFFFFFFFF), every[own] >> np.uint64(32))
-            for column, value, kind in zip(columns, values, (None, "<i8", "<u4", "<u4", "<u4", "u1"), strict=True):
-                column.append(value if kind is None else (value & 0xFF if kind == "u1" else value).astype(kind).tobytes())
+            for column, value, kind in zip(columns, values, (None, "<i8", "<u4", "<u4", "<u4", "<u4"), strict=True):
+                column.append(value if kind is None else value.astype(kind).tobytes())
         kinds = [pa.int64(), *[pa.binary()] * 5]
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -103,7 +103,7 @@ def _shared(dealt: DataFrame, groups: int) -> DataFrame:
     def run(bucket: pa.Table) -> pa.Table:
         numbers, sizes = _joined(bucket["numbers"], "<i8"), _joined(bucket["sizes"], "<u4")
         owner = np.repeat(np.arange(len(numbers), dtype=np.uint32), _joined(bucket["counts"], "<u4"))
-        key = _joined(bucket["high"], "u1").astype(np.uint64) << np.uint64(32) | _joined(bucket["low"], "<u4")
+        key = _joined(bucket["high"], "<u4").astype(np.uint64) << np.uint64(32) | _joined(bucket["low"], "<u4")
         order = np.argsort(key)
         key, owner = key[order], owner[order]
         del order
@@ -113,7 +113,7 @@ def _shared(dealt: DataFrame, groups: int) -> DataFrame:
         times = np.diff(np.r_[first, len(key)])
         rarity = np.minimum(8 * np.log2(times), 255).astype(np.uint8)
         kept = np.repeat(shared, times)
-        key = key[kept] | np.uint64(bucket["bucket"][0].as_py() << 40)
+        key = key[kept]
         rarity, owner = np.repeat(rarity, times)[kept], owner[kept]
         group = (numbers % groups)[owner]
         order = np.lexsort((owner, group))
@@ -247,7 +247,9 @@ def near_copy_groups(documents: DataFrame, percent: int = 80, length: int = 5) -
         links = similar_pairs(numbers, sizes, sets, side, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = _tiles(candidates, percent).groupBy("root", "tile").applyInArrow(compare, "a long, b long")
+    # rows come from a join by root: without this, all tiles of a large component would stay in one task
+    tiles = _tiles(candidates, percent).repartition("root", "tile")
+    links = tiles.groupBy("root", "tile").applyInArrow(compare, "a long, b long")
     roots = components(links)
     first = numbered.where("n > 0").groupBy("number").agg(F.min("doc_id").alias("first"))
     first = first.join(roots, F.col("number") == F.col("node"), "left").withColumn("root", F.coalesce("root", "number"))
