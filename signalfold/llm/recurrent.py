@@ -24,6 +24,11 @@ WINDOW = 32
 #: Documents are learnt side by side in this many streams, from this many tokens at a time.
 STREAMS = 256
 LEARNT_TOKENS = 1 << 20
+#: States whose scores are held at once, so that they stay in a core's cache.
+TILE = 512
+#: Documents are scored side by side in groups of this size, this many tokens of each at a time.
+SCORED_DOCUMENTS = 512
+SCORED_TOKENS = 128
 #: Values of the model in one row when weights are exchanged.
 CHUNK = 4096
 #: Text that is scored together, and (block, word) pairs that are counted together.
@@ -86,20 +91,24 @@ class Vocabulary:
         return np.where(inside, self.places[at], first + shapes), np.where(inside, self.places[at], read)
 
 
-def _softmax(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Turn each column of scores into probabilities, in place; returns the logarithm of each column's ``wanted`` one."""
+def _log_softmax(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The logarithm of the probability that each column of scores gives to its ``wanted`` row. Overwrites the scores."""
     scores -= scores.max(axis=0)
     own = scores[wanted, np.arange(len(wanted))]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=0)
-    scores /= total
-    return own - np.log(total)
+    return own - np.log(scores.sum(axis=0))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    x = np.exp(-x)
-    x += 1
-    return np.reciprocal(x, out=x)
+def _to_errors(scores: np.ndarray, wanted: np.ndarray, weight: np.ndarray) -> None:
+    """Turn each column of scores into the slopes of its loss, times its ``weight``, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= weight / scores.sum(axis=0)
+    scores[wanted, np.arange(len(wanted))] -= weight
+
+
+def _tiles(start: int, stop: int) -> Iterator[slice]:
+    return (slice(at, min(at + TILE, stop)) for at in range(start, stop, TILE))
 
 
 class GatedModel:
@@ -126,31 +135,34 @@ class GatedModel:
         first = self.heads * self.width
         return np.where(number < first, number // self.width, self.heads + number - first)
 
-    def class_scores(self, hidden: np.ndarray) -> np.ndarray:
-        """One column for each state, one row for each class."""
-        scores = self.p["class"].T @ hidden.T
-        scores += self.p["class_bias"][:, None]
-        return scores
-
-    def word_scores(self, hidden: np.ndarray, k: int) -> np.ndarray:
-        """One column for each state, one row for each word of class ``k``."""
-        scores = self.p["word"][k].T @ hidden.T
-        scores += self.p["word_bias"][k][:, None]
-        return scores
-
-    def by_class(self, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The classes of output words among ``group``, each with its positions."""
-        order = np.argsort(group, kind="stable")
+    def outputs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the classes' and the words' scores, each with its biases as one more row, for states that end in a one."""
+        p = self.p
+        return np.concatenate([p["class"], p["class_bias"][None]]), np.concatenate([p["word"], p["word_bias"][:, None]], axis=1)
+
+    def by_class(self, group: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order of tokens by their classes, and where each class of output words then lies. Other tokens come last."""
+        order = np.argsort(group.astype(np.uint16 if self.heads + SHAPES < 1 << 16 else np.int64), kind="stable")
         edges = np.searchsorted(group[order], np.arange(self.heads + 1))
-        for k in np.flatnonzero(np.diff(edges)):
-            yield k, order[edges[k] : edges[k + 1]]
+        return order, [(int(k), slice(edges[k], edges[k + 1])) for k in np.flatnonzero(np.diff(edges))]
 
-    def step(self, number: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, u = self.p["inputs"][number], state @ self.p["state"]
-        gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-        keep, reset, memory = gates[:, :HIDDEN], gates[:, HIDDEN:], u[:, 2 * HIDDEN :]
-        new = np.tanh(x[:, 2 * HIDDEN :] + reset * memory)
-        return new + keep * (state - new), keep, reset, new, memory
+    def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one token each, and what they remember of those before. All arrays have one column for each state.
+
+        ``x`` holds the inputs of the tokens read, and then the gates (keep, reset) and the new values.
+        """
+        u = self.p["state"].T @ state
+        gates, new, memory = x[: 2 * HIDDEN], x[2 * HIDDEN :], u[2 * HIDDEN :]
+        gates += u[: 2 * HIDDEN]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        new += gates[HIDDEN:] * memory
+        np.tanh(new, out=new)
+        after = state - new
+        after *= gates[:HIDDEN]
+        after += new
+        return after, memory
 
     def fit(self, named: np.ndarray, read: np.ndarray, bounds: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> None:
         """Truncated backpropagation over all tokens once: parallel streams of documents, a window at a time, with the state
@@ -169,88 +181,112 @@ class GatedModel:
             window = slice(at, at + WINDOW)
             slopes, state = self.slopes(source[window], target[window], fresh[window], counted[window], state)
             for k, (rows, slope) in slopes.items():
-                squares[k][rows] += slope**2
-                self.p[k][rows] -= rate * slope / (np.sqrt(squares[k][rows]) + 1e-6)
+                total = squares[k][rows] + slope**2
+                squares[k][rows] = total
+                self.p[k][rows] -= rate * slope / (np.sqrt(total) + 1e-6)
 
     def slopes(
         self, source: np.ndarray, target: np.ndarray, fresh: np.ndarray, counted: np.ndarray, state: np.ndarray
     ) -> tuple[dict[str, tuple[np.ndarray | slice, np.ndarray]], np.ndarray]:
         """Slopes of a window's mean loss over its ``counted`` tokens, each with the rows it belongs to, and the state after it."""
-        p, kept, count = self.p, [], source.size
-        for number, first in zip(source, fresh, strict=True):
-            state = np.where(first[:, None], 0, state).astype(np.float32)
-            after, *parts = self.step(number, state)
-            kept.append((state, *parts))
-            state = after
-        hidden = np.stack([new + keep * (before - new) for before, keep, _, new, _ in kept])
-        flat, wanted = hidden.reshape(count, HIDDEN), target.reshape(count)
-        weight = (counted / max(counted.sum(), 1)).reshape(count)
+        p, h, count = self.p, HIDDEN, source.size
+        x = np.ascontiguousarray(p["inputs"].take(source, axis=0).transpose(0, 2, 1))
+        carry = (~fresh).astype(x.dtype)
+        before, memory = (np.empty((len(x), h, x.shape[2]), x.dtype) for _ in range(2))
+        hidden = np.ones((h + 1, *source.shape), x.dtype)
+        state = state.T
+        for t in range(len(x)):
+            np.multiply(state, carry[t], out=before[t])
+            state, memory[t] = self.step(x[t], before[t])
+            hidden[:h, t] = state
+
+        wanted = target.reshape(count)
         group = self.class_of(wanted)
-        error = self.class_scores(flat)
-        _softmax(error, group)
-        error[group, np.arange(count)] -= 1
-        error *= weight
-        out = {"class": (slice(None), (error @ flat).T), "class_bias": (slice(None), error.sum(1))}
-        back = np.ascontiguousarray((p["class"] @ error).T)
-        classes, words, biases = [], [], []
-        for k, own in self.by_class(group):
-            inner, word = flat[own], wanted[own] % self.width
-            error = self.word_scores(inner, k)
-            _softmax(error, word)
-            error[word, np.arange(len(own))] -= 1
-            error *= weight[own]
-            classes.append(k)
-            words.append((error @ inner).T)
-            biases.append(error.sum(1))
-            back[own] += (p["word"][k] @ error).T
-        if classes:
-            out["word"], out["word_bias"] = (np.array(classes), np.stack(words)), (np.array(classes), np.stack(biases))
-        back, carried = back.reshape(hidden.shape), np.zeros_like(state)
-        to_inputs, to_state = np.zeros((*source.shape, 3 * HIDDEN), back.dtype), np.zeros_like(p["state"])
-        for t in reversed(range(len(kept))):
-            before, keep, reset, new, memory = kept[t]
-            slope = back[t] + carried
-            to_new = slope * (1 - keep) * (1 - new**2)
-            inner = to_inputs[t]
-            inner[:, :HIDDEN] = slope * (before - new) * keep * (1 - keep)
-            inner[:, HIDDEN : 2 * HIDDEN] = to_new * memory * reset * (1 - reset)
-            inner[:, 2 * HIDDEN :] = to_new * reset
-            to_state += before.T @ inner
-            carried = np.where(fresh[t][:, None], 0, slope * keep + inner @ p["state"].T)
-            inner[:, 2 * HIDDEN :] = to_new
-        order = np.argsort(source, axis=None, kind="stable")
-        rows = source.reshape(count)[order]
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
-        out["inputs"] = rows[first], np.add.reduceat(to_inputs.reshape(count, -1)[order], first)
-        out["state"] = slice(None), to_state
-        return out, state
+        order, spans = self.by_class(group)
+        wanted, group = wanted[order] % self.width, group[order]
+        weight = (counted / max(counted.sum(), 1)).reshape(count)[order]
+        hidden = hidden.reshape(h + 1, count).take(order, axis=1)
+        to_class, to_word = self.outputs()
+        back, classes, rows = np.empty((h, count), x.dtype), np.zeros_like(to_class.T), np.ascontiguousarray(hidden.T)
+        for own in _tiles(0, count):
+            error = to_class.T @ hidden[:, own]
+            _to_errors(error, group[own], weight[own])
+            classes += error @ rows[own]
+            back[:, own] = p["class"] @ error
+        out = {"class": (slice(None), classes[:, :h].T), "class_bias": (slice(None), classes[:, h])}
+        if spans:
+            inside = spans[-1][1].stop
+            error, words = np.empty((self.width, inside), x.dtype), np.empty((len(spans), h + 1, self.width), x.dtype)
+            for k, own in spans:
+                np.matmul(to_word[k].T, hidden[:, own], out=error[:, own])
+            _to_errors(error, wanted[:inside], weight[:inside])
+            for i, (k, own) in enumerate(spans):
+                np.matmul(hidden[:, own], error[:, own].T, out=words[i])
+                back[:, own] += p["word"][k] @ error[:, own]
+            named = np.array([k for k, _ in spans])
+            out["word"], out["word_bias"] = (named, words[:, :h]), (named, words[:, h])
+
+        place = np.empty(count, np.int64)
+        place[order] = np.arange(count)
+        back = np.ascontiguousarray(back.take(place, axis=1).reshape(h, *source.shape).transpose(1, 0, 2))
+        keep, reset, new = x[:, :h], x[:, h : 2 * h], x[:, 2 * h :]
+        # What a slope of a new state is multiplied by on its way to the gates and to the remembered values.
+        to_new, to_inputs = (1 - keep) * (1 - new**2), np.empty_like(x)
+        to_inputs[:, :h] = (before - new) * keep * (1 - keep)
+        to_inputs[:, 2 * h :] = to_new * reset
+        to_inputs[:, h : 2 * h] = to_inputs[:, 2 * h :] * memory * (1 - reset)
+        carried = np.zeros_like(state)
+        for t in reversed(range(len(x))):
+            back[t] += carried
+            parts = to_inputs[t].reshape(3, h, -1)
+            parts *= back[t]
+            carried = p["state"] @ to_inputs[t]
+            carried += back[t] * keep[t]
+            carried *= carry[t]
+        out["state"] = slice(None), (before @ to_inputs.transpose(0, 2, 1)).sum(0)
+        np.multiply(to_new, back, out=to_inputs[:, 2 * h :])
+        seen = np.bincount(source.reshape(count), minlength=len(p["inputs"])) > 0
+        which = (np.cumsum(seen) - 1)[source.reshape(count)]
+        sums = [np.bincount(which, to_inputs[:, i].reshape(count)) for i in range(3 * h)]
+        out["inputs"] = np.flatnonzero(seen), np.stack(sums, axis=1).astype(x.dtype)
+        return out, state.T
 
     def log_likelihoods(self, named: np.ndarray, read: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each document's probability, down to its tokens' classes or output words."""
-        sizes = np.diff(bounds)
-        order = np.argsort(-sizes, kind="stable")
-        sizes, first = sizes[order], bounds[:-1][order]
-        total, state = np.zeros(len(sizes)), np.zeros((len(sizes), HIDDEN), np.float32)
+        order = np.argsort(-np.diff(bounds), kind="stable")
+        result = np.zeros(len(order))
+        for at in range(0, len(order), SCORED_DOCUMENTS):
+            own = order[at : at + SCORED_DOCUMENTS]
+            result[own] = self._side_by_side(named, read, bounds[own], bounds[own + 1] - bounds[own])
+        return result
+
+    def _side_by_side(self, named: np.ndarray, read: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The same for documents given by their first tokens and sizes, the longest first."""
+        total, state = np.zeros(len(sizes)), np.zeros((HIDDEN, len(sizes)), np.float32)
         previous = np.full(len(sizes), len(self.p["inputs"]) - 1)
-        longest = int(sizes[0]) if len(sizes) else 0
-        for at in range(0, longest, WINDOW):
-            hidden, wanted, docs = [], [], []
-            for t in range(at, min(at + WINDOW, longest)):
-                on = int(np.searchsorted(-sizes, -t, "left"))
-                state = self.step(previous[:on], state[:on])[0]
+        to_class, to_word = self.outputs()
+        left = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+        for at in range(0, len(left), SCORED_TOKENS):
+            hidden, places = [], []
+            for t, on in enumerate(left[at : at + SCORED_TOKENS], at):
+                x = np.ascontiguousarray(self.p["inputs"].take(previous[:on], axis=0).T)
+                state = self.step(x, state[:, :on])[0]
                 hidden.append(state)
-                wanted.append(named[first[:on] + t])
-                previous = read[first[:on] + t]
-                docs.append(np.arange(on))
-            hidden, wanted, docs = np.concatenate(hidden), np.concatenate(wanted), np.concatenate(docs)
+                places.append(first[:on] + t)
+                previous = read[places[-1]]
+            docs = np.concatenate([np.arange(len(x)) for x in places])
+            wanted = named[np.concatenate(places)]
             group = self.class_of(wanted)
-            part = _softmax(self.class_scores(hidden), group)
-            for k, own in self.by_class(group):
-                part[own] += _softmax(self.word_scores(hidden[own], k), wanted[own] % self.width)
-            total += np.bincount(docs, part, len(total))
-        result = np.zeros(len(total))
-        result[order] = total
-        return result
+            order, spans = self.by_class(group)
+            hidden = np.concatenate([np.concatenate(hidden, axis=1), np.ones((1, len(docs)), state.dtype)]).take(order, axis=1)
+            wanted, group, part = wanted[order] % self.width, group[order], np.empty(len(docs))
+            for own in _tiles(0, len(docs)):
+                part[own] = _log_softmax(to_class.T @ hidden[:, own], group[own])
+            for k, span in spans:
+                for own in _tiles(span.start, span.stop):
+                    part[own] += _log_softmax(to_word[k].T @ hidden[:, own], wanted[own])
+            total += np.bincount(docs[order], part, len(total))
+        return total
 
 
 def _block_words(blocked: DataFrame, buckets: int) -> DataFrame:
